@@ -115,12 +115,14 @@ def weighted_quantiles(
             F.struct(F.lit("hi").alias("_side"), F.ceil("_pos").cast("long").alias("_rank")),
         )),
     )
-    cond = [cum[g] == targets[g] for g in group] + [
-        cum["before"] < targets["_rank"], targets["_rank"] <= cum["through"]
+    # Rename the group columns of the target side: both sides derive from `counts`.
+    targets = targets.select(*[F.col(g).alias(f"_t{i}") for i, g in enumerate(group)], "p", "_pos", "_side", "_rank")
+    cond = [F.col(g) == F.col(f"_t{i}") for i, g in enumerate(group)] + [
+        F.col("before") < F.col("_rank"), F.col("_rank") <= F.col("through")
     ]
     hits = cum.join(F.broadcast(targets), cond).select(
-        *[targets[g] for g in group], targets["p"], targets["_pos"], targets["_side"],
-        cum[value].cast("double").alias("_v"),
+        *[F.col(f"_t{i}").alias(g) for i, g in enumerate(group)], "p", "_pos", "_side",
+        F.col(value).cast("double").alias("_v"),
     )
     pivot = hits.groupBy(*group, "p", "_pos").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),

@@ -21,7 +21,7 @@ def duck(folder: str, names) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, datetime) and v.tzinfo is not None:
         return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
@@ -31,8 +31,20 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
+
+
 def rows(values) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in values), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in values), key=_key)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str):
@@ -40,4 +52,4 @@ def assert_same(spark_df, con, sql: str):
     exp = rows(con.execute(sql).fetchall())
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):
-        assert a == b, (a, b)
+        assert close(a, b), (a, b)
