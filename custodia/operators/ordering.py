@@ -1,9 +1,11 @@
 """Global row numbering and exact ranks without gathering data in one task.
 
-A total order over a large table is normally numbered with a window that has no
-partition, which sends every row to a single task. Here the rows are range-partitioned
-on the ordering columns, each partition is sorted and numbered locally, and a small
-table of per-partition counts (one row per partition) supplies the offsets.
+A total order over a large table is normally numbered with a window that has no partition,
+which sends every row to a single task. Here rows are first put into ordered buckets whose
+boundaries are approximate quantiles of the leading order column (a handful of values, so
+they are broadcast). Each bucket is numbered on its own, and a small table of per-bucket
+counts supplies the offsets. The bucket of a row depends only on its values, so the result
+is the same however the input is split and whenever a task is re-run.
 """
 
 from __future__ import annotations
@@ -12,43 +14,61 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_ORDERABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType,
+              T.DateType, T.TimestampType, T.TimestampNTZType)
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+
+def _buckets(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _as_number(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_micros(F.to_utc_timestamp(c, "UTC")).cast("double")
+    return c.cast("double")
+
+
+def _bucket(value: Column, bounds: Column) -> Column:
+    """Number of boundaries not above the value: an ordered bucket id."""
+    return F.size(F.filter(bounds, lambda b: b <= value))
+
+
 def number_rows(
     df: DataFrame,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     name: str = "position",
     start: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add `name` = start + 1, 2, ... following `order`, which must be a total order (break all ties).
-
-    The numbering does not depend on how the input is split or ordered.
-    """
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window without partitioning is bounded by the partition count.
+    """Add `name` = start + 1, 2, ... in ascending `order`, which must be a total order
+    (no two rows equal on all order columns)."""
+    order = list(order)
+    dtype = df.schema[order[0]].dataType
+    if not isinstance(dtype, _ORDERABLE):
+        raise TypeError(f"number_rows needs a numeric, date or timestamp leading column, not {dtype.simpleString()}")
+    n = _buckets(df, partitions)
+    lead = _as_number(F.col(order[0]), dtype)
+    probs = F.array(*[F.lit(i / n) for i in range(1, n)])
+    # One row of n - 1 boundaries.
+    bounds = df.agg(F.array_distinct(F.percentile_approx(lead, probs, 10_000)).alias("_bounds"))
+    tagged = df.join(F.broadcast(bounds), how="left")
+    tagged = tagged.withColumn("_bucket", _bucket(lead, F.col("_bounds"))).drop("_bounds")
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # At most n rows.
     offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.lit(start) + F.col("_off") + local + 1).cast("long")
-    )
-    return out.drop("_pid", "_mid", "_off")
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    out = tagged.withColumn("_rn", local).join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(name, (F.lit(start) + F.col("_off") + F.col("_rn")).cast("long")).drop(
+        "_bucket", "_rn", "_off")
 
 
 def cumulative_counts(
@@ -61,32 +81,31 @@ def cumulative_counts(
     """For weighted values (one row per distinct value per group), add `before` and `through`.
 
     `before` is the total weight of smaller values in the same group and `through` adds the
-    row's own weight, so the value occupies ranks before+1 .. through. Works by range
-    partitioning on (group, value) and per-partition offsets, never one task per group.
+    row's own weight, so the value occupies ranks before+1 .. through. Each group's values are
+    split into ordered buckets at approximate quantiles of that group's values, so no task
+    holds a whole group.
     """
-    order = [F.col(g) for g in group] + [F.col(value)]
-    ranged = (
-        counts.repartitionByRange(_partitions(counts, partitions), *order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    local_w = Window.partitionBy("_pid", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_run", F.sum(weight).over(local_w))
-    sizes = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_w"))
-    # At most partitions x groups rows.
+    group = list(group)
+    n = _buckets(counts, partitions)
+    probs = F.array(*[F.lit(i / n) for i in range(1, n)])
+    v = F.col(value).cast("double")
+    # One row per group with at most n - 1 boundaries.
+    bounds = counts.groupBy(*group).agg(F.array_distinct(F.percentile_approx(v, probs, 10_000)).alias("_bounds"))
+    tagged = counts.join(F.broadcast(bounds), group).withColumn("_bucket", _bucket(v, F.col("_bounds"))).drop("_bounds")
+    local_w = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_run", F.sum(weight).over(local_w))
+    sizes = tagged.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_w"))
+    # At most groups x n rows.
     offsets = sizes.select(
-        "_pid",
-        *group,
-        F.coalesce(
-            F.sum("_w").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    out = local.join(F.broadcast(offsets), ["_pid", *group]).select(
+        *group, "_bucket",
+        F.coalesce(F.sum("_w").over(Window.partitionBy(*group).orderBy("_bucket")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    out = local.join(F.broadcast(offsets), [*group, "_bucket"])
+    return out.select(
         *counts.columns,
         (F.col("_off") + F.col("_run") - F.col(weight)).alias("before"),
         (F.col("_off") + F.col("_run")).alias("through"),
     )
-    return out
 
 
 def weighted_quantiles(
@@ -102,6 +121,7 @@ def weighted_quantiles(
     1 + (n - 1) p of the sorted values, interpolating between neighbours. Returns one
     row per (group, p) with columns `p` and `q`.
     """
+    group = list(group)
     cum = cumulative_counts(counts, group, value, weight)
     totals = counts.groupBy(*group).agg(F.sum(weight).alias("_total"))
     # Target positions: groups x probabilities x 2 rows, small enough to broadcast.
