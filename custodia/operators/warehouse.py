@@ -127,14 +127,18 @@ def _differs(columns: Sequence[str], new: str = "n", cur: str = "c") -> Column:
     return reduce(lambda a, b: a | b, [~F.col(f"{new}.{c}").eqNullSafe(F.col(f"{cur}.{c}")) for c in columns])
 
 
-def one_per_key(incoming: DataFrame, spec: DimensionSpec, order_by: Sequence[str] | None = None) -> DataFrame:
+def one_per_key(incoming: DataFrame, spec: DimensionSpec, order_by: Sequence[str] | str | None = None) -> DataFrame:
     """The batch reduced to one row per business key.
 
-    Exact repeated rows collapse. Different rows for one key keep the last by `order_by`;
-    without an ordering they stop the load, because no rule says which version wins.
+    Exact repeated rows collapse. Different rows for one key keep the last by `order_by`, or the
+    greatest row with `order_by='greatest'` (a fixed choice for sources that do not order
+    versions); without an ordering they stop the load, because no rule says which version wins.
     """
     cols = [*spec.business_key, *spec.attributes]
     rows = incoming.select(*cols).dropDuplicates()
+    if order_by == "greatest":
+        last = rows.groupBy(*spec.business_key).agg(F.max(F.struct(*spec.attributes)).alias("_v"))
+        return last.select(*spec.business_key, *[F.col(f"_v.{c}").alias(c) for c in spec.attributes])
     if order_by:
         last = rows.groupBy(*spec.business_key).agg(
             F.max_by(F.struct(*spec.attributes), F.struct(*order_by)).alias("_v"))
@@ -214,7 +218,7 @@ def apply_changes(
     incoming: DataFrame,
     spec: DimensionSpec,
     load_ts: datetime,
-    order_by: Sequence[str] | None = None,
+    order_by: Sequence[str] | str | None = None,
 ) -> DataFrame:
     """The dimension after one batch (all versions).
 

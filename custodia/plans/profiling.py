@@ -98,6 +98,46 @@ def profile_duplicate_rows(spark, folder):
     return P.profile_duplicate_rows(all_tables(spark, folder))
 
 
+ALERT_RULES = """constant: one distinct value; unique: every non-null value distinct (more than one);
+missing: over 20 % nulls; empty: no value; zeros: over 10 % zeros; skewed: |skewness| over 2;
+high_cardinality: text or categorical with over 50 distinct values and distinct share over 50 %;
+highly_correlated: |Pearson| over 0.9 with another column of the table."""
+
+
+def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The full profile, one row per column: kind, cardinality, moments, quantiles, text and date
+    figures, plus alerts (see ALERT_RULES)."""
+    tables = all_tables(spark, folder)
+    keys = ["table_name", "column_name"]
+    kinds = P.profile_types(tables)
+    card = P.profile_cardinality(tables).drop("distinct_count")
+    num = P.profile_numeric(tables).select(*keys, "mean", "stddev", "skewness", "kurtosis", "zeros",
+                                           F.col("n").alias("numeric_n"))
+    quant = P.approx_profile_quantiles(tables).select(*keys, "min", "p25", "p50", "p75", "max")
+    text = P.profile_text(tables).select(*keys, "mean_length", "max_length", "words")
+    corr = P.profile_correlations(tables)
+    strong = corr.where(F.abs("pearson") > 0.9)
+    correlated = strong.select("table_name", F.col("column_a").alias("column_name")).unionByName(
+        strong.select("table_name", F.col("column_b").alias("column_name"))).distinct().withColumn("_corr", F.lit(True))
+    j = (kinds.join(card, keys, "left").join(num, keys, "left").join(quant, keys, "left")
+         .join(text, keys, "left").join(correlated, keys, "left"))
+    filled = F.col("row_count") - F.col("null_count")
+    alerts = F.filter(F.array(
+        F.when(F.col("kind") == "empty", F.lit("empty")),
+        F.when(F.col("distinct_count") == 1, F.lit("constant")),
+        F.when((F.col("distinct_count") > 1) & (F.col("distinct_count") == filled), F.lit("unique")),
+        F.when(F.col("missing_share") > 0.2, F.lit("missing")),
+        F.when(F.col("zeros") > 0.1 * F.col("numeric_n"), F.lit("zeros")),
+        F.when(F.abs("skewness") > 2, F.lit("skewed")),
+        F.when(F.col("kind").isin("text", "categorical") & (F.col("distinct_count") > 50)
+               & (F.col("distinct_share") > 0.5), F.lit("high_cardinality")),
+        F.when(F.col("_corr"), F.lit("highly_correlated")),
+    ), lambda a: a.isNotNull())
+    return j.select(*keys, "kind", "row_count", "null_count", "distinct_count", "distinct_share", "unique_count",
+                    "missing_share", "mean", "stddev", "skewness", "kurtosis", "zeros", "min", "p25", "p50", "p75",
+                    "max", "mean_length", "max_length", "words", alerts.alias("alerts"))
+
+
 # Independent DuckDB statements of the profiles, used as expected results in tests. CELLS is every
 # cell of the twelve tables as text, NUMBERS every value of their numeric columns as double.
 CELLS = """cells AS (

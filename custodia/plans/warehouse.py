@@ -164,15 +164,16 @@ HEALTHCARE_COLUMNS = ["healthcare_key", "doctor_id", "doctor_name", "specialty",
 
 
 def load_dimension(rows: DataFrame, root: str, spec: W.DimensionSpec, load_ts: datetime,
-                   inferred_keys: DataFrame | None = None) -> DataFrame:
+                   inferred_keys: DataFrame | None = None, order_by=None) -> DataFrame:
     """Apply one batch to the newest snapshot of a dimension and write the result as a new
     snapshot, which is read back and returned. The first batch is an initial load."""
     spark = rows.sparkSession
     last = latest_snapshot(spark, root)
     if last is None:
-        new = W.initial_load(rows, spec, load_ts, inferred_keys=inferred_keys)
+        first = W.one_per_key(rows, spec, order_by) if order_by else rows
+        new = W.initial_load(first, spec, load_ts, inferred_keys=inferred_keys)
     else:
-        new = W.apply_changes(spark.read.parquet(last), rows, spec, load_ts)
+        new = W.apply_changes(spark.read.parquet(last), rows, spec, load_ts, order_by)
     path = write_snapshot(new.select(*spec.columns), root, int(load_ts.timestamp() * 1000))
     return spark.read.parquet(path)
 
@@ -306,3 +307,69 @@ def rerun_loads(spark: SparkSession, folder: str) -> DataFrame:
             for t in ("dim_location", "fact_admissions", "fact_appointments")]
     return spark.createDataFrame(
         rows, "table_name string, rows_after_first bigint, rows_after_second bigint, rows_added_second bigint")
+
+
+# ---------------------------------------------------------------------------------------------
+# The whole star schema from staging
+
+
+def _staged_views(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """View inputs from staging tables (staging names mapped back to the view inputs)."""
+    doctors = st["doctors"].withColumnRenamed("specialty", "specialization")
+    equipment = st["equipment"].withColumnRenamed("equip_id", "equipment_id").withColumnRenamed("type", "status")
+    beds = st["beds"].withColumnRenamed("bed_num", "bed_number")
+    notifications = st["notifications"].withColumnRenamed("sms_received", "message")
+    appts = st["appointments"].dropDuplicates(["appointment_id"])
+    latest = notifications.groupBy("appointment_id").agg(F.max_by("message", "notification_id").alias("sms_received"))
+    appointments = appts.join(latest, "appointment_id", "left").select(
+        "appointment_id", "patient_id", "doctor_id", "appointment_date", "status", "no_show", "sms_received")
+    admissions = st["admissions"].select("admission_id", "patient_id", "room_id", "bed_id", "admission_date",
+                                         "discharge_date", "total_cost")
+    return {
+        "healthcare": healthcare_view(doctors, equipment, st["departments"], st["nurses"]),
+        "location": location_view(st["rooms"], beds),
+        "admissions": admissions,
+        "appointments": appointments,
+    }
+
+
+def staged_dim_date(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Calendar over the typed admission, discharge and appointment times."""
+    ts = (admissions.select(F.explode(F.array("admission_date", "discharge_date")).alias("ts"))
+          .unionByName(appointments.select(F.col("appointment_date").alias("ts"))))
+    bounds = ts.where(F.col("ts").isNotNull()).agg(F.min(utc_date(F.col("ts"))).alias("lo"),
+                                                   F.max(utc_date(F.col("ts"))).alias("hi"))
+    cal = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("d"))
+    return cal.select(date_key(F.col("d")).alias("date_key"), utc_midnight(F.col("d")).alias("full_date"),
+                      F.year("d").alias("year"), F.quarter("d").alias("quarter"), F.month("d").alias("month"),
+                      F.dayofmonth("d").alias("day"))
+
+
+def load_star_schema(spark: SparkSession, staging_root: str, root: str, load_ts: datetime) -> DataFrame:
+    """Date dimension, then patient, healthcare and location dimensions (new snapshots, read
+    back), then the admission and appointment facts appended by business key with failed
+    lookups quarantined. Returns rows per target."""
+    from custodia.plans.hospital import CLINICAL_TABLES
+    st = {name: spark.read.parquet(f"{staging_root}/{name}") for name in CLINICAL_TABLES}
+    views = _staged_views(st)
+    staged_dim_date(views["admissions"], st["appointments"]).write.mode("overwrite").parquet(f"{root}/dim_date")
+    patients = load_dimension(st["patients"], f"{root}/dim_patient", PATIENT, load_ts, order_by="greatest")
+    healthcare = load_healthcare(views["healthcare"], f"{root}/dim_healthcare", load_ts)
+    location = load_location(views["location"], f"{root}/dim_location")
+    current_patients = patients.where("is_current")
+    fa, ra = fact_admissions(views["admissions"], current_patients, location, load_ts)
+    n_fa = _load_fact(fa, ra, f"{root}/fact_admissions", f"{root}/rejected_admissions", "admission_id").count()
+    fp, rp = fact_appointments(views["appointments"], current_patients, healthcare, load_ts)
+    n_fp = _load_fact(fp, rp, f"{root}/fact_appointments", f"{root}/rejected_appointments", "appointment_id").count()
+    rows = [("dim_date", spark.read.parquet(f"{root}/dim_date").count()), ("dim_patient", patients.count()),
+            ("dim_healthcare", healthcare.count()), ("dim_location", location.count()),
+            ("fact_admissions", n_fa), ("fact_appointments", n_fp)]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def load_warehouse(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+    """Refresh staging from the protected tables, then load the star schema from it."""
+    from custodia.plans.staging import load_staging
+    root = warehouse_root(spark, folder)
+    load_staging(spark, folder, f"{root}/staging", f"{root}/quarantine")
+    return load_star_schema(spark, f"{root}/staging", f"{root}/star", load_ts or datetime.now(timezone.utc))
