@@ -147,8 +147,9 @@ def import_text_log(spark: SparkSession, text_path: str, path: str) -> DataFrame
     """Append the records of a text audit log (`time | user | action` per line, time in UTC)."""
     lines = spark.read.text(text_path).where(F.trim("value") != "")
     parts = F.split(F.col("value"), r" \| ", 3)
-    stamp = F.to_timestamp(F.concat(F.trim(parts[0]), F.lit("Z")), "yyyy-MM-dd HH:mm:ss.SSSSSSX")
-    stamp = F.coalesce(stamp, F.to_timestamp(F.concat(F.trim(parts[0]), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"))
+    text = F.concat(F.trim(parts[0]), F.lit("Z"))
+    stamp = F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX")),
+                       F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssX")))
     records = lines.select(stamp.alias("timestamp"), parts[1].alias("user"), parts[2].alias("action"))
     records.write.mode("append").parquet(path)
     return records
