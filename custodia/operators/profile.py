@@ -351,11 +351,31 @@ def _numeric_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy("table_name", "column_name", "x").agg(F.count(F.lit(1)).alias("n")))
 
 
-def profile_quantiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact 5/25/50/75/95 % quantiles (linear interpolation), range, IQR and median absolute
-    deviation of every numeric column, from value counts and distributed running sums."""
-    group = ["table_name", "column_name"]
-    vc = _numeric_value_counts(tables)
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
+def _in(keys: Sequence[tuple[str, str]]) -> Column:
+    return F.concat_ws("\u0000", "table_name", "column_name").isin(["\u0000".join(k) for k in keys])
+
+
+def _quantiles_in_memory(vc: DataFrame, group: list[str]) -> DataFrame:
+    """Exact quantiles per column with Spark's `percentile` over value counts (frequency
+    argument); only for columns whose distinct values are known to fit in memory."""
+    probs = F.array(*[F.lit(p) for p in QUANTILES])
+    q = vc.groupBy(*group).agg(F.percentile("x", probs, F.col("n")).alias("_q"), F.min("x").alias("lo"),
+                               F.max("x").alias("hi"))
+    wide = q.select(*group, *[F.col("_q")[i].alias(f"p{round(p * 100):02d}") for i, p in enumerate(QUANTILES)],
+                    "lo", "hi")
+    med = wide.select(*group, F.col("p50").alias("_med"))
+    dev = (vc.join(F.broadcast(med), group)
+           .groupBy(*group, F.abs(F.col("x") - F.col("_med")).alias("d")).agg(F.sum("n").alias("n")))
+    mad = dev.groupBy(*group).agg(F.percentile("d", F.lit(0.5), F.col("n")).alias("mad"))
+    return wide.join(mad, group)
+
+
+def _quantiles_distributed(vc: DataFrame, group: list[str]) -> DataFrame:
+    """Exact quantiles per column from range-bucketed running sums; memory does not grow with
+    the number of distinct values of a column."""
     q = weighted_quantiles(vc, group, "x", QUANTILES)
     wide = q.groupBy(*group).agg(*[
         F.max(F.when(F.abs(F.col("p") - p) < 1e-9, F.col("q"))).alias(f"p{round(p * 100):02d}") for p in QUANTILES
@@ -365,8 +385,34 @@ def profile_quantiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     dev = (vc.join(F.broadcast(med), group)
            .groupBy(*group, F.abs(F.col("x") - F.col("_med")).alias("d")).agg(F.sum("n").alias("n")))
     mad = weighted_quantiles(dev, group, "d", [0.5]).select(*group, F.col("q").alias("mad"))
+    return wide.join(extremes, group).join(mad, group)
+
+
+def profile_quantiles(tables: Mapping[str, DataFrame], in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+    """Exact 5/25/50/75/95 % quantiles (linear interpolation), range, IQR and median absolute
+    deviation of every numeric column.
+
+    Values are first reduced to value counts. Columns with at most `in_memory_limit` distinct
+    values (counted first; one number per column reaches the driver) use Spark's exact
+    `percentile` with frequencies; larger columns use distributed running sums, so no task
+    ever holds an unbounded set of values.
+    """
+    group = ["table_name", "column_name"]
+    vc = _numeric_value_counts(tables)
+    sizes = {(r.table_name, r.column_name): r["n_distinct"]
+             for r in vc.groupBy(*group).agg(F.count(F.lit(1)).alias("n_distinct")).collect()}
+    small = [k for k, v in sizes.items() if v <= in_memory_limit]
+    large = [k for k, v in sizes.items() if v > in_memory_limit]
+    parts = []
+    if small:
+        parts.append(_quantiles_in_memory(vc.where(_in(small)), group))
+    if large:
+        parts.append(_quantiles_distributed(vc.where(_in(large)), group))
     cols = [f"p{round(p * 100):02d}" for p in QUANTILES]
-    out = _columns_numeric(tables).join(wide, group, "left").join(extremes, group, "left").join(mad, group, "left")
+    stats = _union(parts) if parts else None
+    out = _columns_numeric(tables)
+    out = out.join(stats, group, "left") if stats is not None else out.select(
+        *group, *[F.lit(None).cast("double").alias(c) for c in cols + ["lo", "hi", "mad"]])
     return out.select(
         *group, *cols, (F.col("hi") - F.col("lo")).alias("range"), (F.col("p75") - F.col("p25")).alias("iqr"), "mad"
     )

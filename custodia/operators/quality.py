@@ -164,11 +164,18 @@ def check_foreign_key(
     return _finish(agg, table, metric, thresholds.foreign_key)
 
 
-def _key_text(df: DataFrame, key: Sequence[str]) -> Column:
-    """The key as one text value (injective for the key's own type); null only for a null single key."""
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def _key_columns(df: DataFrame, key: Sequence[str]) -> tuple[Column, Column]:
+    """The key as (integer, text): a single integral key travels as a long, any other key as
+    text (injective for the key's own type); the unused one is null."""
     if len(key) == 1:
-        return F.col(f"`{key[0]}`").cast("string")
-    return F.to_json(F.struct(*[F.col(f"`{k}`") for k in key]))
+        c = F.col(f"`{key[0]}`")
+        if df.schema[key[0]].dataType.simpleString() in _INTEGRAL:
+            return c.cast("long"), F.lit(None).cast("string")
+        return F.lit(None).cast("long"), c.cast("string")
+    return F.lit(None).cast("long"), F.to_json(F.struct(*[F.col(f"`{k}`") for k in key]))
 
 
 def _finish_rows(df: DataFrame) -> DataFrame:
@@ -199,22 +206,27 @@ def run_checks(
     completeness, uniqueness and, for parents referenced by their declared key, the set of
     parent keys. Foreign-key values of every child are reduced to one row per
     (foreign key, value) before a single join against those parent keys, so hot keys and
-    nulls cost one row each whatever their frequency.
+    nulls cost one row each whatever their frequency. Tables and foreign keys travel through
+    the shuffles as small integer ids, and integral keys as longs (for integers, equal text
+    and equal value are the same test).
     """
     if not tables:
         raise ValueError("run_checks needs at least one table")
     spark = next(iter(tables.values())).sparkSession
+    names = list(tables)
+    tid = {name: i for i, name in enumerate(names)}
     meta_rows, fk_meta_rows, skipped_rows = [], [], []
     keyed_parts, fk_parts, extra_parents = [], [], {}
     for name, df in tables.items():
         rule = rules.get(name, TableRule())
         key = list(rule.key)
         has_key = bool(key) and all(k in df.columns for k in key)
-        meta_rows.append((name, len(df.columns), thresholds.max_null_rate, has_key))
+        meta_rows.append((tid[name], name, len(df.columns), thresholds.max_null_rate, has_key))
         if key and not has_key:
             skipped_rows.append((name, "uniqueness"))
-        k = _key_text(df, key) if has_key else F.lit(None).cast("string")
-        keyed_parts.append(df.select(F.lit(name).alias("table"), k.alias("k"), null_cells(df).alias("nulls")))
+        kl, ks = _key_columns(df, key) if has_key else (F.lit(None).cast("long"), F.lit(None).cast("string"))
+        keyed_parts.append(df.select(F.lit(tid[name]).alias("t"), kl.alias("kl"), ks.alias("ks"),
+                                     null_cells(df).alias("nulls")))
         fk_values = []
         for fk in rule.foreign_keys:
             if fk.parent not in tables:
@@ -224,27 +236,36 @@ def run_checks(
             if fk.column not in df.columns or fk.parent_key not in parent.columns:
                 skipped_rows.append((name, metric))
                 continue
+            integral = (df.schema[fk.column].dataType.simpleString() in _INTEGRAL
+                        and parent.schema[fk.parent_key].dataType.simpleString() in _INTEGRAL)
             parent_rule = rules.get(fk.parent, TableRule())
-            if tuple(parent_rule.key) == (fk.parent_key,):
-                ref = fk.parent
+            by_key = tuple(parent_rule.key) == (fk.parent_key,) and (
+                integral or parent.schema[fk.parent_key].dataType.simpleString() not in _INTEGRAL)
+            if by_key:
+                ref = tid[fk.parent]
             else:
-                ref = f"{fk.parent}.{fk.parent_key}"
+                ref = len(names) + len(extra_parents)
+                pk = F.col(f"`{fk.parent_key}`")
                 extra_parents[ref] = parent.select(
-                    F.lit(ref).alias("table"), F.col(f"`{fk.parent_key}`").cast("string").alias("k")
-                )
-            fk_meta_rows.append((name, metric, ref, thresholds.foreign_key))
-            fk_values.append(F.struct(F.lit(metric).alias("metric"), F.lit(ref).alias("ref"),
-                                      F.col(f"`{fk.column}`").cast("string").alias("v")))
+                    F.lit(ref).alias("t"), (pk.cast("long") if integral else F.lit(None).cast("long")).alias("kl"),
+                    (F.lit(None).cast("string") if integral else pk.cast("string")).alias("ks"))
+            fid = len(fk_meta_rows)
+            fk_meta_rows.append((fid, name, metric, thresholds.foreign_key))
+            v = F.col(f"`{fk.column}`")
+            fk_values.append(F.struct(
+                F.lit(fid).alias("f"), F.lit(ref).alias("ref"),
+                (v.cast("long") if integral else F.lit(None).cast("long")).alias("vl"),
+                (F.lit(None).cast("string") if integral else v.cast("string")).alias("vs")))
         if fk_values:
-            fk_parts.append(df.select(F.lit(name).alias("table"), F.inline(F.array(*fk_values))))
+            fk_parts.append(df.select(F.inline(F.array(*fk_values))))
 
     keyed = reduce(DataFrame.unionByName, keyed_parts)
-    per_key = keyed.groupBy("table", "k").agg(F.count(F.lit(1)).alias("n"), F.sum("nulls").alias("nulls"))
-    per_table = per_key.groupBy("table").agg(
+    per_key = keyed.groupBy("t", "kl", "ks").agg(F.count(F.lit(1)).alias("n"), F.sum("nulls").alias("nulls"))
+    per_table = per_key.groupBy("t").agg(
         F.sum("n").alias("rows"), F.sum("nulls").alias("nulls"), F.count_if(F.col("n") > 1).alias("dups")
     )
-    meta = spark.createDataFrame(meta_rows, "table string, width int, null_limit double, keyed boolean")
-    table_rows = meta.join(per_table, "table", "left").select(
+    meta = spark.createDataFrame(meta_rows, "t int, table string, width int, null_limit double, keyed boolean")
+    table_rows = meta.join(per_table, "t", "left").select(
         "table",
         F.inline(F.array(
             F.struct(F.lit("completeness").alias("metric"), F.col("nulls").alias("errors"),
@@ -259,19 +280,22 @@ def run_checks(
 
     if fk_meta_rows:
         values = reduce(DataFrame.unionByName, fk_parts)
-        counts = values.groupBy("table", "metric", "ref", "v").agg(F.count(F.lit(1)).alias("n"))
-        parent_keys = per_key.where(F.col("k").isNotNull()).select(F.col("table").alias("ref"), F.col("k").alias("pk"))
+        counts = values.groupBy("f", "ref", "vl", "vs").agg(F.count(F.lit(1)).alias("n"))
+        parent_keys = per_key.where(F.col("kl").isNotNull() | F.col("ks").isNotNull()).select(
+            F.col("t").alias("pt"), F.col("kl").alias("pl"), F.col("ks").alias("ps"))
         for extra in extra_parents.values():
             parent_keys = parent_keys.unionByName(
-                extra.where(F.col("k").isNotNull()).distinct().select(F.col("table").alias("ref"), F.col("k").alias("pk"))
-            )
-        joined = counts.join(parent_keys, (counts["ref"] == parent_keys["ref"]) & (counts["v"] == parent_keys["pk"]), "left")
-        fk_stats = joined.groupBy(counts["table"], counts["metric"]).agg(
-            F.sum(F.when(F.col("pk").isNull(), F.col("n")).otherwise(F.lit(0))).alias("errors"),
+                extra.where(F.col("kl").isNotNull() | F.col("ks").isNotNull()).distinct().select(
+                    F.col("t").alias("pt"), F.col("kl").alias("pl"), F.col("ks").alias("ps")))
+        cond = ((counts["ref"] == parent_keys["pt"]) & counts["vl"].eqNullSafe(parent_keys["pl"])
+                & counts["vs"].eqNullSafe(parent_keys["ps"]) & (counts["vl"].isNotNull() | counts["vs"].isNotNull()))
+        joined = counts.join(parent_keys, cond, "left")
+        fk_stats = joined.groupBy("f").agg(
+            F.sum(F.when(F.col("pt").isNull(), F.col("n")).otherwise(F.lit(0))).alias("errors"),
             F.sum("n").alias("total"),
         )
-        fk_meta = spark.createDataFrame(fk_meta_rows, "table string, metric string, ref string, limit double")
-        results.append(_finish_rows(fk_meta.join(fk_stats, ["table", "metric"], "left")))
+        fk_meta = spark.createDataFrame(fk_meta_rows, "f int, table string, metric string, limit double")
+        results.append(_finish_rows(fk_meta.join(fk_stats, "f", "left")))
     if skipped_rows:
         results.append(spark.createDataFrame(
             [(t, m, 0, 0, 0.0, SKIPPED) for t, m in skipped_rows],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import profile as P
 from custodia.plans.hospital import ALL_TABLES
-from custodia.sources.tables import read_parquet_tables
+from custodia.sources.tables import open_parquet, read_parquet_tables
 
 # Tables whose date-like columns the date profile covers.
 DATETIME_TABLES = ("doctors", "rooms", "patients", "admissions", "appointments", "run_events")
@@ -39,7 +39,7 @@ def metadata_catalog(spark, folder):
 
 def preview_patients(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first five patient rows."""
-    return P.preview(spark.read.parquet(f"{folder.rstrip('/')}/patients.parquet"), n)
+    return P.preview(open_parquet(spark, f"{folder.rstrip('/')}/patients.parquet"), n)
 
 
 def profile_types(spark, folder):

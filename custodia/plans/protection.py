@@ -10,7 +10,7 @@ from custodia.functions import fernet
 from custodia.operators import protect as X
 from custodia.operators.runlog import log_event
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS, REVEAL_ROLES, USER_ROLES
-from custodia.sources.tables import read_parquet_tables, zone
+from custodia.sources.tables import open_parquet, read_parquet_tables, zone
 
 KEY_CONF = "custodia.protection.key"
 HOSPITAL_POLICY = X.Policy(masked=MASKED_COLUMNS, encrypted=ENCRYPTED_COLUMNS)
@@ -27,7 +27,7 @@ def protection_key(spark: SparkSession) -> str:
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return open_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def mask_patients(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.sources.tables import open_parquet
 from custodia.operators import runlog as L
 
 # Example reporting parameters of the run-log views: a summary day, a month with its
@@ -18,7 +19,7 @@ WINDOW_END = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/run_events.parquet")
+    return open_parquet(spark, f"{folder.rstrip('/')}/run_events.parquet")
 
 
 def recent(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:

@@ -13,7 +13,7 @@ from custodia.operators import protect as X
 from custodia.operators.warehouse import Target, conform
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS
 from custodia.plans.protection import HOSPITAL_POLICY, protection_key
-from custodia.sources.tables import read_parquet_tables, zone
+from custodia.sources.tables import open_parquet, read_parquet_tables, zone
 
 MONEY = "decimal(18,2)"
 
@@ -89,7 +89,7 @@ def conform_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
     The rejected rows are written to the quarantine with their failing columns.
     """
-    admissions = spark.read.parquet(f"{folder.rstrip('/')}/admissions.parquet")
+    admissions = open_parquet(spark, f"{folder.rstrip('/')}/admissions.parquet")
     good, rejected = conform(admissions, staging_targets("admissions", admissions), "reject")
     rejected.withColumn("table_name", F.lit("admissions")).write.mode("overwrite").parquet(
         zone(spark, "quarantine/conform_admissions"))

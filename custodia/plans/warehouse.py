@@ -16,7 +16,7 @@ from custodia.functions.datetime import date_key, parse_utc_text, utc_date, utc_
 from custodia.operators import warehouse as W
 from custodia.plans.staging import staging_targets
 from custodia.sources.sinks import append_load, latest_snapshot, write_snapshot
-from custodia.sources.tables import zone
+from custodia.sources.tables import open_parquet, zone
 
 FIRST_LOAD = datetime(2026, 1, 1, tzinfo=timezone.utc)
 SECOND_LOAD = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -32,7 +32,7 @@ LOCATION_COLUMNS = ["location_key", "room_id", "room_number", "room_type", "capa
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return open_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def warehouse_root(spark: SparkSession, folder: str) -> str:

@@ -10,10 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "custodia.workspace"
 
 
+_OPENED: dict[tuple[str, str], tuple[int, DataFrame]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """`spark.read.parquet(path)`, reusing the DataFrame opened earlier in this session while the
+    path's modification time is unchanged (saves listing and footer reads on repeated jobs)."""
+    key = (spark.sparkContext.applicationId + "/" + str(spark._jsparkSession.hashCode()), path)
+    stamp = _modified(spark, path)
+    hit = _OPENED.get(key)
+    if hit is not None and hit[0] == stamp:
+        return hit[1]
+    df = spark.read.parquet(path)
+    _OPENED[key] = (stamp, df)
+    return df
+
+
 def read_parquet_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Open `folder/NAME.parquet` for each name, lazily, keeping the given order."""
     folder = folder.rstrip("/")
-    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
+    return {name: open_parquet(spark, f"{folder}/{name}.parquet") for name in names}
 
 
 def workspace(spark: SparkSession) -> str:

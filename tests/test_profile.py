@@ -53,8 +53,9 @@ def test_numeric_matches_pandas(tables, pdf):
     assert got["x"].zeros == 1 and got["x"].negatives == 2
 
 
-def test_quantiles_match_numpy(tables, pdf):
-    got = {r.column_name: r for r in P.profile_quantiles(tables).collect()}
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_quantiles_match_numpy(tables, pdf, limit):
+    got = {r.column_name: r for r in P.profile_quantiles(tables, in_memory_limit=limit).collect()}
     for col in ("id", "x"):
         s = pdf[col].dropna().astype(float).to_numpy()
         r = got[col]
