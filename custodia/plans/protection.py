@@ -70,3 +70,13 @@ def reveal_patients(spark: SparkSession, folder: str, user: str = "doctor") -> D
     secured = X.apply_policy(_table(spark, folder, "patients"), HOSPITAL_POLICY, key)
     return X.reveal_for_role(secured, HOSPITAL_POLICY, key, user, USER_ROLES, REVEAL_ROLES, 10,
                              zone(spark, "audit"))
+
+
+# Independent DuckDB statement of the masking rule over patients, used as the expected result in tests.
+MASK_PATIENTS_SQL = """SELECT patient_id,
+  CASE WHEN first_name IS NULL THEN NULL WHEN length(first_name) > 2 THEN substr(first_name, 1, 2) || '****' ELSE '****' END AS first_name,
+  CASE WHEN last_name IS NULL THEN NULL WHEN length(last_name) > 2 THEN substr(last_name, 1, 2) || '****' ELSE '****' END AS last_name,
+  date_of_birth, gender,
+  CASE WHEN phone IS NULL THEN NULL WHEN length(phone) > 2 THEN substr(phone, 1, 2) || '****' ELSE '****' END AS phone,
+  address, national_id, insurance_number, department_id
+FROM patients"""

@@ -373,3 +373,92 @@ def load_warehouse(spark: SparkSession, folder: str, load_ts: datetime | None =
     root = warehouse_root(spark, folder)
     load_staging(spark, folder, f"{root}/staging", f"{root}/quarantine")
     return load_star_schema(spark, f"{root}/staging", f"{root}/star", load_ts or datetime.now(timezone.utc))
+
+
+# ---------------------------------------------------------------------------------------------
+# Independent DuckDB statements of the views, keys and facts, used as expected results in tests.
+
+_TS = """CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}:\\d{{2}}Z?)?')
+  THEN coalesce(try_strptime(replace(replace({c}, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S'),
+                try_strptime({c}, '%Y-%m-%d')) END"""
+
+
+def _ts(c: str) -> str:
+    return _TS.format(c=c)
+
+
+HEALTHCARE_VIEW_SQL = """WITH nurse AS (
+  SELECT department_id, min(nurse_id) AS nurse_id, arg_min_null(name, nurse_id) AS nurse_name
+  FROM nurses WHERE department_id IS NOT NULL GROUP BY department_id),
+dep AS (SELECT DISTINCT ON (department_id) department_id, department_name, floor_number FROM departments)
+SELECT d.doctor_id,
+  CASE WHEN d.first_name IS NULL AND d.last_name IS NULL THEN NULL ELSE concat_ws(' ', d.first_name, d.last_name) END AS doctor_name,
+  d.specialization AS specialty, n.nurse_id, n.nurse_name, d.department_id, dep.department_name, dep.floor_number,
+  e.equipment_id AS equip_id, e.name AS equip_name, e.status AS equip_type
+FROM doctors d JOIN dep ON d.department_id = dep.department_id
+JOIN equipment e ON e.department_id = d.department_id
+LEFT JOIN nurse n ON n.department_id = d.department_id"""
+LOCATION_VIEW_SQL = """SELECT r.room_id, CAST(r.room_number AS VARCHAR) AS room_number, r.type, r.capacity, r.floor,
+  b.bed_id, b.bed_number AS bed_num
+FROM beds b JOIN rooms r ON b.room_id = r.room_id"""
+_ADMISSIONS_TYPED = f"""typed AS (
+  SELECT admission_id, patient_id, room_id, bed_id, diagnosis, admission_date AS a_src, discharge_date AS d_src,
+    {_ts('admission_date')} AS admission_date, {_ts('discharge_date')} AS discharge_date,
+    CAST(total_cost AS DECIMAL(18,2)) AS total_cost
+  FROM admissions),
+good AS (SELECT * FROM typed WHERE (a_src IS NULL OR admission_date IS NOT NULL)
+                               AND (d_src IS NULL OR discharge_date IS NOT NULL))"""
+ADMISSIONS_VIEW_SQL = f"""WITH {_ADMISSIONS_TYPED}
+SELECT admission_id, patient_id, room_id, bed_id, admission_date, discharge_date, total_cost FROM good"""
+CONFORM_SQL = f"""WITH {_ADMISSIONS_TYPED}
+SELECT admission_id, admission_date, discharge_date, diagnosis, total_cost, patient_id, room_id, bed_id FROM good"""
+APPOINTMENTS_VIEW_SQL = f"""WITH a AS (SELECT DISTINCT * FROM appointments),
+latest AS (SELECT appointment_id, arg_max_null(message, notification_id) AS sms_received
+           FROM (SELECT DISTINCT * FROM notifications) GROUP BY appointment_id)
+SELECT a.appointment_id, a.patient_id, a.doctor_id, {_ts('a.appointment_date')} AS appointment_date, a.status, a.no_show,
+  latest.sms_received
+FROM a LEFT JOIN latest USING (appointment_id)"""
+BUILD_DIM_DATE_SQL = f"""WITH ts AS (
+  SELECT {_ts('admission_date')} AS t FROM admissions UNION ALL SELECT {_ts('discharge_date')} FROM admissions
+  UNION ALL SELECT {_ts('appointment_date')} FROM appointments),
+b AS (SELECT min(CAST(t AS DATE)) AS lo, max(CAST(t AS DATE)) AS hi FROM ts WHERE t IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS d FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d))
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, CAST(d AS TIMESTAMP) AS full_date,
+  CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+  CAST(day(d) AS INTEGER) AS day
+FROM days"""
+_LOCATION_DIM = f"""loc AS (
+  SELECT row_number() OVER (ORDER BY room_id, bed_id) AS location_key, room_id, room_number, type AS room_type,
+    capacity, floor, bed_id, bed_num FROM ({LOCATION_VIEW_SQL}))"""
+LOAD_DIM_LOCATION_SQL = f"""WITH {_LOCATION_DIM}
+SELECT location_key, room_id, room_number, room_type, capacity, floor, bed_id, bed_num FROM loc"""
+LOOKUP_KEY_SQL = f"""WITH {_LOCATION_DIM}, best AS (SELECT room_id, min(location_key) AS location_key FROM loc GROUP BY room_id)
+SELECT a.admission_id, a.room_id, best.location_key FROM admissions a JOIN best ON a.room_id = best.room_id"""
+ASSIGN_SURROGATE_KEYS_SQL = """SELECT patient_id, 1000 + row_number() OVER (ORDER BY patient_id) AS patient_key
+FROM (SELECT DISTINCT patient_id FROM patients)"""
+STAMP_VALIDITY_SQL = """SELECT DISTINCT patient_id, first_name, last_name, date_of_birth, gender, phone, address,
+  TIMESTAMP '2026-02-01 00:00:00' AS start_date, CAST(NULL AS TIMESTAMP) AS end_date
+FROM patients"""
+_PATIENT_DIM = """pat AS (SELECT patient_id, row_number() OVER (ORDER BY patient_id) AS patient_key
+  FROM (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL))"""
+LOAD_FACT_ADMISSIONS_SQL = f"""WITH {_ADMISSIONS_TYPED}, {_LOCATION_DIM}, {_PATIENT_DIM},
+best AS (SELECT room_id, min(location_key) AS location_key FROM loc GROUP BY room_id)
+SELECT g.admission_id, pat.patient_key, best.location_key,
+  CAST(strftime(g.admission_date, '%Y%m%d') AS INTEGER) AS admission_date_key,
+  CAST(strftime(g.discharge_date, '%Y%m%d') AS INTEGER) AS discharge_date_key,
+  g.total_cost, TIMESTAMP '2026-02-01 00:00:00' AS load_date
+FROM good g JOIN pat ON g.patient_id = pat.patient_id JOIN best ON g.room_id = best.room_id"""
+_HEALTHCARE_DIM = f"""hc AS (SELECT row_number() OVER (ORDER BY doctor_id, equip_id) AS healthcare_key, *
+  FROM ({HEALTHCARE_VIEW_SQL}))"""
+LOAD_DIM_HEALTHCARE_SQL = f"""WITH {_HEALTHCARE_DIM}
+SELECT healthcare_key, doctor_id, doctor_name, specialty, nurse_id, nurse_name, department_id, department_name,
+  floor_number, equip_id, equip_name, equip_type, TIMESTAMP '2026-01-01 00:00:00' AS start_date,
+  CAST(NULL AS TIMESTAMP) AS end_date, true AS is_current, false AS is_inferred
+FROM hc"""
+LOAD_FACT_APPOINTMENTS_SQL = f"""WITH {_HEALTHCARE_DIM}, {_PATIENT_DIM},
+best AS (SELECT doctor_id, min(healthcare_key) AS healthcare_key FROM hc GROUP BY doctor_id),
+v AS ({APPOINTMENTS_VIEW_SQL})
+SELECT v.appointment_id, pat.patient_key, best.healthcare_key,
+  CAST(strftime(v.appointment_date, '%Y%m%d') AS INTEGER) AS appointment_date_key, v.status, v.no_show,
+  TIMESTAMP '2026-02-01 00:00:00' AS load_date
+FROM v JOIN pat ON v.patient_id = pat.patient_id JOIN best ON v.doctor_id = best.doctor_id"""
