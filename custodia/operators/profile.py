@@ -45,6 +45,28 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+class _Ids:
+    """Integer ids for (table, column) pairs, so long-form cells carry one int instead of two names."""
+
+    def __init__(self, spark):
+        self.spark, self.rows = spark, []
+
+    def id(self, table: str, column: str) -> int:
+        self.rows.append((len(self.rows), table, column))
+        return len(self.rows) - 1
+
+    def names(self) -> DataFrame:
+        """(_id, table_name, column_name): one row per column, small enough to broadcast."""
+        return F.broadcast(self.spark.createDataFrame(self.rows, "_id int, table_name string, column_name string"))
+
+
+def _long_ids(df: DataFrame, ids: "_Ids", table: str, items: Sequence[tuple[str, Column]],
+              value_name: str = "value") -> DataFrame:
+    """One row per (row, column): the column's integer id and the value."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(ids.id(table, n)).alias("_id"), v.alias(value_name)) for n, v in items])))
+
+
 def _long(df: DataFrame, table: str, items: Sequence[tuple[str, Column]], value_name: str = "value") -> DataFrame:
     """One row per (row, column): table_name, column_name, value."""
     return df.select(
@@ -142,16 +164,23 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 # Distinct values
 
 
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, column_name, value text) with its row count; nulls left out."""
+def _value_counts_ids(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, "_Ids"]:
+    """(_id, value text, count) over every non-null cell, and the id-to-name map."""
+    ids = _Ids(next(iter(tables.values())).sparkSession)
     parts = []
     for name, df in tables.items():
         if not df.columns:
             continue
         items = [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields]
-        parts.append(_long(df, name, items))
+        parts.append(_long_ids(df, ids, name, items))
     cells = _union(parts).where(F.col("value").isNotNull())
-    return cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    return cells.groupBy("_id", "value").agg(F.count(F.lit(1)).alias("count")), ids
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (table_name, column_name, value text) with its row count; nulls left out."""
+    vc, ids = _value_counts_ids(tables)
+    return vc.join(ids.names(), "_id").select("table_name", "column_name", "value", "count")
 
 
 def _columns_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -162,10 +191,10 @@ def _columns_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _distinct_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    vc = value_counts(tables)
-    return vc.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"), F.count_if(F.col("count") == 1).alias("unique_count")
-    )
+    vc, ids = _value_counts_ids(tables)
+    stats = vc.groupBy("_id").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.count_if(F.col("count") == 1).alias("unique_count"))
+    return stats.join(ids.names(), "_id").drop("_id")
 
 
 def _text_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -250,14 +279,16 @@ def approx_profile_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.0
     exact.
     """
     group = ["table_name", "column_name"]
+    ids = _Ids(next(iter(tables.values())).sparkSession)
     parts = []
     for name, df in tables.items():
-        parts.append(_long(df, name, [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields]))
+        if df.columns:
+            parts.append(_long_ids(df, ids, name, [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields]))
     cells = _union(parts)
-    sketched = cells.groupBy(*group).agg(
+    sketched = cells.groupBy("_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
         F.approx_count_distinct("value", rsd).alias("approx_distinct"),
-    )
+    ).join(ids.names(), "_id").drop("_id")
     small = [(r.table_name, r.column_name) for r in
              sketched.where(F.col("approx_distinct") < exact_below).select(*group).collect()]
     out = _columns_frame(tables).join(sketched, group, "left").select(
@@ -290,16 +321,17 @@ def profile_top_values(tables: Mapping[str, DataFrame], k: int = TOP_K, buckets:
     Two stages: a top-k inside each of `buckets` hash buckets of a column's values, then a
     top-k over the at most buckets x k survivors, so no task holds a whole column.
     """
-    vc = value_counts(tables)
+    vc, ids = _value_counts_ids(tables)
     order = [F.desc("count"), F.asc("value")]
     local = vc.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
     local = local.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("table_name", "column_name", "_b").orderBy(*order))
+        "_r", F.row_number().over(Window.partitionBy("_id", "_b").orderBy(*order))
     ).where(F.col("_r") <= k)
     ranked = local.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("table_name", "column_name").orderBy(*order))
+        "rank", F.row_number().over(Window.partitionBy("_id").orderBy(*order))
     ).where(F.col("rank") <= k)
-    return ranked.select("table_name", "column_name", F.col("rank").cast("int"), "value", F.col("count").cast("long"))
+    return ranked.join(ids.names(), "_id").select(
+        "table_name", "column_name", F.col("rank").cast("int"), "value", F.col("count").cast("long"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -344,18 +376,21 @@ def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _numeric_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    parts = [_long(df, name, [(c, _c(c).cast("double")) for c in numeric_columns(df)], "x")
+def _numeric_value_counts(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, "_Ids"]:
+    """(_id, x, n): value counts of every numeric column, and the id-to-name map."""
+    ids = _Ids(next(iter(tables.values())).sparkSession)
+    parts = [_long_ids(df, ids, name, [(c, _c(c).cast("double")) for c in numeric_columns(df)], "x")
              for name, df in tables.items() if numeric_columns(df)]
-    return (_union(parts).where(F.col("x").isNotNull())
-            .groupBy("table_name", "column_name", "x").agg(F.count(F.lit(1)).alias("n")))
+    vc = (_union(parts).where(F.col("x").isNotNull())
+          .groupBy("_id", "x").agg(F.count(F.lit(1)).alias("n")))
+    return vc, ids
 
 
 IN_MEMORY_DISTINCT_LIMIT = 1_000_000
 
 
-def _in(keys: Sequence[tuple[str, str]]) -> Column:
-    return F.concat_ws("\u0000", "table_name", "column_name").isin(["\u0000".join(k) for k in keys])
+def _in(keys: Sequence[int]) -> Column:
+    return F.col("_id").isin(list(keys))
 
 
 def _quantiles_in_memory(vc: DataFrame, group: list[str]) -> DataFrame:
@@ -397,10 +432,10 @@ def profile_quantiles(tables: Mapping[str, DataFrame], in_memory_limit: int = IN
     `percentile` with frequencies; larger columns use distributed running sums, so no task
     ever holds an unbounded set of values.
     """
-    group = ["table_name", "column_name"]
-    vc = _numeric_value_counts(tables)
-    sizes = {(r.table_name, r.column_name): r["n_distinct"]
-             for r in vc.groupBy(*group).agg(F.count(F.lit(1)).alias("n_distinct")).collect()}
+    group = ["_id"]
+    vc, ids = _numeric_value_counts(tables)
+    sizes = {r["_id"]: r["n_distinct"]
+             for r in vc.groupBy("_id").agg(F.count(F.lit(1)).alias("n_distinct")).collect()}
     small = [k for k, v in sizes.items() if v <= in_memory_limit]
     large = [k for k, v in sizes.items() if v > in_memory_limit]
     parts = []
@@ -409,12 +444,15 @@ def profile_quantiles(tables: Mapping[str, DataFrame], in_memory_limit: int = IN
     if large:
         parts.append(_quantiles_distributed(vc.where(_in(large)), group))
     cols = [f"p{round(p * 100):02d}" for p in QUANTILES]
-    stats = _union(parts) if parts else None
+    keys = ["table_name", "column_name"]
     out = _columns_numeric(tables)
-    out = out.join(stats, group, "left") if stats is not None else out.select(
-        *group, *[F.lit(None).cast("double").alias(c) for c in cols + ["lo", "hi", "mad"]])
+    if parts:
+        stats = _union(parts).join(ids.names(), "_id").drop("_id")
+        out = out.join(stats, keys, "left")
+    else:
+        out = out.select(*keys, *[F.lit(None).cast("double").alias(c) for c in cols + ["lo", "hi", "mad"]])
     return out.select(
-        *group, *cols, (F.col("hi") - F.col("lo")).alias("range"), (F.col("p75") - F.col("p25")).alias("iqr"), "mad"
+        *keys, *cols, (F.col("hi") - F.col("lo")).alias("range"), (F.col("p75") - F.col("p25")).alias("iqr"), "mad"
     )
 
 
@@ -453,7 +491,8 @@ def profile_histogram(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BIN
 
     Empty bins appear with 0; a constant column gives one bin; an all-null column no row.
     """
-    group = ["table_name", "column_name"]
+    group = ["_id"]
+    ids = _Ids(next(iter(tables.values())).sparkSession)
     parts = []
     for name, df in tables.items():
         items = []
@@ -467,7 +506,7 @@ def profile_histogram(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BIN
             elif isinstance(f.dataType, T.TimestampNTZType):
                 items.append((f.name, F.unix_micros(F.to_utc_timestamp(_c(f.name), "UTC")).cast("double")))
         if items:
-            parts.append(_long(df, name, items, "x"))
+            parts.append(_long_ids(df, ids, name, items, "x"))
     vals = _union(parts).where(F.col("x").isNotNull())
     # Pre-aggregate repeated values, then one small row per column with its range.
     vc = vals.groupBy(*group, "x").agg(F.count(F.lit(1)).alias("n"))
@@ -484,9 +523,9 @@ def profile_histogram(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BIN
     spine = rng.select(*group, "a", "b", F.explode(
         F.when(F.col("a") == F.col("b"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))
     ).alias("bin"))
-    out = spine.join(counts, [*group, "bin"], "left")
+    out = spine.join(counts, [*group, "bin"], "left").join(ids.names(), "_id")
     return out.select(
-        *group, "bin",
+        "table_name", "column_name", "bin",
         (F.col("a") + (F.col("bin") - 1) * w).alias("lower"),
         F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + F.col("bin") * w).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
