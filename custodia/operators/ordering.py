@@ -55,10 +55,10 @@ def number_rows(
     n = _buckets(df, partitions)
     lead = _as_number(F.col(order[0]), dtype)
     probs = F.array(*[F.lit(i / n) for i in range(1, n)])
-    # One row of n - 1 boundaries.
-    bounds = df.agg(F.array_distinct(F.percentile_approx(lead, probs, 10_000)).alias("_bounds"))
-    tagged = df.join(F.broadcast(bounds), how="left")
-    tagged = tagged.withColumn("_bucket", _bucket(lead, F.col("_bounds"))).drop("_bounds")
+    # At most n - 1 boundary values reach the driver and return as a literal array.
+    bounds = df.agg(F.array_distinct(F.percentile_approx(lead, probs, 10_000)).alias("_bounds")).first()["_bounds"]
+    bounds_lit = F.array(*[F.lit(float(b)) for b in (bounds or [])]).cast("array<double>")
+    tagged = df.withColumn("_bucket", _bucket(lead, bounds_lit))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most n rows.
     offsets = sizes.select(

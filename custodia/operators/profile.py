@@ -164,8 +164,9 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 # Distinct values
 
 
-def _value_counts_ids(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, "_Ids"]:
-    """(_id, value text, count) over every non-null cell, and the id-to-name map."""
+def _value_counts_ids(tables: Mapping[str, DataFrame], keep_nulls: bool = False) -> tuple[DataFrame, "_Ids"]:
+    """(_id, value text, count) over every cell (nulls as one null value when `keep_nulls`),
+    and the id-to-name map."""
     ids = _Ids(next(iter(tables.values())).sparkSession)
     parts = []
     for name, df in tables.items():
@@ -173,7 +174,9 @@ def _value_counts_ids(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, "_Ids
             continue
         items = [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields]
         parts.append(_long_ids(df, ids, name, items))
-    cells = _union(parts).where(F.col("value").isNotNull())
+    cells = _union(parts)
+    if not keep_nulls:
+        cells = cells.where(F.col("value").isNotNull())
     return cells.groupBy("_id", "value").agg(F.count(F.lit(1)).alias("count")), ids
 
 
@@ -250,21 +253,28 @@ def profile_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and share, values seen once, and missing share per column."""
-    stats = null_counts(tables).join(
-        table_shape(tables).select("table_name", "row_count"), "table_name"
-    )
-    distinct = _distinct_stats(tables)
-    j = stats.join(distinct, ["table_name", "column_name"], "left")
+    """Rows, nulls, distinct values and share, values seen once, and missing share per column,
+    all from one pass of (column, value) counts with nulls kept as one value."""
+    vc, ids = _value_counts_ids(tables, keep_nulls=True)
+    filled = F.col("value").isNotNull()
+    stats = vc.groupBy("_id").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(~filled, F.col("count")).otherwise(F.lit(0))).alias("null_count"),
+        F.count_if(filled).alias("distinct_count"),
+        F.count_if(filled & (F.col("count") == 1)).alias("unique_count"),
+    ).join(ids.names(), "_id")
+    # Columns of empty tables have no cells; they come from the schema with zero counts.
+    j = _columns_frame(tables).join(stats.drop("_id"), ["table_name", "column_name"], "left")
+    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
+    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("long")
     d = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long")
     u = F.coalesce(F.col("unique_count"), F.lit(0)).cast("long")
-    filled = F.col("row_count") - F.col("null_count")
+    filled_rows = rows - nulls
     return j.select(
-        "table_name", "column_name", "row_count", "null_count", d.alias("distinct_count"),
-        F.when(filled > 0, d / filled).alias("distinct_share"),
+        "table_name", "column_name", rows.alias("row_count"), nulls.alias("null_count"), d.alias("distinct_count"),
+        F.when(filled_rows > 0, d / filled_rows).alias("distinct_share"),
         u.alias("unique_count"),
-        F.when(F.col("row_count") > 0, F.col("null_count") / F.col("row_count")).otherwise(F.lit(0.0))
-        .alias("missing_share"),
+        F.when(rows > 0, nulls / rows).otherwise(F.lit(0.0)).alias("missing_share"),
     )
 
 

@@ -309,13 +309,15 @@ def lookup_key(
     key: str,
     as_name: str | None = None,
     reason: str | None = None,
+    on_missing: str = "reject",
 ) -> tuple[DataFrame, DataFrame]:
     """Add a dimension's surrogate key to fact rows by business key, without multiplying rows.
 
     `on` maps fact columns to dimension columns (part of the grain is allowed). The dimension
     is first reduced to one key per business value, preferring the current version, then the
     smallest key. Rows with no match (nulls included) go to the second output with a
-    `reject_reason`. Returns (matched rows, rejected rows).
+    `reject_reason` (`on_missing='reject'`), keep a null key (`'null'`), or stop the load when
+    the output is written (`'fail'`). Returns (matched rows, rejected rows).
     """
     as_name = as_name or key
     dim_cols = list(on.values())
@@ -328,7 +330,14 @@ def lookup_key(
     cond = reduce(lambda a, b: a & b, [facts[f] == best[f"_d_{d}"] for f, d in on.items()])
     j = facts.join(best, cond, "left")
     out_cols = [facts[c] for c in facts.columns]
+    why = reason or f"no {as_name} for {', '.join(on)}"
+    rejected = j.where(F.col(as_name).isNull()).select(*out_cols, F.lit(why).alias("reject_reason"))
+    if on_missing == "null":
+        return j.select(*out_cols, F.col(as_name)), rejected.limit(0)
+    if on_missing == "fail":
+        guarded = F.when(F.col(as_name).isNull(), F.raise_error(F.lit(why))).otherwise(F.col(as_name))
+        return j.select(*out_cols, guarded.cast(best.schema[as_name].dataType).alias(as_name)), rejected.limit(0)
+    if on_missing != "reject":
+        raise ValueError("on_missing must be 'reject', 'null' or 'fail'")
     matched = j.where(F.col(as_name).isNotNull()).select(*out_cols, F.col(as_name))
-    rejected = j.where(F.col(as_name).isNull()).select(
-        *out_cols, F.lit(reason or f"no {as_name} for {', '.join(on)}").alias("reject_reason"))
     return matched, rejected

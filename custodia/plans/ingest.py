@@ -3,6 +3,7 @@ and report per-column metadata."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,23 +44,28 @@ def inspect_table(df: DataFrame, name: str) -> DataFrame:
     ])))
 
 
-def ingest_folder(spark: SparkSession, folder: str, raw_root: str | None = None) -> DataFrame:
+def ingest_folder(spark: SparkSession, folder: str, raw_root: str | None = None, parallelism: int = 4) -> DataFrame:
     """Land and inspect every CSV of `folder`; a file that cannot be read gives an error row and
     does not stop the others. Logs one `ingestion` run event."""
     started = datetime.now(timezone.utc)
     raw_root = raw_root or zone(spark, "raw")
-    parts, errors = [], []
-    for name, path in list_csv_files(spark, folder).items():
+    files = list_csv_files(spark, folder)
+
+    def one(item):
+        name, path = item
         try:
             land_raw(spark, path, name, raw_root)
-            typed = read_csv(spark, path)
-            stats = inspect_table(typed, name).collect()
-            parts.extend(stats)
+            return name, [tuple(r) for r in inspect_table(read_csv(spark, path), name).collect()], None
         except Exception as exc:
-            errors.append(name)
-            parts.append((name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:1000]))
+            return name, [(name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:1000])], exc
+
+    # Files are independent: their Spark jobs run concurrently from a few driver threads.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(files)))) as pool:
+        results = list(pool.map(one, files.items()))
+    parts = [row for _, rows, _ in results for row in rows]
+    errors = [name for name, _, exc in results if exc is not None]
     log_event(spark, zone(spark, "runlog"), "ingestion", "failed" if errors else "success",
-              f"Ingested {len(parts) and len(list_csv_files(spark, folder)) - len(errors)} files"
+              f"Ingested {len(files) - len(errors)} of {len(files)} files"
               + (f"; failed: {', '.join(errors)}" if errors else ""),
               (datetime.now(timezone.utc) - started).total_seconds())
     return spark.createDataFrame(parts, METADATA_SCHEMA)

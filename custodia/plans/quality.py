@@ -66,12 +66,18 @@ def hospital_checks(spark: SparkSession, folder: str) -> DataFrame:
     return Q.run_checks(clinical_tables(spark, folder), HOSPITAL_RULES)
 
 
+class QualityGateFailed(RuntimeError):
+    """Raised by `quality_run(..., on_fail='raise')` after the report is stored."""
+
+
 def quality_run(spark: SparkSession, folder: str, run_id: str | None = None,
-                run_ts: datetime | None = None) -> DataFrame:
+                run_ts: datetime | None = None, on_fail: str = "report") -> DataFrame:
     """Run the checks, store them as one report stamped with a fresh run id and the start time.
 
     The report goes to the `reports` zone (one partition per run, earlier runs kept) and one
-    `quality` event goes to the run log. A failed check does not fail the job.
+    `quality` event goes to the run log. With `on_fail='report'` (the default) a failed check
+    does not fail the job; with `on_fail='raise'` the job raises `QualityGateFailed` once the
+    report and the event are stored.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     run_id = run_id or str(uuid.uuid4())
@@ -85,6 +91,8 @@ def quality_run(spark: SparkSession, folder: str, run_id: str | None = None,
         raise
     log_event(spark, zone(spark, "runlog"), "quality", "success", f"Report {run_id} saved; {failed} checks failed.",
               (datetime.now(timezone.utc) - started).total_seconds())
+    if on_fail == "raise" and failed:
+        raise QualityGateFailed(f"{failed} checks failed in run {run_id}")
     return stored
 
 
