@@ -254,10 +254,18 @@ def load_fact_admissions(spark: SparkSession, folder: str, load_ts: datetime = S
                       "admission_id").select(*FACT_ADMISSIONS)
 
 
+def current_healthcare(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The healthcare dimension's newest snapshot, loading it first if there is none."""
+    last = latest_snapshot(spark, f"{root}/dim_healthcare")
+    if last is not None:
+        return spark.read.parquet(last).select(*HEALTHCARE_COLUMNS)
+    return load_healthcare(healthcare_view_job(spark, folder), f"{root}/dim_healthcare", FIRST_LOAD)
+
+
 def load_fact_appointments(spark: SparkSession, folder: str, load_ts: datetime = SECOND_LOAD) -> DataFrame:
     """Load the appointment fact (appended by appointment_id) and quarantine failed lookups."""
     root = warehouse_root(spark, folder)
-    healthcare = load_healthcare(healthcare_view_job(spark, folder), f"{root}/dim_healthcare", FIRST_LOAD)
+    healthcare = current_healthcare(spark, folder, root)
     facts, rejected = fact_appointments(appointments_view_job(spark, folder),
                                         patient_keys(_t(spark, folder, "patients")), healthcare, load_ts)
     return _load_fact(facts, rejected, f"{root}/fact_appointments", f"{root}/rejected_appointments",

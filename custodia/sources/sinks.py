@@ -50,10 +50,14 @@ def write_snapshot(df: DataFrame, root: str, version: int) -> str:
 
     A table that is rewritten from itself (a dimension after an SCD load) cannot overwrite
     the folder its plan reads; each load writes a new snapshot and later reads take the
-    newest one.
+    newest one. The version is raised above the newest existing snapshot when needed, so a
+    snapshot is never overwritten.
     """
-    path = f"{root}/v={version:012d}"
-    df.write.mode("overwrite").parquet(path)
+    newest = latest_snapshot(df.sparkSession, root)
+    if newest is not None:
+        version = max(version, int(newest.rsplit("v=", 1)[1]) + 1)
+    path = f"{root}/v={version:015d}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -64,6 +68,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()
-                   and s.getPath().getName().startswith("v="))
-    return f"{root}/{names[-1]}" if names else None
+    versions = sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
+                      if st.isDirectory() and st.getPath().getName().startswith("v=")
+                      and st.getPath().getName()[2:].isdigit()
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return f"{root}/v={versions[-1]:015d}" if versions else None
