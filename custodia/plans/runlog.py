@@ -69,22 +69,23 @@ def dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Independent DuckDB statements of the run-log views, used as the expected results in tests.
-_DISTINCT = "WITH ev AS (SELECT DISTINCT id, layer, status, message, duration_seconds, timestamp FROM run_events)\n"
+_DISTINCT = ("WITH ev AS (SELECT DISTINCT id, layer, status, message, duration_seconds, "
+             "timezone('UTC', timestamp) AS timestamp FROM run_events)\n")
 RECENT_EVENTS_SQL = _DISTINCT + """SELECT (row_number() OVER (ORDER BY timestamp DESC, id DESC))::INT AS position, *
 FROM ev ORDER BY timestamp DESC, id DESC LIMIT 50"""
 EVENTS_BETWEEN_SQL = _DISTINCT + """SELECT (row_number() OVER (ORDER BY timestamp, id))::INT AS position, *
-FROM ev WHERE timestamp >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-04-01 00:00:00+00'"""
+FROM ev WHERE timestamp >= TIMESTAMP '2026-03-01 00:00:00' AND timestamp < TIMESTAMP '2026-04-01 00:00:00'"""
 ALL_EVENTS_SQL = _DISTINCT + "SELECT (row_number() OVER (ORDER BY timestamp, id))::BIGINT AS position, * FROM ev"
 RUN_SUMMARY_SQL = _DISTINCT + """SELECT count(*)::BIGINT AS total_runs,
   CASE WHEN count(*) = 0 THEN 0.0
        ELSE ((2000 * count(*) FILTER (WHERE status = 'success') + count(*)) // (2 * count(*))) / 10.0 END::DOUBLE AS success_rate,
-  count(*) FILTER (WHERE CAST(timestamp AT TIME ZONE 'UTC' AS DATE) = DATE '2026-06-15')::BIGINT AS runs_today,
+  count(*) FILTER (WHERE CAST(timestamp AS DATE) = DATE '2026-06-15')::BIGINT AS runs_today,
   count(*) FILTER (WHERE status = 'failed')::BIGINT AS failures
 FROM ev"""
 RUN_CALENDAR_SQL = _DISTINCT + """, days AS (
   SELECT CAST(d AS DATE) AS date FROM generate_series(TIMESTAMP '2026-02-01', TIMESTAMP '2026-02-28', INTERVAL 1 DAY) t(d)),
 per_day AS (
-  SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS n,
+  SELECT CAST(timestamp AS DATE) AS date, count(*) AS n,
     count(*) FILTER (WHERE status = 'failed') AS f, count(*) FILTER (WHERE status = 'running') AS r
   FROM ev GROUP BY 1)
 SELECT CAST(extract(day FROM days.date) AS INT) AS day, days.date, coalesce(n, 0)::BIGINT AS run_count,
