@@ -224,15 +224,17 @@ def _text_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def profile_types(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_types(tables: Mapping[str, DataFrame], distinct: DataFrame | None = None) -> DataFrame:
     """Logical kind of every column (first rule that holds) and its exact distinct count.
 
     empty: no non-null value; numeric; boolean; datetime: date/timestamp type or text whose
     every value is date-time text; url: text whose every value starts with http(s)://;
-    categorical: text with at most 50 distinct values; text otherwise.
+    categorical: text with at most 50 distinct values; text otherwise. `distinct` may supply
+    the distinct counts (e.g. the output of `profile_cardinality`) to save a pass.
     """
     cols = _columns_frame(tables)
-    distinct = _distinct_stats(tables)
+    distinct = (_distinct_stats(tables) if distinct is None
+                else distinct.select("table_name", "column_name", "distinct_count"))
     checks = _text_checks(tables)
     j = cols.join(distinct, ["table_name", "column_name"], "left").join(checks, ["table_name", "column_name"], "left")
     d = F.coalesce(F.col("distinct_count"), F.lit(0))
@@ -634,7 +636,7 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
 
 
-def profile_correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_correlations(tables: Mapping[str, DataFrame], spearman: bool = True) -> DataFrame:
     """Pearson and Spearman (average ranks for ties) of every pair of numeric columns per table,
     over rows where both are non-null; null when n < 2 or a column is constant there.
 
@@ -658,6 +660,23 @@ def profile_correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
                                          "pearson double, spearman double")
     pts = _union(parts).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     pts = pts.groupBy(*group, "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    if not spearman:
+        stats = pts.groupBy(*group).agg(
+            (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("my"))
+        c = pts.join(stats, group)
+        dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
+        mm = c.groupBy(*group).agg(
+            F.sum("w").alias("n"), F.sum(F.col("w") * dx * dy).alias("sxy"), F.sum(F.col("w") * dx * dx).alias("sxx"),
+            F.sum(F.col("w") * dy * dy).alias("syy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+            F.min("y").alias("y0"), F.max("y").alias("y1"))
+        ok = (F.col("n") >= 2) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1"))
+        pairs_all = spark.createDataFrame(
+            [(name, a, b) for name, df in tables.items() for a, b in _pairs(numeric_columns(df))],
+            "table_name string, column_a string, column_b string")
+        return pairs_all.join(mm, group, "left").select(
+            *group, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"),
+            F.lit(None).cast("double").alias("spearman"))
     xs = cumulative_counts(pts.groupBy(*group, "x").agg(F.sum("w").alias("w")), group, "x", "w").select(
         *group, "x", ((F.col("before") + F.col("through") + 1) / 2).alias("rx"))
     ys = cumulative_counts(pts.groupBy(*group, "y").agg(F.sum("w").alias("w")), group, "y", "w").select(

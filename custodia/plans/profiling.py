@@ -109,13 +109,14 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     figures, plus alerts (see ALERT_RULES)."""
     tables = all_tables(spark, folder)
     keys = ["table_name", "column_name"]
-    kinds = P.profile_types(tables)
-    card = P.profile_cardinality(tables).drop("distinct_count")
+    card = P.profile_cardinality(tables)
+    kinds = P.profile_types(tables, distinct=card)
+    card = card.drop("distinct_count")
     num = P.profile_numeric(tables).select(*keys, "mean", "stddev", "skewness", "kurtosis", "zeros",
                                            F.col("n").alias("numeric_n"))
     quant = P.approx_profile_quantiles(tables).select(*keys, "min", "p25", "p50", "p75", "max")
     text = P.profile_text(tables).select(*keys, "mean_length", "max_length", "words")
-    corr = P.profile_correlations(tables)
+    corr = P.profile_correlations(tables, spearman=False)
     strong = corr.where(F.abs("pearson") > 0.9)
     correlated = strong.select("table_name", F.col("column_a").alias("column_name")).unionByName(
         strong.select("table_name", F.col("column_b").alias("column_name"))).distinct().withColumn("_corr", F.lit(True))
