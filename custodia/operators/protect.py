@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -101,6 +102,7 @@ def secure_tables(
     key: str,
     target: str,
     issued_at: int | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write `apply_policy` of every table to `target/NAME` (replacing it) and return a manifest.
 
@@ -109,18 +111,23 @@ def secure_tables(
     a failing table does not stop the others.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
+
+    def one(item):
+        name, df = item
         p = policy.for_table(name)
         try:
             secured = apply_policy(df, p, key, issued_at)
             seen = Observation(f"secure_{name}")
             secured.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{target}/{name}")
-            rows.append((name, int(seen.get["rows"]), len(secured.columns), p.masked_in(df), p.encrypted_in(df),
-                         unprotected_text_columns(df, p), "ok"))
+            return (name, int(seen.get["rows"]), len(secured.columns), p.masked_in(df), p.encrypted_in(df),
+                    unprotected_text_columns(df, p), "ok")
         except Exception as exc:
-            rows.append((name, None, None, p.masked_in(df), p.encrypted_in(df), unprotected_text_columns(df, p),
-                         f"error: {exc}"[:1000]))
+            return (name, None, None, p.masked_in(df), p.encrypted_in(df), unprotected_text_columns(df, p),
+                    f"error: {exc}"[:1000])
+
+    # Tables are independent: their writes run as concurrent Spark jobs from a few threads.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        rows = list(pool.map(one, tables.items()))
     return spark.createDataFrame(
         rows,
         "table_name string, row_count bigint, column_count int, masked_columns array<string>, "

@@ -6,6 +6,8 @@ a quarantine with the table and the reason.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,8 +107,9 @@ def load_staging(spark: SparkSession, folder: str, staging_root: str | None = No
     staging_root = staging_root or zone(spark, "staging")
     quarantine_root = quarantine_root or zone(spark, "quarantine")
     key = protection_key(spark)
-    rows = []
-    for name, df in read_parquet_tables(spark, folder, CLINICAL_TABLES).items():
+
+    def one(item):
+        name, df = item
         secured = X.apply_policy(df, STAGING_POLICY, key)
         good, rejected = conform(secured, staging_targets(name, secured), "reject")
         loaded, bad = Observation(f"loaded_{name}"), Observation(f"rejected_{name}")
@@ -114,5 +117,10 @@ def load_staging(spark: SparkSession, folder: str, staging_root: str | None = No
         (rejected.withColumn("table_name", F.lit(name)).observe(bad, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{quarantine_root}/{name}"))
         n_loaded, n_bad = int(loaded.get["n"]), int(bad.get["n"])
-        rows.append((name, n_loaded + n_bad, n_loaded, n_bad))
+        return (name, n_loaded + n_bad, n_loaded, n_bad)
+
+    # Tables are independent: their loads run as concurrent Spark jobs from a few threads.
+    tables = read_parquet_tables(spark, folder, CLINICAL_TABLES)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(one, tables.items()))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint")
