@@ -33,6 +33,16 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _q(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
@@ -80,29 +90,28 @@ def _long(df: DataFrame, table: str, items: Sequence[tuple[str, Column]], value_
 
 
 def column_stats(df: DataFrame, table: str) -> DataFrame:
-    """One row per table: row_count, null counts of every column, mean/min/max of numeric columns."""
-    nums = numeric_columns(df)
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    aggs += [F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+    """One row per table: row_count, null counts of every column, mean/min/max of numeric columns.
+
+    Built as SQL expression text: one aggregate call per table whatever its width.
+    """
+    nums = set(numeric_columns(df))
+    aggs = ["count(1) AS row_count"]
+    aggs += [f"count_if({_q(c)} IS NULL) AS n{i}" for i, c in enumerate(df.columns)]
     for i, c in enumerate(df.columns):
         if c in nums:
-            x = _c(c).cast("double")
-            aggs += [F.avg(x).alias(f"a{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    one = df.agg(*aggs)
-    nulls = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"))
-                      for i, c in enumerate(df.columns)])
-    numeric = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("mean"), F.col(f"lo{i}").alias("min"),
-                 F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(df.columns) if c in nums
-    ]) if nums else F.array().cast("array<struct<column_name:string,mean:double,min:double,max:double>>")
-    return one.select(
-        F.lit(table).alias("table_name"),
-        F.col("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
-        F.array(*[F.lit(c) for c in df.columns]).cast("array<string>").alias("columns"),
-        nulls.alias("nulls"),
-        numeric.alias("numeric"),
+            x = f"CAST({_q(c)} AS DOUBLE)"
+            aggs += [f"avg({x}) AS a{i}", f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
+    one = df.selectExpr(*aggs)
+    nulls = ", ".join(f"named_struct('column_name', {_s(c)}, 'null_count', n{i})" for i, c in enumerate(df.columns))
+    numeric = ", ".join(
+        f"named_struct('column_name', {_s(c)}, 'mean', a{i}, 'min', lo{i}, 'max', hi{i})"
+        for i, c in enumerate(df.columns) if c in nums)
+    empty_numeric = "CAST(array() AS array<struct<column_name:string,mean:double,min:double,max:double>>)"
+    return one.selectExpr(
+        f"{_s(table)} AS table_name", "row_count", f"{len(df.columns)} AS column_count",
+        f"CAST(array({', '.join(_s(c) for c in df.columns)}) AS array<string>) AS columns",
+        f"array({nulls}) AS nulls",
+        f"array({numeric}) AS numeric" if nums else f"{empty_numeric} AS numeric",
     )
 
 
@@ -360,27 +369,18 @@ def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         aggs = []
         for i, c in enumerate(nums):
-            x = _c(c).cast("double")
-            aggs += [
-                F.count(x).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.avg(x).alias(f"m{i}"),
-                F.var_samp(x).alias(f"v{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                F.skewness(x).alias(f"sk{i}"), F.kurtosis(x).alias(f"k{i}"), F.var_pop(x).alias(f"vp{i}"),
-                F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"neg{i}"),
-                F.count_if(F.abs(x) == float("inf")).alias(f"inf{i}"),
-            ]
-        one = df.agg(*aggs)
-        parts.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("sum"),
-                F.col(f"m{i}").alias("mean"), F.col(f"v{i}").alias("variance"), F.col(f"sd{i}").alias("stddev"),
-                F.when((F.col(f"m{i}") != 0) & F.col(f"sd{i}").isNotNull(), F.col(f"sd{i}") / F.col(f"m{i}"))
-                .alias("cv"),
-                F.when(F.col(f"vp{i}") > 0, F.col(f"sk{i}")).alias("skewness"),
-                F.when(F.col(f"vp{i}") > 0, F.col(f"k{i}")).alias("kurtosis"),
-                F.col(f"z{i}").alias("zeros"), F.col(f"neg{i}").alias("negatives"),
-                F.col(f"inf{i}").alias("infinities"),
-            ) for i, c in enumerate(nums)
-        ]))))
+            x = f"CAST({_q(c)} AS DOUBLE)"
+            aggs += [f"count({x}) AS n{i}", f"sum({x}) AS s{i}", f"avg({x}) AS m{i}", f"var_samp({x}) AS v{i}",
+                     f"stddev_samp({x}) AS sd{i}", f"skewness({x}) AS sk{i}", f"kurtosis({x}) AS k{i}",
+                     f"var_pop({x}) AS vp{i}", f"count_if({x} = 0) AS z{i}", f"count_if({x} < 0) AS neg{i}",
+                     f"count_if(abs({x}) = CAST('Infinity' AS DOUBLE)) AS inf{i}"]
+        structs = ", ".join(
+            f"named_struct('column_name', {_s(c)}, 'n', n{i}, 'sum', s{i}, 'mean', m{i}, 'variance', v{i}, "
+            f"'stddev', sd{i}, 'cv', CASE WHEN m{i} != 0 AND sd{i} IS NOT NULL THEN sd{i} / m{i} END, "
+            f"'skewness', CASE WHEN vp{i} > 0 THEN sk{i} END, 'kurtosis', CASE WHEN vp{i} > 0 THEN k{i} END, "
+            f"'zeros', z{i}, 'negatives', neg{i}, 'infinities', inf{i})"
+            for i, c in enumerate(nums))
+        parts.append(df.selectExpr(*aggs).selectExpr(f"{_s(name)} AS table_name", f"inline(array({structs}))"))
     return _union(parts).select(
         "table_name", "column_name", F.col("n").cast("long"), "sum", "mean", "variance", "stddev", "cv",
         "skewness", "kurtosis", F.col("zeros").cast("long"), F.col("negatives").cast("long"),
@@ -560,30 +560,21 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         aggs = []
         for i, c in enumerate(cols):
-            v = _c(c)
-            ln = F.length(v)
-            aggs += [
-                F.count(v).alias(f"n{i}"), F.min(ln).alias(f"lo{i}"), F.avg(ln).alias(f"m{i}"), F.max(ln).alias(f"hi{i}"),
-                F.sum(F.regexp_count(v, F.lit(r"[^\p{IsWhite_Space}]+"))).alias(f"w{i}"),
-                F.sum(F.regexp_count(v, F.lit(r"\p{L}"))).alias(f"l{i}"),
-                F.sum(F.regexp_count(v, F.lit(r"\p{Nd}"))).alias(f"d{i}"),
-                F.sum(F.regexp_count(v, F.lit(WHITESPACE))).alias(f"s{i}"),
-                F.sum(ln).alias(f"t{i}"),
-            ]
-        one = df.agg(*aggs)
-        parts.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
-                F.col(f"lo{i}").cast("int").alias("min_length"), F.col(f"m{i}").alias("mean_length"),
-                F.col(f"hi{i}").cast("int").alias("max_length"),
-                F.coalesce(F.col(f"w{i}"), F.lit(0)).cast("long").alias("words"),
-                F.coalesce(F.col(f"l{i}"), F.lit(0)).cast("long").alias("letters"),
-                F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("long").alias("digits"),
-                F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("long").alias("whitespace"),
-                F.coalesce(F.col(f"t{i}") - F.col(f"l{i}") - F.col(f"d{i}") - F.col(f"s{i}"), F.lit(0))
-                .cast("long").alias("other"),
-            ) for i, c in enumerate(cols)
-        ]))))
+            v = _q(c)
+            aggs += [f"count({v}) AS n{i}", f"min(length({v})) AS lo{i}", f"avg(length({v})) AS m{i}",
+                     f"max(length({v})) AS hi{i}", f"sum(length({v})) AS t{i}",
+                     f"sum(regexp_count({v}, '[^\\\\p{{IsWhite_Space}}]+')) AS w{i}",
+                     f"sum(regexp_count({v}, '\\\\p{{L}}')) AS l{i}",
+                     f"sum(regexp_count({v}, '\\\\p{{Nd}}')) AS d{i}",
+                     f"sum(regexp_count({v}, '\\\\p{{IsWhite_Space}}')) AS s{i}"]
+        structs = ", ".join(
+            f"named_struct('column_name', {_s(c)}, 'n', CAST(n{i} AS BIGINT), 'min_length', CAST(lo{i} AS INT), "
+            f"'mean_length', m{i}, 'max_length', CAST(hi{i} AS INT), 'words', CAST(coalesce(w{i}, 0) AS BIGINT), "
+            f"'letters', CAST(coalesce(l{i}, 0) AS BIGINT), 'digits', CAST(coalesce(d{i}, 0) AS BIGINT), "
+            f"'whitespace', CAST(coalesce(s{i}, 0) AS BIGINT), "
+            f"'other', CAST(coalesce(t{i} - l{i} - d{i} - s{i}, 0) AS BIGINT))"
+            for i, c in enumerate(cols))
+        parts.append(df.selectExpr(*aggs).selectExpr(f"{_s(name)} AS table_name", f"inline(array({structs}))"))
     return _union(parts)
 
 
