@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodia.functions.datetime import parse_utc_text, utc_date
+from custodia.functions.datetime import DATETIME_TEXT, parse_utc_text, utc_date
 from custodia.functions.text import as_text
 from custodia.operators.ordering import cumulative_counts, weighted_quantiles
 
@@ -218,15 +218,16 @@ def _text_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         aggs = []
         for i, c in enumerate(cols):
-            v = _c(c)
-            aggs += [F.count_if(v.isNotNull() & parse_utc_text(v).isNull()).alias(f"d{i}"),
-                     F.count_if(v.isNotNull() & ~v.rlike("^https?://")).alias(f"u{i}")]
-        one = df.agg(*aggs)
-        parts.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("not_datetime"),
-                     F.col(f"u{i}").alias("not_url"))
-            for i, c in enumerate(cols)
-        ]))))
+            v = _q(c)
+            parsed = (f"CASE WHEN {v} RLIKE {_s(DATETIME_TEXT)} THEN try_to_timestamp(concat("
+                      f"regexp_extract({v}, {_s(DATETIME_TEXT)}, 1), ' ', "
+                      f"CASE WHEN regexp_extract({v}, {_s(DATETIME_TEXT)}, 2) = '' THEN '00:00:00' "
+                      f"ELSE regexp_extract({v}, {_s(DATETIME_TEXT)}, 2) END, 'Z'), 'yyyy-MM-dd HH:mm:ssX') END")
+            aggs += [f"count_if({v} IS NOT NULL AND ({parsed}) IS NULL) AS d{i}",
+                     f"count_if({v} IS NOT NULL AND NOT {v} RLIKE '^https?://') AS u{i}"]
+        structs = ", ".join(f"named_struct('column_name', {_s(c)}, 'not_datetime', d{i}, 'not_url', u{i})"
+                            for i, c in enumerate(cols))
+        parts.append(df.selectExpr(*aggs).selectExpr(f"{_s(name)} AS table_name", f"inline(array({structs}))"))
     if not parts:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, not_datetime bigint, not_url bigint")

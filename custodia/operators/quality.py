@@ -74,9 +74,11 @@ def skipped(spark, table: str, metric: str) -> DataFrame:
 
 
 def null_cells(df: DataFrame) -> Column:
-    """Number of SQL-null cells in the current row."""
-    flags = [F.col(f"`{c}`").isNull().cast("long") for c in df.columns]
-    return reduce(lambda a, b: a + b, flags, F.lit(0).cast("long"))
+    """Number of SQL-null cells in the current row (one SQL expression, however wide the table)."""
+    if not df.columns:
+        return F.lit(0).cast("long")
+    quoted = ["`" + c.replace("`", "``") + "`" for c in df.columns]
+    return F.expr(" + ".join(f"CAST({q} IS NULL AS BIGINT)" for q in quoted))
 
 
 def check_completeness(df: DataFrame, table: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
