@@ -164,9 +164,10 @@ def metadata_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first n rows, unordered; the limit reaches the scan."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first n rows: unordered by default (the limit reaches the scan), or the n smallest by
+    `order_by` for a repeatable look (a distributed top-n)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -72,11 +72,17 @@ def run_all_stages(spark: SparkSession, folder: str, run_id: str | None = None,
                    stages: Sequence[Stage] = STAGES, log_path: str | None = None) -> DataFrame:
     """Run the stages in order, logging each; stop at the first error.
 
-    With `resume=True`, stages that already logged a success for `run_id` are skipped.
+    With `resume=True`, stages that already logged a success for `run_id` are skipped. Before
+    anything runs, the staging policy is checked against the staging types; a policy that
+    masks or encrypts a typed (non-text) staging column stops the run before any write.
     Returns one row per stage: stage, status (success, failed, skipped, not_run), seconds, message.
     """
     run_id = run_id or uuid.uuid4().hex
     log_path = log_path or zone(spark, "runlog")
+    conflicts = staging.policy_conflicts(spark, folder)
+    if conflicts:
+        # Checked before anything is written: protected text could not load into typed staging columns.
+        raise ValueError(f"the staging policy protects typed columns: {conflicts}")
     done = completed_stages(spark, log_path, run_id) if resume else set()
     rows, failed = [], None
     for name, layer, job in stages:

@@ -86,6 +86,18 @@ def validate_policy_targets(spark: SparkSession, folder: str) -> DataFrame:
         rows, "table_name string, column_name string, action string, staging_type string, conflict boolean")
 
 
+def policy_conflicts(spark: SparkSession, folder: str, policy: X.Policy = STAGING_POLICY) -> list[tuple[str, str]]:
+    """(table, column) pairs where `policy` would mask or encrypt a column whose staging type is
+    not text, so the protected value could not load; read from the schemas only."""
+    out = []
+    for name, df in read_parquet_tables(spark, folder, CLINICAL_TABLES).items():
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        for c in policy.masked_in(df) + policy.encrypted_in(df):
+            if staging_type(name, c, types[c]) != "string":
+                out.append((name, c))
+    return out
+
+
 def conform_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw admissions converted to the staging schema, rejecting rows that do not convert.
 

@@ -64,3 +64,11 @@ def test_lookup_keeps_rows_and_partitioning_does_not_matter(spark, rooms, parts)
     got = {r.fid: r.key for r in matched.collect()}
     assert len(got) + rejected.count() == len(rooms)
     assert got == {i: min(k for k in range(1, 40) if k // 3 == r) for i, r in enumerate(rooms) if r <= 13}
+
+
+def test_policy_conflicts_are_found_before_writing(spark, sf001):
+    from custodia.plans import staging
+    from custodia.plans.protection import HOSPITAL_POLICY
+    assert staging.policy_conflicts(spark, sf001) == []
+    assert sorted(staging.policy_conflicts(spark, sf001, HOSPITAL_POLICY)) == [
+        ("admissions", "total_cost"), ("doctors", "salary")]
