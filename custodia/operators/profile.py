@@ -77,14 +77,6 @@ def _long_ids(df: DataFrame, ids: "_Ids", table: str, items: Sequence[tuple[str,
         F.struct(F.lit(ids.id(table, n)).alias("_id"), v.alias(value_name)) for n, v in items])))
 
 
-def _long(df: DataFrame, table: str, items: Sequence[tuple[str, Column]], value_name: str = "value") -> DataFrame:
-    """One row per (row, column): table_name, column_name, value."""
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), v.alias(value_name)) for n, v in items])),
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # Inspection: shape, nulls, numeric summary, completeness, catalog (one aggregate per table)
 
@@ -322,13 +314,15 @@ def approx_profile_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.0
         chosen = {}
         for t, c in small:
             chosen.setdefault(t, []).append(c)
+        refine = _Ids(next(iter(tables.values())).sparkSession)
         exact_parts = []
         for t, cols in chosen.items():
             fields = {f.name: f.dataType for f in tables[t].schema.fields}
-            exact_parts.append(_long(tables[t], t, [(c, as_text(_c(c), fields[c])) for c in cols]))
+            exact_parts.append(_long_ids(tables[t], refine, t, [(c, as_text(_c(c), fields[c])) for c in cols]))
         exact = (_union(exact_parts).where(F.col("value").isNotNull())
-                 .groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy(*group).agg(F.count(F.lit(1)).alias("exact")))
+                 .groupBy("_id", "value").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("_id").agg(F.count(F.lit(1)).alias("exact"))
+                 .join(refine.names(), "_id").drop("_id"))
         out = out.join(exact, group, "left").select(
             *group, "row_count", "null_count",
             F.when(F.col("approx_distinct") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
@@ -591,7 +585,8 @@ def profile_datetime(tables: Mapping[str, DataFrame], text_columns: Mapping[str,
         text_columns = {}
         for r in kinds:
             text_columns.setdefault(r.table_name, []).append(r.column_name)
-    group = ["table_name", "column_name"]
+    spark = next(iter(tables.values())).sparkSession
+    ids = _Ids(spark)
     parts = []
     for name, df in tables.items():
         items = []
@@ -603,19 +598,18 @@ def profile_datetime(tables: Mapping[str, DataFrame], text_columns: Mapping[str,
             elif isinstance(f.dataType, T.StringType) and f.name in (text_columns.get(name) or []):
                 items.append((f.name, parse_utc_text(_c(f.name))))
         if items:
-            parts.append(_long(df, name, items, "ts"))
-    spark = next(iter(tables.values())).sparkSession
+            parts.append(_long_ids(df, ids, name, items, "ts"))
     if not parts:
         return spark.createDataFrame([], "table_name string, column_name string, n bigint, min_ts timestamp, "
                                          "max_ts timestamp, span_days int, distinct_days bigint")
     vals = _union(parts).where(F.col("ts").isNotNull())
-    per_day = vals.groupBy(*group, utc_date(F.col("ts")).alias("day")).agg(
+    per_day = vals.groupBy("_id", utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    out = per_day.groupBy(*group).agg(
+    out = per_day.groupBy("_id").agg(
         F.sum("n").alias("n"), F.min("lo").alias("min_ts"), F.max("hi").alias("max_ts"),
-        F.count(F.lit(1)).alias("distinct_days"))
+        F.count(F.lit(1)).alias("distinct_days")).join(ids.names(), "_id")
     return out.select(
-        *group, F.col("n").cast("long"), "min_ts", "max_ts",
+        "table_name", "column_name", F.col("n").cast("long"), "min_ts", "max_ts",
         F.datediff(utc_date(F.col("max_ts")), utc_date(F.col("min_ts"))).cast("int").alias("span_days"),
         F.col("distinct_days").cast("long"),
     )
