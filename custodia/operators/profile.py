@@ -332,12 +332,16 @@ def approx_profile_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.0
                       F.col("approx_distinct").cast("long"))
 
 
-def profile_top_values(tables: Mapping[str, DataFrame], k: int = TOP_K, buckets: int = 64) -> DataFrame:
+def profile_top_values(tables: Mapping[str, DataFrame], k: int = TOP_K, buckets: int | None = None) -> DataFrame:
     """The k most frequent values of every column (ties by value in code-point order).
 
-    Two stages: a top-k inside each of `buckets` hash buckets of a column's values, then a
-    top-k over the at most buckets x k survivors, so no task holds a whole column.
+    Two stages: a top-k inside each of `buckets` hash buckets of a column's values (default: the
+    session's shuffle partitions, at least 64), then a top-k over the at most buckets x k
+    survivors, so no task holds a whole column.
     """
+    if buckets is None:
+        spark = next(iter(tables.values())).sparkSession
+        buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     vc, ids = _value_counts_ids(tables)
     order = [F.desc("count"), F.asc("value")]
     local = vc.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
