@@ -5,7 +5,6 @@ import base64
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from custodia.operators import protect as X
 from custodia.operators import warehouse as W

@@ -4,7 +4,6 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from custodia.operators import profile as P
 

@@ -1,8 +1,6 @@
-import os
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from custodia.operators import runlog as L
 from custodia.operators.protect import Policy
