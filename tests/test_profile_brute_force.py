@@ -125,9 +125,14 @@ def test_histogram_and_numeric_summary(spark, sf001, frames, arrow_types):
     for t, df in frames.items():
         for c in df.columns:
             at = arrow_types[t][c]
-            if not _numeric(at):
+            if at.startswith("date"):
+                x = np.array([(v - datetime(1970, 1, 1).date()).days for v in df[c].dropna()], dtype=float)
+            elif at.startswith("timestamp"):
+                x = np.array([pd.Timestamp(v).value // 1000 for v in df[c].dropna()], dtype=float)
+            elif _numeric(at):
+                x = df[c].dropna().astype(float).to_numpy()
+            else:
                 continue
-            x = df[c].dropna().astype(float).to_numpy()
             if len(x) == 0:
                 assert (t, c) not in hist
                 continue
