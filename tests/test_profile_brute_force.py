@@ -192,3 +192,24 @@ def test_approx_cardinality_and_quantiles(spark, sf001, frames, arrow_types):
             v = getattr(r, name)
             lo, hi = np.searchsorted(x, v, "left") + 1, np.searchsorted(x, v, "right")
             assert v in x and lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (t, c, name)
+
+
+def test_datetime_profile(spark, sf001, frames, arrow_types):
+    got = {(r.table_name, r.column_name): r for r in PP.profile_datetime(spark, sf001).collect()}
+    for t in PP.DATETIME_TABLES:
+        df = frames[t]
+        for c in df.columns:
+            at, vals = arrow_types[t][c], df[c].dropna()
+            if at.startswith("date"):
+                ts = [pd.Timestamp(v) for v in vals]
+            elif at.startswith("timestamp"):
+                ts = [pd.Timestamp(v).tz_convert("UTC").tz_localize(None) for v in vals]
+            elif at in ("string", "large_string") and len(vals) and all(_is_dt(v) for v in vals):
+                ts = [pd.Timestamp(DT.match(v).group(1) + " " + (DT.match(v).group(2) or "00:00:00")) for v in vals]
+            else:
+                assert (t, c) not in got
+                continue
+            r = got[(t, c)]
+            days = {x.date() for x in ts}
+            assert (r.n, r.min_ts, r.max_ts, r.distinct_days) == (len(ts), min(ts), max(ts), len(days)), (t, c)
+            assert r.span_days == (max(ts).date() - min(ts).date()).days
