@@ -213,3 +213,26 @@ def test_datetime_profile(spark, sf001, frames, arrow_types):
             days = {x.date() for x in ts}
             assert (r.n, r.min_ts, r.max_ts, r.distinct_days) == (len(ts), min(ts), max(ts), len(days)), (t, c)
             assert r.span_days == (max(ts).date() - min(ts).date()).days
+
+
+def test_cramers_v(spark, sf001, frames, arrow_types):
+    kinds = {(r.table_name, r.column_name): r.kind for r in PP.profile_types(spark, sf001).collect()}
+    got = {(r.table_name, r.column_a, r.column_b): r for r in PP.profile_cramers_v(spark, sf001).collect()}
+    for t, df in frames.items():
+        cats = [c for c in df.columns if kinds[(t, c)] in ("categorical", "boolean")]
+        for i, a in enumerate(cats):
+            for b in cats[i + 1:]:
+                sub = df[[a, b]].dropna()
+                r = got[(t, a, b)]
+                assert r.n == len(sub)
+                if not len(sub):
+                    continue
+                ct = pd.crosstab(sub[a].astype(str), sub[b].astype(str)).to_numpy().astype(float)
+                expected = np.outer(ct.sum(1), ct.sum(0)) / ct.sum()
+                chi2 = ((ct - expected) ** 2 / expected).sum()
+                assert math.isclose(r.chi2, chi2, rel_tol=1e-9, abs_tol=1e-9), (t, a, b)
+                k = min(ct.shape)
+                if k < 2:
+                    assert r.cramers_v is None
+                else:
+                    assert math.isclose(r.cramers_v, math.sqrt(chi2 / (len(sub) * (k - 1))), rel_tol=1e-9, abs_tol=1e-12)
