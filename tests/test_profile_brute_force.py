@@ -236,3 +236,27 @@ def test_cramers_v(spark, sf001, frames, arrow_types):
                     assert r.cramers_v is None
                 else:
                     assert math.isclose(r.cramers_v, math.sqrt(chi2 / (len(sub) * (k - 1))), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_catalog_agrees_with_its_parts(spark, sf001):
+    cat = {r.table_name: r for r in PP.metadata_catalog(spark, sf001).collect()}
+    for r in PP.null_counts(spark, sf001).collect():
+        assert cat[r.table_name].null_counts[r.column_name] == r.null_count
+    for r in PP.numeric_summary(spark, sf001).collect():
+        s = cat[r.table_name].numeric_stats[r.column_name]
+        assert (s.mean, s.min, s.max) == (r.mean, r.min, r.max)
+    for r in PP.table_shape(spark, sf001).collect():
+        assert (cat[r.table_name].row_count, cat[r.table_name].columns) == (r.row_count, r.column_names)
+
+
+def test_staging_counts(spark, sf001, frames, scratch_dir):
+    from custodia.plans import staging
+    got = {r.table_name: r for r in staging.load_staging(spark, sf001, f"{scratch_dir}/st", f"{scratch_dir}/q").collect()}
+    bad_text = {"admissions": ["admission_date", "discharge_date"], "appointments": ["appointment_date"]}
+    for t, r in got.items():
+        df = frames[t]
+        rejected = pd.Series(False, index=df.index)
+        for c in bad_text.get(t, []):
+            rejected |= df[c].notna() & ~df[c].fillna("").map(_is_dt)
+        assert (r.source_rows, r.rejected_rows) == (len(df), int(rejected.sum())), t
+        assert r.loaded_rows + r.rejected_rows == r.source_rows
