@@ -478,23 +478,21 @@ def approx_profile_quantiles(tables: Mapping[str, DataFrame], accuracy: int = 10
     """Approximate 5/25/50/75/95 % quantiles from bounded-memory summaries (rank error at most
     n / accuracy), with exact min and max; one aggregate per table."""
     parts = []
-    probs = F.array(*[F.lit(p) for p in QUANTILES])
+    probs = "array(" + ", ".join(str(p) for p in QUANTILES) + ")"
     for name, df in tables.items():
         nums = numeric_columns(df)
         if not nums:
             continue
         aggs = []
         for i, c in enumerate(nums):
-            x = _c(c).cast("double")
-            aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                     F.percentile_approx(x, probs, accuracy).alias(f"q{i}")]
-        one = df.agg(*aggs)
-        parts.append(one.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"lo{i}").alias("min"),
-                     *[F.col(f"q{i}")[j].alias(f"p{round(p * 100):02d}") for j, p in enumerate(QUANTILES)],
-                     F.col(f"hi{i}").alias("max"))
-            for i, c in enumerate(nums)
-        ]))))
+            x = f"CAST({_q(c)} AS DOUBLE)"
+            aggs += [f"min({x}) AS lo{i}", f"max({x}) AS hi{i}", f"percentile_approx({x}, {probs}, {int(accuracy)}) AS q{i}"]
+        structs = ", ".join(
+            f"named_struct('column_name', {_s(c)}, 'min', lo{i}, "
+            + ", ".join(f"'p{round(p * 100):02d}', q{i}[{j}]" for j, p in enumerate(QUANTILES))
+            + f", 'max', hi{i})"
+            for i, c in enumerate(nums))
+        parts.append(df.selectExpr(*aggs).selectExpr(f"{_s(name)} AS table_name", f"inline(array({structs}))"))
     return _union(parts)
 
 
