@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "custodia.workspace"
 
 
-_OPENED: dict[tuple[str, str], tuple[int, DataFrame]] = {}
-
-
-def _modified(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
 def open_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """`spark.read.parquet(path)`, reusing the DataFrame opened earlier in this session while the
-    path's modification time is unchanged (saves listing and footer reads on repeated jobs)."""
-    key = (spark.sparkContext.applicationId + "/" + str(spark._jsparkSession.hashCode()), path)
-    stamp = _modified(spark, path)
-    hit = _OPENED.get(key)
-    if hit is not None and hit[0] == stamp:
-        return hit[1]
-    df = spark.read.parquet(path)
-    _OPENED[key] = (stamp, df)
-    return df
+    return spark.read.parquet(path)
 
 
 def read_parquet_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -42,22 +23,26 @@ def read_parquet_tables(spark: SparkSession, folder: str, names: Iterable[str])
 def workspace(spark: SparkSession) -> str:
     """Root folder for the zones this library writes (raw, secured, reports, staging, ...).
 
-    Taken from `custodia.workspace`, else from the cluster's `spark.checkpoint.dir`, which
-    must be a shared file system on a cluster. Only a session that names neither (a local
-    test session) gets a fresh local folder, which is then recorded as its checkpoint dir.
+    `custodia.workspace` if set, else the cluster's `spark.checkpoint.dir`, else a folder in the
+    session's warehouse. All three are storage that every executor and the driver can reach.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="custodia-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    root = root.rstrip("/")
-    spark.conf.set(WORKSPACE_CONF, root)
-    return root
+    root = root or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/custodia"
+    return root.rstrip("/")
 
 
 def zone(spark: SparkSession, name: str) -> str:
     """Path of one zone of the work area."""
     return f"{workspace(spark)}/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` computed once, written to a new folder of the work area and read back.
+
+    Cuts the lineage like a checkpoint, but evaluates the plan only once; the files outlive lost
+    executors.
+    """
+    path = zone(df.sparkSession, f"stored/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
