@@ -21,17 +21,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from custodia.llm.words import text_slices
+
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A blank between two visible characters always starts a new piece, so text may be cut there.
-_SAFE_CUT = regex.compile(r"(?<=\S)(?= \S)")
-# Entries a worker remembers before it starts afresh.
-_REMEMBERED = 1 << 19
+# First bytes of characters that are surely no white space (ASCII, and most others by first byte).
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xEE)]] = True
+# Bytes of text whose distinct spans are encoded together.
+_SLICE_BYTES = 8 << 20
+# Entries a worker remembers before it starts afresh, and the longest prefix that it remembers.
+_REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 64
 # A match of the split pattern depends on at most this many characters after its end.
 _LOOKAHEAD = 3
 
 
+def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray):
+    """The runs of `values` that `which` names, one after another, and where each begins (plus the end)."""
+    sizes = sizes[which]
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.repeat(starts[which] - (ends - sizes), sizes) + np.arange(total)], np.concatenate([[0], ends])
+
+
 class PrefixEncoder:
     """Encodes with one vocabulary, given as token bytes to rank (the rank is the token id)."""
 
@@ -41,8 +54,8 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self.pattern = regex.compile(pattern)
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._spans: dict[str, bytes] = {}
+        self._last: dict[bytes, int] = {}
+        self._spans: dict[bytes, bytes] = {}
 
     def merged(self, piece: bytes) -> list[int]:
         """The definition: join the neighbouring pair of lowest rank until none can be joined."""
@@ -85,27 +98,62 @@ class PrefixEncoder:
             end -= len(self.tokens[last[end - 1]])
         return ids[::-1]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of `text` as little-endian unsigned 32-bit integers."""
-        out = []
-        for span in _SAFE_CUT.split(text):
-            ids = self._spans.get(span)
-            if ids is None:
-                if len(self._spans) >= _REMEMBERED:
-                    self._spans.clear()
-                ids = self._spans[span] = b"".join(map(self._piece, self.pattern.findall(span)))
-            out.append(ids)
-        return b"".join(out)
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
+    def last_token(self, prefix: bytes) -> int:
+        """The last token of one short prefix; what many pieces begin with is worked out once."""
+        token = self._last.get(prefix)
+        if token is None:
+            for start in range(len(prefix)):
+                token = self.ranks.get(prefix[start:])
+                if token is not None and (start == 0 or self.fits(self.last_token(prefix[:start]), token)):
+                    break
+            if len(self._last) >= _REMEMBERED:
+                self._last.clear()
+            self._last[prefix] = token
+        return token
+
+    def piece_ids(self, piece: bytes) -> list[int]:
+        """The encoding of one match of the split pattern."""
+        if len(piece) > _REMEMBERED_BYTES:
+            return self.walk_back(self.last_tokens(piece))
+        ids = []
+        while piece:
+            ids.append(self.last_token(piece))
+            piece = piece[: -len(self.tokens[ids[-1]])]
+        return ids[::-1]
+
+    def span_ids(self, span: bytes) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers, remembered."""
+        ids = self._spans.get(span)
         if ids is None:
-            if len(self._pieces) >= _REMEMBERED:
-                self._pieces.clear()
-            ids = np.array(self.walk_back(self.last_tokens(piece.encode())), "<u4").tobytes()
-            self._pieces[piece] = ids
+            if len(self._spans) >= _REMEMBERED:
+                self._spans.clear()
+            pieces = self.pattern.findall(span.decode())
+            ids = self._spans[span] = np.array([i for p in pieces for i in self.piece_ids(p.encode())], "<u4").tobytes()
         return ids
 
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a string column and the position where each text's ids begin.
+
+        A blank between two visible characters always starts a new piece, so texts are cut there and
+        each distinct span is encoded once.
+        """
+        ids, counts = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+        for _, data, offsets in text_slices(column, _SLICE_BYTES):
+            blank = np.flatnonzero(data[1:-1] == 0x20) + 1
+            before, first = data[blank - 1], data[blank - 2]
+            seen = (before < 0x80) & _VISIBLE[before] | (before >= 0x80) & (first >= 0xC3) & _VISIBLE[first]
+            cuts = np.union1d(blank[seen & _VISIBLE[data[blank + 1]]], offsets)
+            spans = pa.Array.from_buffers(
+                pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            ).dictionary_encode()
+            encoded = [self.span_ids(span) for span in spans.dictionary.to_pylist()]
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+            which = spans.indices.to_numpy()
+            found, starts = take_runs(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
+            ids.append(found)
+            counts.append(np.diff(starts[np.searchsorted(cuts, offsets)]))
+        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
     def revise(self, text: str, ids: np.ndarray, start: int, end: int, new: str) -> tuple[str, np.ndarray]:
         """Replace `text[start:end]` by `new` and return the new text with its ids.
 
@@ -114,8 +162,7 @@ class PrefixEncoder:
         the end.
         """
         changed = text[:start] + new + text[end:]
-        kept, at = 0, 0
-        starts = []  # of the old pieces, in characters and in bytes
+        at, starts = 0, []  # where encoding begins; where the old pieces begin
         for match in self.pattern.finditer(text):
             starts.append(match.start())
             if match.end() + _LOOKAHEAD <= start:
@@ -127,12 +174,12 @@ class PrefixEncoder:
             if at >= start + len(new) and at - shift in old_cuts:
                 break
             match = self.pattern.match(changed, at)
-            fresh.append(self._piece(match.group()))
+            fresh += self.piece_ids(match.group().encode())
             at = match.end()
         sizes = np.cumsum([0, *(len(self.tokens[i]) for i in ids.tolist())])
         kept = int(np.searchsorted(sizes, len(text[:middle_start].encode())))
         rest = int(np.searchsorted(sizes, len(text[: at - shift].encode())))
-        return changed, np.concatenate([ids[:kept], np.frombuffer(b"".join(fresh), "<u4"), ids[rest:]])
+        return changed, np.concatenate([ids[:kept], np.array(fresh, "<u4"), ids[rest:]])
 
 
 def read_ranks(path: str) -> bytes:
@@ -170,10 +217,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
         for batch in batches:
-            found = [own.encode(t) if t else b"" for t in batch.column(text).to_pylist()]
-            offsets = np.cumsum([0, *map(len, found)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(found))])
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            found, offsets = own.encode(batch.column(text))
+            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
@@ -192,11 +237,9 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "deco
         for batch in batches:
             column = batch.column(ids)
             values = column.flatten().to_numpy(zero_copy_only=False)
-            lengths = starts[values + 1] - starts[values]
-            ends = np.cumsum(lengths)
-            data = table[np.repeat(starts[values] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+            data, ends = take_runs(table, starts[:-1], np.diff(starts), values)
             counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+            cuts = ends[np.concatenate([[0], np.cumsum(counts)])]
             out = pa.Array.from_buffers(
                 pa.large_binary(), len(column), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
             )

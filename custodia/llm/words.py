@@ -1,7 +1,7 @@
 """Words of whole text columns as 64-bit hashes, computed with array operations on Arrow's bytes.
 
-Words are runs of bytes other than ASCII white space, compared without regard to the case of A-Z.
-Two different words share a hash with a chance of about one in 2^64.
+An alphabet gives every byte a 64-bit code, and 0 to those that separate words. Upper and lower case
+of A-Z share a code. Two different words share a hash with a chance of about one in 2^64.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ import pyarrow.compute as pc
 
 # Bytes worked on at once; a longer text is taken alone.
 _SLICE_BYTES = 1 << 20
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,9 +37,21 @@ def _powers(n: int) -> np.ndarray:
 
 
 _POWERS = np.ones(1, np.uint64)
-_BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
-_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
-_BYTES[_WHITE] = 0
+
+
+def alphabet(separators: bytes, same: dict[str, str] | None = None) -> np.ndarray:
+    """Codes for words between `separators`; `same` maps characters to the ones that they stand for."""
+    codes = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
+    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    codes[list(separators)] = 0
+    for a, b in (same or {}).items():
+        codes[ord(a)] = codes[ord(b)]
+    return codes
+
+
+# Words between ASCII white space, and words of letters: A-Z and all characters beyond ASCII.
+VISIBLE = alphabet(bytes([0x20, *range(0x09, 0x0E)]))
+LETTERS = alphabet(bytes(b for b in range(0x80) if not chr(b).isalpha()))
 
 
 def text_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -59,9 +69,15 @@ def text_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and for each text the position of its first word (plus the end)."""
-    white = _WHITE[data]
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = VISIBLE, prefixes: tuple[int, ...] = ()
+) -> tuple[np.ndarray, ...]:
+    """The hash of every word, and for each text the position of its first word (plus the end).
+
+    For each length in `prefixes` a further array has the hashes of the words' first so many bytes;
+    a shorter word has the hash of the whole word there.
+    """
+    white = codes[data] == 0
     begins = ~white
     begins[1:] &= white[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -69,11 +85,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds
+        return np.zeros(0, np.uint64), bounds, *(np.zeros(0, np.uint64) for _ in prefixes)
     lengths = np.diff(starts, append=len(data))
     within = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = _BYTES[data[starts[0] :]] * _powers(int(lengths.max()))[within]
-    return mix(np.add.reduceat(values, starts - starts[0])), bounds
+    values = codes[data[starts[0] :]] * _powers(int(lengths.max()))[within]
+    total = lambda v: mix(np.add.reduceat(v, starts - starts[0]))
+    return total(values), bounds, *(total(np.where(within < n, values, np.uint64(0))) for n in prefixes)
+
+
+def hash_of(word: str, codes: np.ndarray = LETTERS) -> int:
+    """The hash of one word."""
+    data = np.frombuffer(word.encode(), np.uint8)
+    return int(word_hashes(data, np.array([0, len(data)]), codes)[0][0])
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
