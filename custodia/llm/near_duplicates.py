@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.linking import components, remaining_pairs, star_pairs
+from custodia.llm.linking import broadcast_if_small, components, remaining_pairs, star_pairs
 from custodia.llm.words import mix, shingle_sets
 from custodia.sources.tables import stored
 
@@ -166,8 +166,8 @@ def near_duplicates(
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).cast("string").alias("text"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        own = stored(texts.join(involved, "node", "left_semi"), "texts")
+        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "involved")
+        own = stored(texts.join(broadcast_if_small(involved), "node", "left_semi"), "texts")
         return stored(confirmed(pairs, own, size, threshold), "links")
 
     found = links(first)
