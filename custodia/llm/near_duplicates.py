@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.linking import broadcast_if_small, components, remaining_pairs, star_pairs
+from custodia.llm.linking import broadcast_if_small, components, star_pairs
 from custodia.llm.words import mix, shingle_sets
 from custodia.sources.tables import stored
 
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
+# Documents of one side of a block that is compared pair by pair within a task.
+BLOCK = 1000
 # The estimate's standard error is below 0.045; candidates this far under the threshold are dropped.
 ESTIMATE_MARGIN = 0.25
 
@@ -138,6 +140,59 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
+def blocks(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deal out what the star pairs left open: (group, i, j, node, component, open).
+
+    `groups` (node, component) joins all candidates, `labels` (node, component) those confirmed so far. A
+    group whose nodes are all linked needs nothing more. Otherwise the nodes outside its largest linked
+    component are compared with the whole group, in tasks of at most about BLOCK nodes a side.
+    """
+    known = groups.withColumnRenamed("component", "group").join(labels, "node", "left")
+    known = known.withColumn("component", F.coalesce("component", "node"))
+    parts = known.groupBy("group", "component").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "component"))
+    mixed = parts.groupBy("group").agg(largest.alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    mixed = mixed.where("parts > 1").select(
+        "group", F.col("main.component").alias("main"),
+        F.ceil(F.col("n") / BLOCK).alias("all_blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("open_blocks"),
+    )
+    known = known.join(mixed, "group")
+    place = lambda count: F.pmod(F.xxhash64("node"), count)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = known.where("component != main").select(
+        "group", place(F.col("open_blocks")).alias("i"), each("all_blocks").alias("j"), "node", "component", F.lit(True).alias("open")
+    )
+    right = known.select(
+        "group", each("open_blocks").alias("i"), place(F.col("all_blocks")).alias("j"), "node", "component", F.lit(False).alias("open")
+    )
+    return left.union(right)
+
+
+def block_links(dealt: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links (a, b) between different components, found by comparing each task's open nodes with all others.
+
+    Of the links within a task only those are returned that join two components, as the others change nothing.
+    """
+    percent = round(threshold * 100)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [x for chunk in rows.column("text").chunks for x in shingle_sets(chunk, size)]
+        node, component, left = (rows.column(c).to_numpy() for c in ("node", "component", "open"))
+        marks, sizes = np.array([signature(x) for x in sets]), np.array([len(x) for x in sets])
+        component, right, found = component.copy(), np.flatnonzero(~left), []
+        for i in np.flatnonzero(left):
+            near = estimated_jaccard(marks[right], marks[i], sizes[right], sizes[i : i + 1]) >= threshold - ESTIMATE_MARGIN
+            for j in right[near & (component[right] != component[i])]:
+                if component[i] != component[j]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                        found.append((min(node[i], node[j]), max(node[i], node[j])))
+                        component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.join(texts, "node").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75
 ) -> DataFrame:
@@ -162,20 +217,15 @@ def near_duplicates(
     members = sets.select("node", F.posexplode("bands").alias("band", "value")).select(
         "node", F.xxhash64("band", "value").alias("bucket")
     )
-    first = stored(promising(star_pairs(members), sets, threshold), "pairs")
+    candidates = stored(star_pairs(members), "candidates")
+    near = stored(promising(candidates, sets, threshold), "pairs")
+    involved = stored(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "involved")
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).cast("string").alias("text"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "involved")
-        own = stored(texts.join(broadcast_if_small(involved), "node", "left_semi"), "texts")
-        return stored(confirmed(pairs, own, size, threshold), "links")
-
-    found = links(first)
-    labels = components(found)
-    second = promising(remaining_pairs(members, labels).join(first, ["a", "b"], "left_anti"), sets, threshold)
-    second = stored(second, "pairs")
-    if not second.isEmpty():
-        labels = components(found.union(links(second)))
+    # A repeated id may come with several texts; its node stands for all of them.
+    texts = stored(texts.join(broadcast_if_small(involved), "node", "left_semi"), "texts")
+    links = stored(confirmed(near, texts, size, threshold), "links")
+    dealt = stored(blocks(components(candidates), components(links)), "blocks")
+    labels = components(links.union(block_links(dealt, texts, size, threshold)))
     named = sets.select("low", "high", "node").join(labels, "node", "left")
     named = named.select("low", "high", F.coalesce("component", "node").alias("component_id"))
     alone = F.when(F.col("n_shingles") == 0, F.col("node"))
