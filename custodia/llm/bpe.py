@@ -31,6 +31,8 @@ _VISIBLE = np.zeros(256, bool)
 _VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xEE)]] = True
 # Bytes of text whose distinct spans are encoded together.
 _SLICE_BYTES = 8 << 20
+# Runs copied at once, which bounds the memory for their positions.
+_RUNS_AT_ONCE = 1 << 16
 # Entries a worker remembers before it starts afresh, and the longest prefix that it remembers.
 _REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 64
 # A match of the split pattern depends on at most this many characters after its end.
@@ -39,10 +41,14 @@ _LOOKAHEAD = 3
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray):
     """The runs of `values` that `which` names, one after another, and where each begins (plus the end)."""
-    sizes = sizes[which]
-    ends = np.cumsum(sizes)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts[which] - (ends - sizes), sizes) + np.arange(total)], np.concatenate([[0], ends])
+    ends = np.concatenate([[0], np.cumsum(sizes[which])])
+    out = np.empty(ends[-1], values.dtype)
+    for first in range(0, len(which), _RUNS_AT_ONCE):
+        own = which[first : first + _RUNS_AT_ONCE]
+        begin, end = ends[first], ends[first + len(own)]
+        shift = np.repeat(starts[own] - ends[first : first + len(own)], sizes[own])
+        out[begin:end] = values[shift + np.arange(begin, end)]
+    return out, ends
 
 
 class PrefixEncoder:
