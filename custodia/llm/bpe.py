@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -51,6 +51,29 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which:
     return out, ends
 
 
+def encode_spans(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Encode a string column with a byte-level vocabulary: all ids, and where each text's ids begin.
+
+    A blank between two visible characters always starts a new piece, so texts are cut there and each
+    distinct span is encoded once; `encode` gives ids as little-endian unsigned 32-bit integers.
+    """
+    ids, counts = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_slices(column, _SLICE_BYTES):
+        blank = np.flatnonzero(data[1:-1] == 0x20) + 1
+        before, first = data[blank - 1], data[blank - 2]
+        seen = (before < 0x80) & _VISIBLE[before] | (before >= 0x80) & (first >= 0xC3) & _VISIBLE[first]
+        cuts = np.union1d(blank[seen & _VISIBLE[data[blank + 1]]], offsets)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        spans = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        encoded = encode(spans.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        which = spans.indices.to_numpy()
+        found, starts = take_runs(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
+        ids.append(found)
+        counts.append(np.diff(starts[np.searchsorted(cuts, offsets)]))
+    return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+
 class PrefixEncoder:
     """Encodes with one vocabulary, given as token bytes to rank (the rank is the token id)."""
 
@@ -138,27 +161,8 @@ class PrefixEncoder:
         return ids
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a string column and the position where each text's ids begin.
-
-        A blank between two visible characters always starts a new piece, so texts are cut there and
-        each distinct span is encoded once.
-        """
-        ids, counts = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
-        for _, data, offsets in text_slices(column, _SLICE_BYTES):
-            blank = np.flatnonzero(data[1:-1] == 0x20) + 1
-            before, first = data[blank - 1], data[blank - 2]
-            seen = (before < 0x80) & _VISIBLE[before] | (before >= 0x80) & (first >= 0xC3) & _VISIBLE[first]
-            cuts = np.union1d(blank[seen & _VISIBLE[data[blank + 1]]], offsets)
-            spans = pa.Array.from_buffers(
-                pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-            ).dictionary_encode()
-            encoded = [self.span_ids(span) for span in spans.dictionary.to_pylist()]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-            which = spans.indices.to_numpy()
-            found, starts = take_runs(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
-            ids.append(found)
-            counts.append(np.diff(starts[np.searchsorted(cuts, offsets)]))
-        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+        """The ids of all texts of a string column and the position where each text's ids begin."""
+        return encode_spans(column, lambda spans: [self.span_ids(span) for span in spans])
 
     def revise(self, text: str, ids: np.ndarray, start: int, end: int, new: str) -> tuple[str, np.ndarray]:
         """Replace `text[start:end]` by `new` and return the new text with its ids.
