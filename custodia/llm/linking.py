@@ -23,28 +23,28 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def crowded(members: DataFrame) -> DataFrame:
+    """Of the members (bucket, node), those whose bucket has another node, with its smallest as `centre`."""
+    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+    return members.join(centres.where("centre < last").drop("last"), "bucket")
+
+
 def star_pairs(members: DataFrame) -> DataFrame:
-    """Pair every member (bucket, node) with the smallest node of its bucket: (a, b) with a < b.
+    """Pair every crowded member with the smallest node of its bucket: (a, b) with a < b.
 
     The pairs grow with the members, not with the square of a bucket.
     """
-    centres = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    return (
-        members.join(centres.where("a < last").drop("last"), "bucket")
-        .where("a < node")
-        .select("a", F.col("node").alias("b"))
-        .distinct()
-    )
+    return members.where("centre < node").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def remaining_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one bucket whose nodes are still in different components: (a, b) with a < b.
+    """Pairs of crowded members of one bucket that are still in different components: (a, b) with a < b.
 
     With `labels` (node, component) from the star pairs, a bucket of near copies is one component and
     gives nothing here. In a mixed bucket only the nodes outside its largest component are paired with
     the rest, so no possible link between components is left out.
     """
-    known = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = members.select("bucket", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = (
         parts.groupBy("bucket")

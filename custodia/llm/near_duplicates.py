@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.linking import broadcast_if_small, components, star_pairs
+from custodia.llm.linking import broadcast_if_small, components, crowded, star_pairs
 from custodia.llm.words import mix, shingle_sets
 from custodia.sources.tables import stored
 
@@ -217,7 +217,7 @@ def near_duplicates(
     members = sets.select("node", F.posexplode("bands").alias("band", "value")).select(
         "node", F.xxhash64("band", "value").alias("bucket")
     )
-    candidates = stored(star_pairs(members), "candidates")
+    candidates = stored(star_pairs(crowded(members)), "candidates")
     near = stored(promising(candidates, sets, threshold), "pairs")
     involved = stored(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "involved")
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).cast("string").alias("text"))
