@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodia.llm.words import text_slices
+from custodia.llm.words import smaller, text_slices
 
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,7 +226,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
-        for batch in batches:
+        for batch in smaller(batches):
             found, offsets = own.encode(batch.column(text))
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
@@ -244,7 +244,7 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "deco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, starts = _token_bytes(shared.value)
-        for batch in batches:
+        for batch in smaller(batches):
             column = batch.column(ids)
             values = column.flatten().to_numpy(zero_copy_only=False)
             data, ends = take_runs(table, starts[:-1], np.diff(starts), values)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm.training import held_out
-from custodia.llm.words import mix, text_slices, word_hashes
+from custodia.llm.words import mix, smaller, text_slices, word_hashes
 from custodia.sources.tables import stored
 
 # The word that ends every text, and stands before its first word.
@@ -87,10 +87,6 @@ def _batch(rows: list[tuple], *names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, TYPES[n]) for n, v in zip(names, columns)], names=list(names))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
-
-
 def _sums(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their total counts."""
     keys = np.concatenate([np.zeros(0, np.uint64), *map(unpack, keys)])
@@ -113,7 +109,7 @@ def count(texts: DataFrame, spans: int) -> DataFrame:
     """Total counts of words (kind 1) and pairs (kind 2), packed in one row per kind and range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in smaller(batches, ROWS_AT_ONCE):
             words, firsts = tokens(batch.column("text"))
             for kind, own in ((1, words), (2, pairs(words, firsts))):
                 keys, counts = np.unique(own, return_counts=True)
@@ -190,7 +186,7 @@ def known_words(rows: DataFrame, counted: DataFrame, spans: int) -> DataFrame:
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in smaller(batches, ROWS_AT_ONCE):
             words, firsts = tokens(batch.column("text"))
             block = batch.column("block").to_numpy()
             of_word = np.repeat(block, np.diff(firsts))

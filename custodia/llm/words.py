@@ -69,6 +69,11 @@ def text_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
+def smaller(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows`, which bounds the arrays made from each."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = VISIBLE, prefixes: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, ...]:
