@@ -26,6 +26,7 @@ from custodia.sources.tables import stored
 END = np.uint64(0x5555AAAA5555AAAA)
 # Text whose pairs share a range of hashes, text that is scored in one task, and rows worked on at once.
 SPAN_BYTES, BLOCK_BYTES, ROWS_AT_ONCE = 16 << 20, 8 << 20, 4000
+NEAR_IDS = 1000
 BITS_PER_ENTRY, PROBES = 8, 5
 MOST_FILTER_BYTES = 64 << 20
 # A context counts this many times more, spread over all words by their own frequency.
@@ -106,7 +107,10 @@ def _distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count(texts: DataFrame, spans: int) -> DataFrame:
-    """Total counts of words (kind 1) and pairs (kind 2), packed in one row per kind and range."""
+    """Per range of hashes, the total counts of its words (kind 1), and the filter of its pairs' counts (kind 2).
+
+    Both are packed; a filter stands in `counts`, without keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller(batches, ROWS_AT_ONCE):
@@ -118,7 +122,8 @@ def count(texts: DataFrame, spans: int) -> DataFrame:
 
     def merge(rows: pa.Table) -> pa.Table:
         keys, counts = _sums(rows["keys"].to_pylist(), rows["counts"].to_pylist())
-        row = (rows["kind"][0].as_py(), rows["span"][0].as_py(), pack(keys), counts.tobytes())
+        kind, span = rows["kind"][0].as_py(), rows["span"][0].as_py()
+        row = (kind, span, pack(keys), counts.tobytes()) if kind == 1 else (kind, span, b"", filter_bits(keys, counts).tobytes())
         return pa.Table.from_batches([_batch([row], "kind", "span", "keys", "counts")])
 
     return texts.mapInArrow(run, PACKED).groupBy("kind", "span").applyInArrow(merge, PACKED)
@@ -143,20 +148,13 @@ def filter_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def filter_parts(counted: DataFrame, spans: int) -> Iterator[Filter]:
     """The filter of all pairs, in as few parts as the bound allows (a single range may exceed it)."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = filter_bits(unpack(row["keys"]), np.frombuffer(row["counts"], "<i8")).tobytes()
-                yield pa.RecordBatch.from_pydict({"span": pa.array([row["span"]], pa.int32()), "size": [len(data)], "data": [data]})
-
-    built = stored(counted.where("kind = 2").mapInArrow(build, "span int, size long, data binary"), "filter")
+    built = counted.where("kind = 2").select("span", F.col("counts").alias("data"))
     size, first = np.zeros(spans, np.int64), 0
-    for row in built.select("span", "size").collect():
+    for row in built.select("span", F.length("data").alias("size")).collect():
         size[row["span"]] = row["size"]
     while first < spans:
         last = max(first, int(np.searchsorted(np.cumsum(size[first:]), MOST_FILTER_BYTES, side="right")) + first - 1)
-        data = built.where(F.col("span").between(first, last)).select("span", "data").toArrow().sort_by("span")
+        data = built.where(F.col("span").between(first, last)).toArrow().sort_by("span")
         own = size[first : last + 1]
         whole = np.frombuffer(b"".join(data["data"].to_pylist()), np.uint8)
         yield Filter(first, last, whole, np.cumsum(own) - own, 8 * own)
@@ -228,7 +226,9 @@ def score(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str =
     n, v = counted.where("kind = 1").mapInArrow(total, "n long, v long").agg(F.sum("n"), F.sum("v")).first()
     n, v = n or 0, v or 0
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    # Neighbouring ids share a block: they mostly lie in one file, whose tasks then ask for each word once.
+    near = F.coalesce(F.floor(F.col("doc_id") / NEAR_IDS), F.xxhash64("text"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(near), F.lit(blocks)).cast("int"))
     dictionary = stored(known_words(rows, counted, spans), "known")
     spark, schema = docs.sparkSession, "block int, row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
 
