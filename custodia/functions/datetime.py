@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted text for date-time values: yyyy-MM-dd, optionally followed by a blank or T,
 # HH:mm:ss and an optional Z. Anything else (leading or trailing blanks included) is rejected.
-DATETIME_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})Z?)?$"
+DATETIME_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})Z?)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -25,9 +25,9 @@ def parse_utc_text(text: Column) -> Column:
     return F.when(text.rlike(DATETIME_TEXT), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
-def is_datetime_text(text: Column) -> Column:
-    """True when the text has the accepted layout and names a real instant."""
-    return parse_utc_text(text).isNotNull()
+def without_zone_as_utc(ts: Column) -> Column:
+    """A timestamp without time zone as the instant that its clock shows in UTC."""
+    return F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def utc_date(ts: Column) -> Column:

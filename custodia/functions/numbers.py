@@ -17,7 +17,8 @@ def ratio_half_up(numerator: Column, denominator: Column, decimals: int = 4) ->
     scale = 10 ** decimals
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
-    scaled = F.floor((num * (2 * scale) + den) / (den * 2))
+    # Whole-number division: a decimal quotient would be rounded before its fraction is cut off.
+    scaled = F.call_function("div", num * (2 * scale) + den, den * 2)
     return F.when(denominator == 0, F.lit(0.0)).otherwise(scaled.cast("double") / scale)
 
 

@@ -17,10 +17,8 @@ def as_text(value: Column, dtype: T.DataType) -> Column:
         return value
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         d = value.cast("double")
-        plain = F.regexp_replace(d.cast("decimal(38,12)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
-        scientific = (F.abs(d) >= 1e7) | ((F.abs(d) < 1e-3) & (d != 0))
-        finite = ~F.isnan(d) & (F.abs(d) != float("inf"))
-        return F.when(finite & scientific, plain).otherwise(d.cast("string"))
+        text = d.cast("string")
+        return F.when(text.contains("E"), _written_out(text)).otherwise(text)
     if isinstance(dtype, T.TimestampType):
         return utc_text(value)
     if isinstance(dtype, T.BinaryType):
@@ -28,6 +26,18 @@ def as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
+def _written_out(text: Column) -> Column:
+    """A number like -1.25E-9 with all its digits and no exponent."""
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    power, after = part(4).cast("int"), F.when(part(3) == "0", "").otherwise(part(3))
+    digits, zeros = F.concat(part(2), after), F.repeat(F.lit("0"), F.abs(part(4).cast("int") - F.length(after)))
+    whole = F.when(F.length(after) <= power, F.concat(digits, zeros)).otherwise(
+        F.concat(F.left(digits, power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.concat(part(1), F.when(power < 0, small).otherwise(whole))
+
+
 def is_missing(value: Column, dtype: T.DataType) -> Column:
     """Null, or NaN for floating columns."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):

@@ -1,42 +1,26 @@
 """Global row numbering and exact ranks without gathering data in one task.
 
 A total order over a large table is normally numbered with a window that has no partition,
-which sends every row to a single task. Here rows are first put into ordered buckets whose
-boundaries are approximate quantiles of the leading order column (a handful of values, so
-they are broadcast). Each bucket is numbered on its own, and a small table of per-bucket
-counts supplies the offsets. The bucket of a row depends only on its values, so the result
-is the same however the input is split and whenever a task is re-run.
+which sends every row to a single task. Here rows are dealt by ranges of all order columns, so
+that many rows with the same first value are split too. They are written once together with
+the number of their range; each range is numbered on its own and a small table of range sizes
+supplies the offsets. As the ranges are stored, a task that runs again gives the same numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_ORDERABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType,
-              T.DateType, T.TimestampType, T.TimestampNTZType)
+from custodia.sources.tables import stored
 
 
-def _buckets(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _as_number(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.to_utc_timestamp(c, "UTC")).cast("double")
-    return c.cast("double")
-
-
-def _bucket(value: Column, bounds: Column) -> Column:
-    """Number of boundaries not above the value: an ordered bucket id."""
-    return F.size(F.filter(bounds, lambda b: b <= value))
+def _in_ranges(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows with `_range`, a number that rises with `order`; evaluated once."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def number_rows(
@@ -48,27 +32,15 @@ def number_rows(
 ) -> DataFrame:
     """Add `name` = start + 1, 2, ... in ascending `order`, which must be a total order
     (no two rows equal on all order columns)."""
-    order = list(order)
-    dtype = df.schema[order[0]].dataType
-    if not isinstance(dtype, _ORDERABLE):
-        raise TypeError(f"number_rows needs a numeric, date or timestamp leading column, not {dtype.simpleString()}")
-    n = _buckets(df, partitions)
-    lead = _as_number(F.col(order[0]), dtype)
-    probs = F.array(*[F.lit(i / n) for i in range(1, n)])
-    # At most n - 1 boundary values reach the driver and return as a literal array.
-    bounds = df.agg(F.array_distinct(F.percentile_approx(lead, probs, 10_000)).alias("_bounds")).first()["_bounds"]
-    bounds_lit = F.array(*[F.lit(float(b)) for b in (bounds or [])]).cast("array<double>")
-    tagged = df.withColumn("_bucket", _bucket(lead, bounds_lit))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most n rows.
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    out = tagged.withColumn("_rn", local).join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, (F.lit(start) + F.col("_off") + F.col("_rn")).cast("long")).drop(
-        "_bucket", "_rn", "_off")
+    placed = _in_ranges(df, order, partitions)
+    # One row per range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    out = placed.withColumn("_row", local).join(F.broadcast(offsets), "_range")
+    return out.withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_row")).cast("long")).drop(
+        "_range", "_row", "_offset")
 
 
 def cumulative_counts(
@@ -81,30 +53,21 @@ def cumulative_counts(
     """For weighted values (one row per distinct value per group), add `before` and `through`.
 
     `before` is the total weight of smaller values in the same group and `through` adds the
-    row's own weight, so the value occupies ranks before+1 .. through. Each group's values are
-    split into ordered buckets at approximate quantiles of that group's values, so no task
-    holds a whole group.
+    row's own weight, so the value occupies ranks before+1 .. through. The rows are dealt by
+    ranges of (group, value), so no task holds a whole large group.
     """
     group = list(group)
-    n = _buckets(counts, partitions)
-    probs = F.array(*[F.lit(i / n) for i in range(1, n)])
-    v = F.col(value).cast("double")
-    # One row per group with at most n - 1 boundaries.
-    bounds = counts.groupBy(*group).agg(F.array_distinct(F.percentile_approx(v, probs, 10_000)).alias("_bounds"))
-    tagged = counts.join(F.broadcast(bounds), group).withColumn("_bucket", _bucket(v, F.col("_bounds"))).drop("_bounds")
-    local_w = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_run", F.sum(weight).over(local_w))
-    sizes = tagged.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_w"))
-    # At most groups x n rows.
-    offsets = sizes.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_w").over(Window.partitionBy(*group).orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    out = local.join(F.broadcast(offsets), [*group, "_bucket"])
+    placed = _in_ranges(counts, [*group, value], partitions)
+    local = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Ranges follow each other, so there are at most as many rows as groups and ranges together.
+    offsets = placed.groupBy(*group, "_range").agg(F.sum(weight).alias("_w")).select(
+        *group, "_range", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"))
+    out = placed.withColumn("_run", F.sum(weight).over(local)).join(offsets, [*group, "_range"])
     return out.select(
         *counts.columns,
-        (F.col("_off") + F.col("_run") - F.col(weight)).alias("before"),
-        (F.col("_off") + F.col("_run")).alias("through"),
+        (F.col("_offset") + F.col("_run") - F.col(weight)).alias("before"),
+        (F.col("_offset") + F.col("_run")).alias("through"),
     )
 
 

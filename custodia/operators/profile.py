@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodia.functions.datetime import DATETIME_TEXT, parse_utc_text, utc_date
+from custodia.functions.datetime import DATETIME_TEXT, parse_utc_text, utc_date, without_zone_as_utc
 from custodia.functions.text import as_text
 from custodia.operators.ordering import cumulative_counts, weighted_quantiles
+from custodia.sources.tables import stored
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING = (T.FloatType, T.DoubleType)
@@ -283,53 +284,24 @@ def profile_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_profile_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01,
-                               exact_below: int = 1000) -> DataFrame:
-    """Distinct values per column from HyperLogLog++ sketches.
+def approx_profile_cardinality(tables: Mapping[str, DataFrame], sketch_bits: int = 14) -> DataFrame:
+    """Distinct values per column from theta sketches, in one pass.
 
-    Cells are reshaped to (table, column, value) and sketched per (table, column): each task
-    keeps one sketch per column and only sketches cross the shuffle, so memory is bounded by
-    the column count, not the data. Columns whose estimate is below `exact_below` are then
-    counted exactly, which is cheap because they have few values; so small cardinalities are
-    exact.
+    Cells are reshaped to (column id, value) and sketched per column: each task keeps one sketch per
+    column and only sketches cross the shuffle, so memory is bounded by the column count. Columns with
+    fewer than 2^`sketch_bits` distinct values are exact; above, the error is about one per cent.
     """
     group = ["table_name", "column_name"]
     ids = _Ids(next(iter(tables.values())).sparkSession)
-    parts = []
-    for name, df in tables.items():
-        if df.columns:
-            parts.append(_long_ids(df, ids, name, [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields]))
-    cells = _union(parts)
-    sketched = cells.groupBy("_id").agg(
+    parts = [_long_ids(df, ids, name, [(f.name, as_text(_c(f.name), f.dataType)) for f in df.schema.fields])
+             for name, df in tables.items() if df.columns]
+    sketched = _union(parts).groupBy("_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits)).alias("approx_distinct"),
     ).join(ids.names(), "_id").drop("_id")
-    small = [(r.table_name, r.column_name) for r in
-             sketched.where(F.col("approx_distinct") < exact_below).select(*group).collect()]
-    out = _columns_frame(tables).join(sketched, group, "left").select(
-        *group, F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.col("null_count"), F.lit(0)).alias("null_count"),
-        F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"))
-    if small:
-        chosen = {}
-        for t, c in small:
-            chosen.setdefault(t, []).append(c)
-        refine = _Ids(next(iter(tables.values())).sparkSession)
-        exact_parts = []
-        for t, cols in chosen.items():
-            fields = {f.name: f.dataType for f in tables[t].schema.fields}
-            exact_parts.append(_long_ids(tables[t], refine, t, [(c, as_text(_c(c), fields[c])) for c in cols]))
-        exact = (_union(exact_parts).where(F.col("value").isNotNull())
-                 .groupBy("_id", "value").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("_id").agg(F.count(F.lit(1)).alias("exact"))
-                 .join(refine.names(), "_id").drop("_id"))
-        out = out.join(exact, group, "left").select(
-            *group, "row_count", "null_count",
-            F.when(F.col("approx_distinct") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-            .otherwise(F.col("approx_distinct")).alias("approx_distinct"),
-        )
-    return out.select(*group, F.col("row_count").cast("long"), F.col("null_count").cast("long"),
-                      F.col("approx_distinct").cast("long"))
+    return _columns_frame(tables).join(sketched, group, "left").select(*group, *[
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "approx_distinct")
+    ])
 
 
 def profile_top_values(tables: Mapping[str, DataFrame], k: int = TOP_K, buckets: int | None = None) -> DataFrame:
@@ -398,30 +370,8 @@ def _numeric_value_counts(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, "
     return vc, ids
 
 
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
-def _in(keys: Sequence[int]) -> Column:
-    return F.col("_id").isin(list(keys))
-
-
-def _quantiles_in_memory(vc: DataFrame, group: list[str]) -> DataFrame:
-    """Exact quantiles per column with Spark's `percentile` over value counts (frequency
-    argument); only for columns whose distinct values are known to fit in memory."""
-    probs = F.array(*[F.lit(p) for p in QUANTILES])
-    q = vc.groupBy(*group).agg(F.percentile("x", probs, F.col("n")).alias("_q"), F.min("x").alias("lo"),
-                               F.max("x").alias("hi"))
-    wide = q.select(*group, *[F.col("_q")[i].alias(f"p{round(p * 100):02d}") for i, p in enumerate(QUANTILES)],
-                    "lo", "hi")
-    med = wide.select(*group, F.col("p50").alias("_med"))
-    dev = (vc.join(F.broadcast(med), group)
-           .groupBy(*group, F.abs(F.col("x") - F.col("_med")).alias("d")).agg(F.sum("n").alias("n")))
-    mad = dev.groupBy(*group).agg(F.percentile("d", F.lit(0.5), F.col("n")).alias("mad"))
-    return wide.join(mad, group)
-
-
-def _quantiles_distributed(vc: DataFrame, group: list[str]) -> DataFrame:
-    """Exact quantiles per column from range-bucketed running sums; memory does not grow with
+def _quantiles(vc: DataFrame, group: list[str]) -> DataFrame:
+    """Exact quantiles per column from running sums over ranges; memory does not grow with
     the number of distinct values of a column."""
     q = weighted_quantiles(vc, group, "x", QUANTILES)
     wide = q.groupBy(*group).agg(*[
@@ -435,35 +385,16 @@ def _quantiles_distributed(vc: DataFrame, group: list[str]) -> DataFrame:
     return wide.join(extremes, group).join(mad, group)
 
 
-def profile_quantiles(tables: Mapping[str, DataFrame], in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+def profile_quantiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact 5/25/50/75/95 % quantiles (linear interpolation), range, IQR and median absolute
     deviation of every numeric column.
 
-    Values are first reduced to value counts. Columns with at most `in_memory_limit` distinct
-    values (counted first; one number per column reaches the driver) use Spark's exact
-    `percentile` with frequencies; larger columns use distributed running sums, so no task
-    ever holds an unbounded set of values.
+    Values are first reduced to value counts, which are stored once for all that follows.
     """
-    group = ["_id"]
     vc, ids = _numeric_value_counts(tables)
-    sizes = {r["_id"]: r["n_distinct"]
-             for r in vc.groupBy("_id").agg(F.count(F.lit(1)).alias("n_distinct")).collect()}
-    small = [k for k, v in sizes.items() if v <= in_memory_limit]
-    large = [k for k, v in sizes.items() if v > in_memory_limit]
-    parts = []
-    if small:
-        parts.append(_quantiles_in_memory(vc.where(_in(small)), group))
-    if large:
-        parts.append(_quantiles_distributed(vc.where(_in(large)), group))
-    cols = [f"p{round(p * 100):02d}" for p in QUANTILES]
-    keys = ["table_name", "column_name"]
-    out = _columns_numeric(tables)
-    if parts:
-        stats = _union(parts).join(ids.names(), "_id").drop("_id")
-        out = out.join(stats, keys, "left")
-    else:
-        out = out.select(*keys, *[F.lit(None).cast("double").alias(c) for c in cols + ["lo", "hi", "mad"]])
-    return out.select(
+    stats = _quantiles(stored(vc, "value-counts"), ["_id"]).join(ids.names(), "_id").drop("_id")
+    keys, cols = ["table_name", "column_name"], [f"p{round(p * 100):02d}" for p in QUANTILES]
+    return _columns_numeric(tables).join(stats, keys, "left").select(
         *keys, *cols, (F.col("hi") - F.col("lo")).alias("range"), (F.col("p75") - F.col("p25")).alias("iqr"), "mad"
     )
 
@@ -514,22 +445,20 @@ def profile_histogram(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BIN
             elif isinstance(f.dataType, T.TimestampType):
                 items.append((f.name, F.unix_micros(_c(f.name)).cast("double")))
             elif isinstance(f.dataType, T.TimestampNTZType):
-                items.append((f.name, F.unix_micros(F.to_utc_timestamp(_c(f.name), "UTC")).cast("double")))
+                items.append((f.name, F.unix_micros(without_zone_as_utc(_c(f.name))).cast("double")))
         if items:
             parts.append(_long_ids(df, ids, name, items, "x"))
     vals = _union(parts).where(F.col("x").isNotNull())
-    # Pre-aggregate repeated values, then one small row per column with its range.
-    vc = vals.groupBy(*group, "x").agg(F.count(F.lit(1)).alias("n"))
-    rng = vc.groupBy(*group).agg(F.min("x").alias("a"), F.max("x").alias("b"))
+    # One small row per column with its range; binning and counting then begin in the tasks that read.
+    rng = vals.groupBy(*group).agg(F.min("x").alias("a"), F.max("x").alias("b"))
     w = (F.col("b") - F.col("a")) / bins
-    binned = vc.join(F.broadcast(rng), group).select(
+    binned = vals.join(F.broadcast(rng), group).select(
         *group,
         F.when(F.col("a") == F.col("b"), F.lit(1)).otherwise(
             F.least(F.floor((F.col("x") - F.col("a")) / w) + 1, F.lit(bins))
         ).cast("int").alias("bin"),
-        "n",
     )
-    counts = binned.groupBy(*group, "bin").agg(F.sum("n").alias("count"))
+    counts = binned.groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = rng.select(*group, "a", "b", F.explode(
         F.when(F.col("a") == F.col("b"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))
     ).alias("bin"))
@@ -597,6 +526,8 @@ def profile_datetime(tables: Mapping[str, DataFrame], text_columns: Mapping[str,
                 items.append((f.name, F.timestamp_micros(F.unix_date(_c(f.name)).cast("long") * 86_400_000_000)))
             elif isinstance(f.dataType, T.TimestampType):
                 items.append((f.name, _c(f.name)))
+            elif isinstance(f.dataType, T.TimestampNTZType):
+                items.append((f.name, without_zone_as_utc(_c(f.name))))
             elif isinstance(f.dataType, T.StringType) and f.name in (text_columns.get(name) or []):
                 items.append((f.name, parse_utc_text(_c(f.name))))
         if items:
@@ -625,6 +556,28 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
 
 
+def _pearson(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns, from one aggregate per table."""
+    parts = []
+    for name, df in tables.items():
+        aggs, structs = [], []
+        for i, (a, b) in enumerate(_pairs(numeric_columns(df))):
+            x, y = f"CAST({_q(a)} AS DOUBLE)", f"CAST({_q(b)} AS DOUBLE)"
+            both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+            aggs += [f"count_if({both}) AS n{i}", f"corr({x}, {y}) AS r{i}",
+                     f"min({x}) FILTER (WHERE {both}) < max({x}) FILTER (WHERE {both}) AND "
+                     f"min({y}) FILTER (WHERE {both}) < max({y}) FILTER (WHERE {both}) AS v{i}"]
+            structs.append(f"named_struct('column_a', {_s(a)}, 'column_b', {_s(b)}, 'n', n{i}, "
+                           f"'pearson', CASE WHEN v{i} THEN r{i} END, 'spearman', CAST(NULL AS DOUBLE))")
+        if structs:
+            parts.append(df.selectExpr(*aggs).selectExpr(f"{_s(name)} AS table_name", f"inline(array({', '.join(structs)}))"))
+    if parts:
+        return _union(parts)
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame([], "table_name string, column_a string, column_b string, n bigint, "
+                                     "pearson double, spearman double")
+
+
 def profile_correlations(tables: Mapping[str, DataFrame], spearman: bool = True) -> DataFrame:
     """Pearson and Spearman (average ranks for ties) of every pair of numeric columns per table,
     over rows where both are non-null; null when n < 2 or a column is constant there.
@@ -632,6 +585,8 @@ def profile_correlations(tables: Mapping[str, DataFrame], spearman: bool = True)
     Pairs of values are first reduced to weighted (x, y) points; ranks come from distributed
     running sums over the weighted values of each pair.
     """
+    if not spearman:
+        return _pearson(tables)
     group = ["table_name", "column_a", "column_b"]
     parts = []
     for name, df in tables.items():
@@ -649,23 +604,6 @@ def profile_correlations(tables: Mapping[str, DataFrame], spearman: bool = True)
                                          "pearson double, spearman double")
     pts = _union(parts).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     pts = pts.groupBy(*group, "x", "y").agg(F.count(F.lit(1)).alias("w"))
-    if not spearman:
-        stats = pts.groupBy(*group).agg(
-            (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("my"))
-        c = pts.join(stats, group)
-        dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
-        mm = c.groupBy(*group).agg(
-            F.sum("w").alias("n"), F.sum(F.col("w") * dx * dy).alias("sxy"), F.sum(F.col("w") * dx * dx).alias("sxx"),
-            F.sum(F.col("w") * dy * dy).alias("syy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-            F.min("y").alias("y0"), F.max("y").alias("y1"))
-        ok = (F.col("n") >= 2) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1"))
-        pairs_all = spark.createDataFrame(
-            [(name, a, b) for name, df in tables.items() for a, b in _pairs(numeric_columns(df))],
-            "table_name string, column_a string, column_b string")
-        return pairs_all.join(mm, group, "left").select(
-            *group, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"),
-            F.lit(None).cast("double").alias("spearman"))
     xs = cumulative_counts(pts.groupBy(*group, "x").agg(F.sum("w").alias("w")), group, "x", "w").select(
         *group, "x", ((F.col("before") + F.col("through") + 1) / 2).alias("rx"))
     ys = cumulative_counts(pts.groupBy(*group, "y").agg(F.sum("w").alias("w")), group, "y", "w").select(

@@ -123,7 +123,7 @@ def secure_tables(
                     unprotected_text_columns(df, p), "ok")
         except Exception as exc:
             return (name, None, None, p.masked_in(df), p.encrypted_in(df), unprotected_text_columns(df, p),
-                    f"error: {exc}"[:1000])
+                    f"error: {exc}")
 
     # Tables are independent: their writes run as concurrent Spark jobs from a few threads.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:

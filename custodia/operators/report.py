@@ -17,9 +17,10 @@ from custodia.functions.numbers import ratio_half_up
 from custodia.operators.quality import CHECK_COLUMNS, FAIL, PASS, SKIPPED
 
 REPORT_COLUMNS = CHECK_COLUMNS + ["run_id", "run_ts"]
-METRICS = (
-    "completeness", "uniqueness", "fk_department_id", "fk_room_id",
-    "fk_patient_id", "fk_doctor_id", "fk_bed_id", "fk_appointment_id",
+# Stored reports are read with this schema, so that a run id such as 007 stays text.
+REPORT_SCHEMA = (
+    "table string, metric string, error_count bigint, total bigint, error_rate double, status string, "
+    "run_ts timestamp, run_id string"
 )
 PASS_RATE_TARGET = 90.0
 
@@ -48,7 +49,7 @@ def write_report(checks: DataFrame, path: str, run_id: str, run_ts: datetime) ->
 
 def read_report_runs(spark: SparkSession, path: str) -> DataFrame:
     """Reports written by `write_report` (a partitioned Parquet folder)."""
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 CSV_REPORT_SCHEMA = (
@@ -66,7 +67,11 @@ def read_csv_reports(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
-    ts = F.coalesce(parse_utc_text(F.col("timestamp")), F.try_to_timestamp(F.col("timestamp")))
+    layout = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)Z?\z"
+    part = lambda i: F.regexp_extract("timestamp", layout, i)
+    # Saved times are in UTC, with or without fractions of a second.
+    precise = F.when(part(1) != "", F.concat(part(1), F.lit(" "), part(2), F.lit("Z")).try_cast("timestamp"))
+    ts = F.coalesce(parse_utc_text(F.col("timestamp")), precise)
     return raw.select(
         F.col("Table").alias("table"), F.col("Metric").alias("metric"), F.col("Error_Count").alias("error_count"),
         F.col("Total").alias("total"), F.col("Error_Rate").alias("error_rate"), F.col("Status").alias("status"),
@@ -141,8 +146,8 @@ def records_vs_errors(report: DataFrame) -> DataFrame:
     return report.select("table", "metric", "total", "error_count")
 
 
-def error_rate_pivot(report: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Table x metric matrix of mean error rates; absent checks are 0.0."""
+def error_rate_pivot(report: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Table x metric matrix of mean error rates, one column per metric named; absent checks are 0.0."""
     pivot = report.groupBy("table").pivot("metric", list(metrics)).agg(F.avg("error_rate"))
     return pivot.select("table", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in metrics])
 
@@ -200,7 +205,7 @@ def pass_rate_vs_target(report: DataFrame, target: float = PASS_RATE_TARGET) ->
     )
 
 
-def quality_dashboard(report: DataFrame) -> dict[str, DataFrame]:
+def quality_dashboard(report: DataFrame, metrics: Sequence[str]) -> dict[str, DataFrame]:
     """Every report analytic, by name."""
     return {
         "kpis": report_kpis(report),
@@ -209,7 +214,7 @@ def quality_dashboard(report: DataFrame) -> dict[str, DataFrame]:
         "error_rate_by_table": error_rate_by_table(report),
         "error_rate_by_metric": error_rate_by_metric(report),
         "records_vs_errors": records_vs_errors(report),
-        "error_rate_pivot": error_rate_pivot(report),
+        "error_rate_pivot": error_rate_pivot(report, metrics),
         "errors_by_table": errors_by_table(report),
         "metric_counts": metric_counts(report),
         "error_rate_distribution": error_rate_distribution(report),

@@ -78,10 +78,18 @@ def recent_events(events: DataFrame, n: int = 50) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), *EVENT_COLUMNS)
 
 
+def in_window(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Events with start <= timestamp < end; of a log stored by date, only the window's dates are read."""
+    window = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    if "event_date" in events.columns:
+        days = [utc_date(F.lit(t)) for t in (start, end)]
+        window = window.where(F.col("event_date").between(*days))
+    return window
+
+
 def events_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Events with start <= timestamp < end, oldest first, numbered from 1."""
-    window = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    out = number_rows(distinct_events(window), ["timestamp", "id"])
+    out = number_rows(distinct_events(in_window(events, start, end)), ["timestamp", "id"])
     return out.select(F.col("position").cast("int"), *EVENT_COLUMNS)
 
 

@@ -44,6 +44,12 @@ HOSPITAL_RULES = {
     "notifications": TableRule(("notification_id",), _to("appointments", "appointment_id", "appointment_id")),
 }
 
+# The checks that these rules give, in the order of the dashboard's columns.
+METRICS = (
+    "completeness", "uniqueness", "fk_department_id", "fk_room_id",
+    "fk_patient_id", "fk_doctor_id", "fk_bed_id", "fk_appointment_id",
+)
+
 # Protection policy by exact column name, shared by all tables.
 MASKED_COLUMNS = (
     "first_name", "last_name", "phone", "street", "city", "state", "postal_code", "salary",

@@ -57,7 +57,7 @@ def ingest_folder(spark: SparkSession, folder: str, raw_root: str | None = None,
             land_raw(spark, path, name, raw_root)
             return name, [tuple(r) for r in inspect_table(read_csv(spark, path), name).collect()], None
         except Exception as exc:
-            return name, [(name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:1000])], exc
+            return name, [(name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")], exc
 
     # Files are independent: their Spark jobs run concurrently from a few driver threads.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(files)))) as pool:

@@ -10,6 +10,7 @@ from custodia.functions import fernet
 from custodia.operators import protect as X
 from custodia.operators.runlog import log_event
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS, REVEAL_ROLES, USER_ROLES
+from custodia.sources.sinks import path_exists
 from custodia.sources.tables import open_parquet, read_parquet_tables, zone
 
 KEY_CONF = "custodia.protection.key"
@@ -17,13 +18,19 @@ HOSPITAL_POLICY = X.Policy(masked=MASKED_COLUMNS, encrypted=ENCRYPTED_COLUMNS)
 
 
 def protection_key(spark: SparkSession) -> str:
-    """The session's Fernet key (`custodia.protection.key`); a fresh key is made and kept for
-    the session when none is configured, so that later decryption in the session works."""
+    """The Fernet key: `custodia.protection.key` if set, else the one kept in the work area.
+
+    The first use without a configured key makes one and stores it there, so that later sessions can still
+    decrypt what this one writes. Set the key from a secret store where the work area is not private.
+    """
     key = spark.conf.get(KEY_CONF, None)
-    if not key:
-        key = fernet.new_key()
-        spark.conf.set(KEY_CONF, key)
-    return key
+    if key:
+        return key
+    kept = zone(spark, "protection-key")
+    if not path_exists(spark, f"{kept}/_SUCCESS"):
+        new = spark.createDataFrame([(fernet.new_key(),)], "value string")
+        new.coalesce(1).write.mode("errorifexists").text(kept)
+    return spark.read.text(kept).first()["value"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,10 +54,10 @@ def protect_admissions(spark: SparkSession, folder: str) -> DataFrame:
     return X.apply_policy(_table(spark, folder, "admissions"), HOSPITAL_POLICY, protection_key(spark))
 
 
-def secure_clinical_tables(spark: SparkSession, folder: str, user: str = "system") -> DataFrame:
+def secure_clinical_tables(spark: SparkSession, folder: str, user: str = "system", log: bool = True) -> DataFrame:
     """Write the secured copy of every clinical table to the `secured` zone and return the manifest.
 
-    Audits the run (`run_security`) and logs a `security` run event.
+    Audits the run (`run_security`) and, unless the caller logs it, adds a `security` run event.
     """
     started = datetime.now(timezone.utc)
     tables = read_parquet_tables(spark, folder, CLINICAL_TABLES)
@@ -58,9 +65,10 @@ def secure_clinical_tables(spark: SparkSession, folder: str, user: str = "system
     X.log_action(spark, zone(spark, "audit"), user, "run_security")
     rows = manifest.collect()
     failed = [r.table_name for r in rows if r.status != "ok"]
-    log_event(spark, zone(spark, "runlog"), "security", "failed" if failed else "success",
-              f"Secured {len(rows) - len(failed)} tables" + (f"; failed: {', '.join(failed)}" if failed else ""),
-              (datetime.now(timezone.utc) - started).total_seconds())
+    if log:
+        log_event(spark, zone(spark, "runlog"), "security", "failed" if failed else "success",
+                  f"Secured {len(rows) - len(failed)} tables" + (f"; failed: {', '.join(failed)}" if failed else ""),
+                  (datetime.now(timezone.utc) - started).total_seconds())
     return spark.createDataFrame(rows, manifest.schema)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from custodia.operators import quality as Q
 from custodia.operators import report as R
 from custodia.operators.runlog import log_event
-from custodia.plans.hospital import CLINICAL_TABLES, HOSPITAL_RULES
+from custodia.plans.hospital import CLINICAL_TABLES, HOSPITAL_RULES, METRICS
 from custodia.sources.tables import read_parquet_tables, zone
 
 # Independent DuckDB statement of the 36 hospital checks, used as the expected result in tests.
@@ -71,11 +71,11 @@ class QualityGateFailed(RuntimeError):
 
 
 def quality_run(spark: SparkSession, folder: str, run_id: str | None = None,
-                run_ts: datetime | None = None, on_fail: str = "report") -> DataFrame:
+                run_ts: datetime | None = None, on_fail: str = "report", log: bool = True) -> DataFrame:
     """Run the checks, store them as one report stamped with a fresh run id and the start time.
 
-    The report goes to the `reports` zone (one partition per run, earlier runs kept) and one
-    `quality` event goes to the run log. With `on_fail='report'` (the default) a failed check
+    The report goes to the `reports` zone (one partition per run, earlier runs kept) and, unless the
+    caller logs the run, one `quality` event goes to the run log. With `on_fail='report'` (the default) a failed check
     does not fail the job; with `on_fail='raise'` the job raises `QualityGateFailed` once the
     report and the event are stored.
     """
@@ -86,11 +86,13 @@ def quality_run(spark: SparkSession, folder: str, run_id: str | None = None,
         stored = R.write_report(hospital_checks(spark, folder), zone(spark, "reports"), run_id, run_ts)
         failed = stored.where(F.col("status") == Q.FAIL).count()
     except Exception as exc:
-        log_event(spark, zone(spark, "runlog"), "quality", "failed", str(exc)[:500],
-                  (datetime.now(timezone.utc) - started).total_seconds())
+        if log:
+            log_event(spark, zone(spark, "runlog"), "quality", "failed", str(exc),
+                      (datetime.now(timezone.utc) - started).total_seconds())
         raise
-    log_event(spark, zone(spark, "runlog"), "quality", "success", f"Report {run_id} saved; {failed} checks failed.",
-              (datetime.now(timezone.utc) - started).total_seconds())
+    if log:
+        log_event(spark, zone(spark, "runlog"), "quality", "success", f"Report {run_id} saved; {failed} checks failed.",
+                  (datetime.now(timezone.utc) - started).total_seconds())
     if on_fail == "raise" and failed:
         raise QualityGateFailed(f"{failed} checks failed in run {run_id}")
     return stored
@@ -121,7 +123,7 @@ def records_vs_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_rate_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return R.error_rate_pivot(hospital_checks(spark, folder))
+    return R.error_rate_pivot(hospital_checks(spark, folder), METRICS)
 
 
 def errors_by_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +151,7 @@ def dashboard(spark: SparkSession, folder: str) -> DataFrame:
     zone(spark, "checkpoints")
     report = hospital_checks(spark, folder).checkpoint()
     parts = []
-    for section, df in R.quality_dashboard(report).items():
+    for section, df in R.quality_dashboard(report, METRICS).items():
         keys = [c for c in ("table", "metric", "status") if c in df.columns]
         measures = [c for c in df.columns if c not in keys]
         long = df.select(

@@ -48,12 +48,12 @@ def calendar(spark: SparkSession, folder: str, year: int = CALENDAR_YEAR, month:
     return L.run_calendar(events(spark, folder), year, month, today)
 
 
-def dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary, month calendar and recent events in one long table (section, position, date, name, value, text)."""
+def dashboard(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """Summary, month calendar and the `n` newest events in one long table (section, position, date, name, value, text)."""
     ev = events(spark, folder)
     s = L.run_summary(ev, CALENDAR_TODAY)
     cal = L.run_calendar(ev, CALENDAR_YEAR, CALENDAR_MONTH, CALENDAR_TODAY)
-    rec = L.recent_events(ev, 10)
+    rec = L.recent_events(ev, n)
     summary_rows = s.select(F.explode(F.array(
         *[F.struct(F.lit(None).cast("bigint").alias("position"), F.lit(None).cast("date").alias("date"),
                    F.lit(c).alias("name"), F.col(c).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))

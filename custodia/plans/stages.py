@@ -29,11 +29,13 @@ def _profile(spark: SparkSession, folder: str) -> None:
 
 
 def _check(spark: SparkSession, folder: str) -> None:
-    quality.quality_run(spark, folder)
+    quality.quality_run(spark, folder, log=False)
 
 
 def _protect(spark: SparkSession, folder: str) -> None:
-    protection.secure_clinical_tables(spark, folder)
+    failed = protection.secure_clinical_tables(spark, folder, log=False).where("status != 'ok'").collect()
+    if failed:
+        raise RuntimeError("; ".join(f"{r.table_name}: {r.status}" for r in failed))
 
 
 def _stage(spark: SparkSession, folder: str) -> None:
@@ -97,7 +99,7 @@ def run_all_stages(spark: SparkSession, folder: str, run_id: str | None = None,
             job(spark, folder)
         except Exception as exc:
             secs = time.monotonic() - started
-            text = f"{type(exc).__name__}: {exc}"[:500]
+            text = f"{type(exc).__name__}: {exc}"
             append_events(spark, log_path, [(layer, "failed", _message(run_id, name, text), secs)])
             rows.append((run_id, name, "failed", secs, text))
             failed = name

@@ -7,6 +7,7 @@ by business key, so re-running a load adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from custodia.functions.datetime import date_key, parse_utc_text, utc_date, utc_midnight
 from custodia.operators import warehouse as W
 from custodia.plans.staging import staging_targets
-from custodia.sources.sinks import append_load, latest_snapshot, write_snapshot
+from custodia.sources.sinks import append_load, latest_snapshot, path_exists, write_snapshot
 from custodia.sources.tables import open_parquet, zone
 
 FIRST_LOAD = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -35,6 +36,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def new_run(spark: SparkSession) -> str:
+    """A new folder of the work area, for a load that begins with an empty warehouse."""
+    return zone(spark, f"runs/{uuid.uuid4().hex}")
+
+
 def warehouse_root(spark: SparkSession, folder: str) -> str:
     """Warehouse folder for the tables of one source folder."""
     import hashlib
@@ -138,7 +144,6 @@ def location_dimension(rows: DataFrame) -> DataFrame:
 def load_location(view: DataFrame, target: str) -> DataFrame:
     """Insert beds the location dimension does not hold yet, keys continuing after its largest."""
     spark = view.sparkSession
-    from custodia.sources.sinks import path_exists
     if path_exists(spark, target):
         existing = spark.read.parquet(target)
         new = view.join(existing.select("room_id", "bed_id"), ["room_id", "bed_id"], "left_anti")
@@ -151,11 +156,8 @@ def load_location(view: DataFrame, target: str) -> DataFrame:
 
 
 def load_dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the location dimension twice from the location view; the second load adds nothing."""
-    target = f"{warehouse_root(spark, folder)}/dim_location"
-    view = location_view_job(spark, folder)
-    load_location(view, target)
-    return load_location(view, target).select(*LOCATION_COLUMNS)
+    """Load the location view into an empty location dimension."""
+    return load_location(location_view_job(spark, folder), f"{new_run(spark)}/dim_location").select(*LOCATION_COLUMNS)
 
 
 HEALTHCARE_COLUMNS = ["healthcare_key", "doctor_id", "doctor_name", "specialty", "nurse_id", "nurse_name",
@@ -184,11 +186,8 @@ def load_healthcare(view: DataFrame, root: str, load_ts: datetime) -> DataFrame:
 
 
 def load_dim_healthcare(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial load of the healthcare dimension at 2026-01-01, then the same rows again a month later."""
-    root = f"{warehouse_root(spark, folder)}/dim_healthcare"
-    view = healthcare_view_job(spark, folder)
-    load_healthcare(view, root, FIRST_LOAD)
-    return load_healthcare(view, root, SECOND_LOAD)
+    """Load the healthcare view into an empty healthcare dimension."""
+    return load_healthcare(healthcare_view_job(spark, folder), f"{new_run(spark)}/dim_healthcare", FIRST_LOAD)
 
 
 def patient_keys(patients: DataFrame) -> DataFrame:
@@ -245,8 +244,8 @@ def _load_fact(facts: DataFrame, rejected: DataFrame, target: str, quarantine: s
 
 
 def load_fact_admissions(spark: SparkSession, folder: str, load_ts: datetime = SECOND_LOAD) -> DataFrame:
-    """Load the admissions fact (appended by admission_id) and quarantine failed lookups."""
-    root = warehouse_root(spark, folder)
+    """Load dimensions and the admissions fact into an empty warehouse, and quarantine failed lookups."""
+    root = new_run(spark)
     location = load_location(location_view_job(spark, folder), f"{root}/dim_location")
     facts, rejected = fact_admissions(admissions_view_job(spark, folder), patient_keys(_t(spark, folder, "patients")),
                                       location, load_ts)
@@ -254,18 +253,10 @@ def load_fact_admissions(spark: SparkSession, folder: str, load_ts: datetime = S
                       "admission_id").select(*FACT_ADMISSIONS)
 
 
-def current_healthcare(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """The healthcare dimension's newest snapshot, loading it first if there is none."""
-    last = latest_snapshot(spark, f"{root}/dim_healthcare")
-    if last is not None:
-        return spark.read.parquet(last).select(*HEALTHCARE_COLUMNS)
-    return load_healthcare(healthcare_view_job(spark, folder), f"{root}/dim_healthcare", FIRST_LOAD)
-
-
 def load_fact_appointments(spark: SparkSession, folder: str, load_ts: datetime = SECOND_LOAD) -> DataFrame:
-    """Load the appointment fact (appended by appointment_id) and quarantine failed lookups."""
-    root = warehouse_root(spark, folder)
-    healthcare = current_healthcare(spark, folder, root)
+    """Load dimensions and the appointment fact into an empty warehouse, and quarantine failed lookups."""
+    root = new_run(spark)
+    healthcare = load_healthcare(healthcare_view_job(spark, folder), f"{root}/dim_healthcare", FIRST_LOAD)
     facts, rejected = fact_appointments(appointments_view_job(spark, folder),
                                         patient_keys(_t(spark, folder, "patients")), healthcare, load_ts)
     return _load_fact(facts, rejected, f"{root}/fact_appointments", f"{root}/rejected_appointments",
@@ -297,8 +288,7 @@ def surrogate_keys_after_1000(spark: SparkSession, folder: str, after: int = 100
 def rerun_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Run the location dimension and both fact loads, then all three again as after a restart;
     report the row counts after each round."""
-    import uuid
-    root = zone(spark, f"runs/{uuid.uuid4().hex}")
+    root = new_run(spark)
     view_loc = location_view_job(spark, folder)
     patients = patient_keys(_t(spark, folder, "patients"))
     counts = {}

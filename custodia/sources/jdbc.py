@@ -24,7 +24,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
         bounds = spark.read.jdbc(
             url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
             properties=props).first()
-        lower_bound, upper_bound = bounds["lo"] or 0, bounds["hi"] or 0
+        lower_bound, upper_bound = bounds[0] or 0, bounds[1] or 0
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lower_bound),
                            upperBound=int(upper_bound) + 1, numPartitions=partitions, properties=props)
 
@@ -42,9 +42,9 @@ def extract_tables(spark: SparkSession, url: str, name_filter: str, raw_root: st
     catalog = spark.read.jdbc(url, catalog_query, properties=props)
     wanted = catalog.where(F.lower("table_name").contains(name_filter.lower())) if name_filter else catalog
     rows = []
-    for r in wanted.orderBy("table_name").collect():  # one row per table: the catalog, not the data
-        name = r["table_name"]
-        qualified = f'"{r["table_schema"]}"."{name}"' if r["table_schema"] else f'"{name}"'
+    # One row per table: the catalog, not the data. By position, as databases differ in the case of names.
+    for schema, name in wanted.orderBy("table_name").collect():
+        qualified = f'"{schema}"."{name}"' if schema else f'"{name}"'
         try:
             df = spark.read.jdbc(url, qualified, properties=props)
             target = f"{raw_root}/{name.replace(' ', '_')}"
@@ -52,5 +52,5 @@ def extract_tables(spark: SparkSession, url: str, name_filter: str, raw_root: st
             n = spark.read.parquet(target).count()
             rows.append((name, n, len(df.columns), "ok"))
         except Exception as exc:
-            rows.append((name, None, None, f"error: {exc}"[:1000]))
+            rows.append((name, None, None, f"error: {exc}"))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int, status string")

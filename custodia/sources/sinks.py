@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custodia.sources.tables import stored
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system (listed through Hadoop, so any scheme works)."""
@@ -15,13 +17,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table stored at `path`, or an empty one with `schema` when nothing was written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def truncate_load(df: DataFrame, path: str) -> DataFrame:
     """Replace the target's content with exactly the source rows; returns the target read back."""
     df.write.mode("overwrite").parquet(path)
@@ -31,17 +26,19 @@ def truncate_load(df: DataFrame, path: str) -> DataFrame:
 def append_load(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the source rows whose business key the target does not hold yet.
 
-    Rows already present keep their values, so re-running a load adds nothing. Returns the
-    target read back.
+    Rows already present keep their values, so re-running a load adds nothing, also after a first
+    load that was stopped before it wrote a row. Equal rows of the batch are added once; different
+    rows with the same key are an error. Returns the target read back.
     """
     spark = df.sparkSession
+    batch = stored(df.distinct(), "batch")
+    repeated = batch.groupBy(*keys).count().where("count > 1").drop("count").first()
+    if repeated is not None:
+        raise ValueError(f"different rows share the business key {repeated.asDict()}")
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys).distinct()
-        new_rows = df.join(existing, [*keys], "left_anti")
-        new_rows.write.mode("append").parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        batch = batch.join(spark.read.schema(df.schema).parquet(path).select(*keys), [*keys], "left_anti")
+    batch.select(*df.columns).write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_snapshot(df: DataFrame, root: str, version: int) -> str:

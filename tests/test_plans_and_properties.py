@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from custodia.operators import protect as X
 from custodia.operators import warehouse as W
+from custodia.operators.runlog import in_window
 from custodia.plans import profiling, protection, quality, runlog, warehouse
 
 KEY = base64.urlsafe_b64encode(bytes(range(32, 64))).decode()
@@ -29,7 +30,7 @@ def test_no_python_or_cartesian_nodes(spark, sf001, job):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = _plan(runlog.between(spark, sf001))
+    plan = _plan(in_window(runlog.events(spark, sf001), runlog.WINDOW_START, runlog.WINDOW_END))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
 
 
