@@ -39,7 +39,8 @@ def fingerprints(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
     runs = sorted({min(RUN, n) for n in lengths})
     rows = rows.select(key, *(F.coalesce(_slices("hashes", r, F.xxhash64), F.array()).alias(f"run{r}") for r in runs))
     kept = [F.coalesce(_slices(f"run{min(RUN, n)}", n - min(RUN, n) + 1, F.array_min), F.array()) for n in lengths]
-    return rows.select(key, F.explode(F.array_distinct(F.concat(*kept))).alias("print"))
+    # An outer explode, as before a plain one Spark would compute the array once more to look for empty ones.
+    return rows.select(key, F.explode_outer(F.array_distinct(F.concat(*kept))).alias("print")).where("print is not null")
 
 
 def windows(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
