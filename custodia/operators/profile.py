@@ -289,7 +289,8 @@ def approx_profile_cardinality(tables: Mapping[str, DataFrame], sketch_bits: int
 
     Cells are reshaped to (column id, value) and sketched per column: each task keeps one sketch per
     column and only sketches cross the shuffle, so memory is bounded by the column count. Columns with
-    fewer than 2^`sketch_bits` distinct values are exact; above, the error is about one per cent.
+    fewer than 2^`sketch_bits` distinct values are exact; above, the error is about one per cent. Values are
+    marked first, as sketches leave out empty text.
     """
     group = ["table_name", "column_name"]
     ids = _Ids(next(iter(tables.values())).sparkSession)
@@ -297,7 +298,7 @@ def approx_profile_cardinality(tables: Mapping[str, DataFrame], sketch_bits: int
              for name, df in tables.items() if df.columns]
     sketched = _union(parts).groupBy("_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits)).alias("approx_distinct"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "value"), sketch_bits)).alias("approx_distinct"),
     ).join(ids.names(), "_id").drop("_id")
     return _columns_frame(tables).join(sketched, group, "left").select(*group, *[
         F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "approx_distinct")
@@ -327,6 +328,33 @@ def profile_top_values(tables: Mapping[str, DataFrame], k: int = TOP_K, buckets:
         "table_name", "column_name", F.col("rank").cast("int"), "value", F.col("count").cast("long"))
 
 
+def profile_extreme_values(tables: Mapping[str, DataFrame], k: int = TOP_K) -> DataFrame:
+    """The k smallest and k largest distinct values of every column, with their counts.
+
+    Numbers are ordered by value; text, dates and times as text, which for the latter is their order in time.
+    As in `profile_top_values`, ranking runs in two stages, so that no task holds a whole column.
+    """
+    vc, ids = _value_counts_ids(tables)
+    numeric = [(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
+    spark = next(iter(tables.values())).sparkSession
+    kinds = spark.createDataFrame(numeric or [("", "")], "table_name string, column_name string").withColumn("numeric", F.lit(True))
+    # One row per column.
+    names = ids.names().join(F.broadcast(kinds), ["table_name", "column_name"], "left")
+    number = F.when(F.col("numeric"), F.col("value"))
+    # Exact digits decide between whole numbers that are equal as doubles.
+    keys = [number.try_cast("double"), number.try_cast("decimal(38,10)"), F.col("value")]
+    vc = vc.join(F.broadcast(names), "_id").where("numeric is null or value <> 'NaN'")
+    vc = vc.withColumns({f"_k{i}": key for i, key in enumerate(keys)})
+    vc = vc.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(max(64, int(spark.conf.get("spark.sql.shuffle.partitions"))))))
+    sides = []
+    for side, way in (("smallest", F.asc), ("largest", F.desc)):
+        order = [way(f"_k{i}") for i in range(len(keys))]
+        local = vc.withColumn("_r", F.row_number().over(Window.partitionBy("_id", "_b").orderBy(*order))).where(F.col("_r") <= k)
+        rank = F.row_number().over(Window.partitionBy("_id").orderBy(*order))
+        sides.append(local.withColumn("rank", rank).where(F.col("rank") <= k).withColumn("side", F.lit(side)))
+    return _union(sides).select("table_name", "column_name", "side", F.col("rank").cast("int"), "value", F.col("count").cast("long"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Numeric columns
 
@@ -556,6 +584,35 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
 
 
+def profile_pair_bins(tables: Mapping[str, DataFrame], bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Rows per combination of bins for every pair of numeric columns, with the bins of `profile_histogram`.
+
+    Each task counts at most `bins` x `bins` combinations a pair before anything is shuffled.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = numeric_columns(df)
+        if len(cols) < 2:
+            continue
+        # One row: the smallest and largest value of each column.
+        ends = df.agg(*(f(_c(c).cast("double")).alias(f"{f.__name__}{i}") for i, c in enumerate(cols) for f in (F.min, F.max))).first()
+
+        def place(i: int) -> Column:
+            low, high, x = ends[f"min{i}"], ends[f"max{i}"], _c(cols[i]).cast("double")
+            if low is None or low == high:
+                return F.when(x.isNotNull(), 1)
+            bin = F.least(F.floor((x - low) / ((high - low) / bins)) + 1, F.lit(bins)).cast("int")
+            return F.when(x.isNotNull(), bin)
+
+        placed = df.select(*(place(i).alias(f"b{i}") for i in range(len(cols))))
+        pairs = F.array(*(
+            F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"b{cols.index(a)}").alias("bin_a"),
+                     F.col(f"b{cols.index(b)}").alias("bin_b")) for a, b in _pairs(cols)))
+        parts.append(placed.select(F.lit(name).alias("table_name"), F.inline(pairs)).where("bin_a is not null and bin_b is not null"))
+    keys = ["table_name", "column_a", "column_b", "bin_a", "bin_b"]
+    return _union(parts).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
 def _pearson(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Pearson correlation of every pair of numeric columns, from one aggregate per table."""
     parts = []

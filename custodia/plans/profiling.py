@@ -54,6 +54,14 @@ def approx_profile_cardinality(spark, folder):
     return P.approx_profile_cardinality(all_tables(spark, folder))
 
 
+def profile_extreme_values(spark, folder):
+    return P.profile_extreme_values(all_tables(spark, folder))
+
+
+def profile_pair_bins(spark, folder):
+    return P.profile_pair_bins(all_tables(spark, folder))
+
+
 def profile_numeric(spark, folder):
     return P.profile_numeric(all_tables(spark, folder))
 
