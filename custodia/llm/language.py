@@ -21,6 +21,8 @@ from custodia.llm.words import mix, text_slices
 
 # Lengths of the n-grams in bytes, and the number of places that they are hashed to.
 GRAMS, PLACES = (1, 2, 3), 4096
+# Texts whose counts are held at once, which bounds the memory for short ones.
+ROWS_AT_ONCE = 256
 BITS = 15
 # Below this lead in probability the second best language is too near.
 CLEAR_LEAD = 0.2
@@ -41,7 +43,7 @@ class Model(NamedTuple):
 def gram_shares(column: pa.Array) -> np.ndarray:
     """A row of PLACES values per text: how often each n-gram occurs, damped and scaled to length one."""
     out = [np.zeros((0, PLACES), np.float32)]
-    for _, data, offsets in text_slices(column):
+    for _, data, offsets in text_slices(column, rows=ROWS_AT_ONCE):
         texts = len(offsets) - 1
         row = np.repeat(np.arange(texts) * PLACES, np.diff(offsets))
         letters, counts = _LETTER[data], np.zeros(texts * PLACES)

@@ -54,8 +54,10 @@ VISIBLE = alphabet(bytes([0x20, *range(0x09, 0x0E)]))
 LETTERS = alphabet(bytes(b for b in range(0x80) if not chr(b).isalpha()))
 
 
-def text_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about `size` bytes.
+def text_slices(
+    column: pa.Array, size: int = _SLICE_BYTES, rows: int = 1 << 20
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of at most `rows` rows and about `size` bytes.
 
     Gives each run's first row, its bytes and the offsets of its texts. Null reads as the empty text.
     """
@@ -65,6 +67,7 @@ def text_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[in
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        end = min(end, first + rows)
         yield first, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
