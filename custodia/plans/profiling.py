@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import profile as P
 from custodia.plans.hospital import ALL_TABLES
-from custodia.sources.tables import open_parquet, read_parquet_tables
+from custodia.sources.tables import open_parquet, read_parquet_tables, stored
 
 # Tables whose date-like columns the date profile covers.
 DATETIME_TABLES = ("doctors", "rooms", "patients", "admissions", "appointments", "run_events")
@@ -113,23 +113,42 @@ highly_correlated: |Pearson| over 0.9 with another column of the table."""
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The full profile, one row per column: kind, cardinality, moments, quantiles, text and date
-    figures, plus alerts (see ALERT_RULES)."""
+    """The full profile, one row per column: kind, cardinality, moments, quantiles, histogram, top values,
+    text and date figures, correlations and alerts (see ALERT_RULES).
+
+    What concerns a whole table (which columns are null together, how many rows are copies) stands in each
+    of its rows.
+    """
     tables = all_tables(spark, folder)
     keys = ["table_name", "column_name"]
-    card = P.profile_cardinality(tables)
-    kinds = P.profile_types(tables, distinct=card)
+    card = stored(P.profile_cardinality(tables), "cardinality")
+    kinds = stored(P.profile_types(tables, distinct=card), "kinds")
+    dated = {name: [] for name in tables}
+    for r in kinds.where("kind = 'datetime'").collect():  # one row per column
+        dated[r.table_name].append(r.column_name)
+    listed = lambda rows, name, by, *columns: rows.groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
+    histogram = listed(P.profile_histogram(tables), "histogram", keys, "bin", "lower", "upper", "count")
+    top = listed(P.profile_top_values(tables), "top_values", keys, "rank", "value", "count")
+    dates = P.profile_datetime(tables, dated).select(*keys, "min_ts", "max_ts", "distinct_days")
+    patterns = listed(P.profile_missing_patterns(tables), "missing_patterns", keys[:1], "null_columns", "row_count")
+    copies = P.profile_duplicate_rows(tables).select("table_name", "extra_copies")
     card = card.drop("distinct_count")
     num = P.profile_numeric(tables).select(*keys, "mean", "stddev", "skewness", "kurtosis", "zeros",
                                            F.col("n").alias("numeric_n"))
     quant = P.approx_profile_quantiles(tables).select(*keys, "min", "p25", "p50", "p75", "max")
     text = P.profile_text(tables).select(*keys, "mean_length", "max_length", "words")
-    corr = P.profile_correlations(tables, spearman=False)
+    corr = stored(P.profile_correlations(tables, spearman=False), "correlations").where("pearson is not null")
+    turned = corr.select("table_name", F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pearson")
+    related = corr.select(*turned.columns).union(turned).withColumnsRenamed({"column_a": "column_name", "column_b": "other"})
+    related = listed(related, "correlations", keys, "other", "pearson")
     strong = corr.where(F.abs("pearson") > 0.9)
     correlated = strong.select("table_name", F.col("column_a").alias("column_name")).unionByName(
         strong.select("table_name", F.col("column_b").alias("column_name"))).distinct().withColumn("_corr", F.lit(True))
     j = (kinds.join(card, keys, "left").join(num, keys, "left").join(quant, keys, "left")
-         .join(text, keys, "left").join(correlated, keys, "left"))
+         .join(text, keys, "left").join(correlated, keys, "left").join(histogram, keys, "left").join(top, keys, "left")
+         .join(dates, keys, "left").join(related, keys, "left").join(patterns, "table_name", "left")
+         .join(copies, "table_name", "left"))
     filled = F.col("row_count") - F.col("null_count")
     alerts = F.filter(F.array(
         F.when(F.col("kind") == "empty", F.lit("empty")),
@@ -144,7 +163,8 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     ), lambda a: a.isNotNull())
     return j.select(*keys, "kind", "row_count", "null_count", "distinct_count", "distinct_share", "unique_count",
                     "missing_share", "mean", "stddev", "skewness", "kurtosis", "zeros", "min", "p25", "p50", "p75",
-                    "max", "mean_length", "max_length", "words", alerts.alias("alerts"))
+                    "max", "mean_length", "max_length", "words", "min_ts", "max_ts", "distinct_days", "histogram", "top_values",
+                    "correlations", "missing_patterns", "extra_copies", alerts.alias("alerts"))
 
 
 # Independent DuckDB statements of the profiles, used as expected results in tests. CELLS is every

@@ -15,7 +15,7 @@ from custodia.operators import protect as X
 from custodia.operators.warehouse import Target, conform
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS
 from custodia.plans.protection import HOSPITAL_POLICY, protection_key
-from custodia.sources.tables import open_parquet, read_parquet_tables, zone
+from custodia.sources.tables import open_parquet, read_parquet_tables, stored, zone
 
 MONEY = "decimal(18,2)"
 
@@ -112,8 +112,9 @@ def conform_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, folder: str, staging_root: str | None = None,
                  quarantine_root: str | None = None) -> DataFrame:
-    """Refresh the eleven staging tables from the protected clinical tables.
+    """Refresh the eleven staging tables from protected copies of the clinical tables.
 
+    The copies are written once, so that no value is encrypted again for the rejected rows.
     Returns per table the source, loaded and rejected row counts (counted while writing).
     """
     staging_root = staging_root or zone(spark, "staging")
@@ -122,7 +123,7 @@ def load_staging(spark: SparkSession, folder: str, staging_root: str | None = No
 
     def one(item):
         name, df = item
-        secured = X.apply_policy(df, STAGING_POLICY, key)
+        secured = stored(X.apply_policy(df, STAGING_POLICY, key), f"secured-{name}")
         good, rejected = conform(secured, staging_targets(name, secured), "reject")
         loaded, bad = Observation(f"loaded_{name}"), Observation(f"rejected_{name}")
         good.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{staging_root}/{name}")
