@@ -774,3 +774,41 @@ def profile_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.coalesce(F.col("max_copies"), F.lit(0)).cast("long").alias("max_copies"),
         ))
     return _union(parts)
+
+
+# ---------------------------------------------------------------------------------------------
+# Alerts
+
+MISSING_ALERT, ZEROS_ALERT, SKEW_ALERT, CORRELATION_ALERT = 0.01, 0.01, 20, 0.5
+
+
+def profile_alerts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column and alert that applies, with the figure that raised it.
+
+    constant, unique, missing, zeros, skewed and high_cardinality concern the column alone. For
+    high_correlation, `related` names all columns of the table that reach CORRELATION_ALERT with this one,
+    by rank correlation or Cramér's V, in schema order.
+    """
+    keys = ["table_name", "column_name"]
+    columns = _columns_frame(tables)
+    numbers = profile_numeric(tables).select(*keys, "zeros", "skewness")
+    own = columns.join(profile_cardinality(tables), keys).join(numbers, keys, "left")
+    distinct, text = F.col("distinct_count"), F.col("type") == "string"
+    alert = lambda name, value, when: F.when(when, F.struct(F.lit(name).alias("alert"), value.cast("double").alias("value")))
+    zeros = F.col("zeros") / F.col("row_count")
+    own = own.select(*keys, F.inline(F.array_compact(F.array(
+        alert("constant", distinct, distinct == 1),
+        alert("unique", distinct, (distinct > 0) & (distinct == F.col("row_count") - F.col("null_count"))),
+        alert("missing", F.col("missing_share"), F.col("missing_share") > MISSING_ALERT),
+        alert("zeros", zeros, zeros > ZEROS_ALERT),
+        alert("skewed", F.col("skewness"), F.abs("skewness") > SKEW_ALERT),
+        alert("high_cardinality", distinct, text & (distinct > CATEGORICAL_MAX_DISTINCT)),
+    )))).withColumn("related", F.lit(None).cast("array<string>"))
+    pairs = profile_correlations(tables).select("table_name", "column_a", "column_b", F.abs("spearman").alias("v")).union(
+        profile_cramers_v(tables).select("table_name", "column_a", "column_b", "cramers_v"))
+    pairs = pairs.where(F.col("v") >= CORRELATION_ALERT)
+    pairs = pairs.union(pairs.select("table_name", "column_b", "column_a", "v")).toDF(*keys, "other", "value")
+    place = columns.select("table_name", F.col("column_name").alias("other"), "position")
+    related = F.transform(F.array_sort(F.collect_set(F.struct("position", "other"))), lambda x: x["other"])
+    linked = pairs.join(place, ["table_name", "other"]).groupBy(*keys).agg(F.max("value").alias("value"), related.alias("related"))
+    return own.unionByName(linked.withColumn("alert", F.lit("high_correlation"))).select(*keys, "alert", "value", "related")

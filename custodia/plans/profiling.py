@@ -54,6 +54,10 @@ def approx_profile_cardinality(spark, folder):
     return P.approx_profile_cardinality(all_tables(spark, folder))
 
 
+def profile_alerts(spark, folder):
+    return P.profile_alerts(all_tables(spark, folder))
+
+
 def profile_extreme_values(spark, folder):
     return P.profile_extreme_values(all_tables(spark, folder))
 

@@ -139,3 +139,15 @@ def test_missing_patterns_and_duplicates(tables):
     dup = {r.table_name: r for r in P.profile_duplicate_rows(tables).collect()}
     assert (dup["t1"].distinct_rows, dup["t1"].duplicated_values, dup["t1"].extra_copies, dup["t1"].max_copies) == (6, 1, 1, 2)
     assert (dup["t2"].row_count, dup["t2"].max_copies) == (0, 0)
+
+
+def test_alerts(spark):
+    rows = [(i, 7, i % 3 if i % 3 else 0, None if i % 4 == 0 else f"w{i}", "a" if i % 2 else "b", "x" if i % 2 else "y") for i in range(120)]
+    df = spark.createDataFrame(rows, "id long, same int, few int, words string, kind string, twin string")
+    found = {(r.column_name, r.alert): r for r in P.profile_alerts({"t": df}).collect()}
+    assert set(found) == {
+        ("id", "unique"), ("same", "constant"), ("few", "zeros"), ("words", "missing"), ("words", "unique"),
+        ("words", "high_cardinality"), ("kind", "high_correlation"), ("twin", "high_correlation"),
+    }
+    assert found["few", "zeros"].value == 40 / 120 and found["words", "missing"].value == 0.25
+    assert found["kind", "high_correlation"].related == ["twin"] and found["twin", "high_correlation"].related == ["kind"]
