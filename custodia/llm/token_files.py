@@ -2,11 +2,13 @@
 
 A folder holds one set of files per part, in ascending order of document ids:
 
-- `part-00000.tokens`: the ids of all its documents, as little-endian unsigned 32-bit integers;
+- `part-00000.tokens`: the ids of all its documents, as little-endian unsigned integers of 16 bits, or of 32 if the
+  vocabulary needs them;
 - `part-00000.offsets`: where each document's ids begin in it, and the end, as unsigned 64-bit integers;
 - `part-00000.docs`: the documents' own ids, as signed 64-bit integers (null is the smallest).
 
-The Parquet table `parts` has a row per part with its base: the number of ids in all parts before it.
+The Parquet table `parts` has a row per part with the bytes of an id and its base: the number of ids in all parts
+before it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +51,9 @@ def encode_texts(column: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndar
             known.clear()
             new = spans
         found = tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-        known.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(new, found))
+        ids = [e.ids for e in found]
+        flat, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), np.cumsum([0, *map(len, ids)]) * 4
+        known.update((s, flat[a:b]) for s, a, b in zip(new, ends[:-1].tolist(), ends[1:].tolist()))
         return [known[s] for s in spans]
 
     return encode_spans(column, encode)
@@ -66,6 +71,7 @@ def write_tokens(
     order = ["doc_id", F.xxhash64("text")]
     rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    width = 2 if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
@@ -76,7 +82,7 @@ def write_tokens(
         with files.open_output_stream(f"{name}.tokens.{attempt}") as out:
             for batch in batches:
                 found, offsets = encode_texts(batch.column("text"), shared.value)
-                out.write(np.insert(found, offsets[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(found, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
                 sizes.append(np.diff(offsets) + 1)
         sizes = np.concatenate([[0], *sizes]).astype("<u8")
@@ -91,7 +97,7 @@ def write_tokens(
     counted.write.parquet(f"{folder}/counts")
     # One row per part: small enough for a single running sum.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counted = docs.sparkSession.read.parquet(f"{folder}/counts")
+    counted = docs.sparkSession.read.parquet(f"{folder}/counts").withColumn("width", F.lit(width))
     counted.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))).write.parquet(f"{folder}/parts")
     return docs.sparkSession.read.parquet(f"{folder}/parts")
 
@@ -109,21 +115,23 @@ def map_file(folder: str, name: str, kind: str) -> np.ndarray:
 
 
 def read_documents(parts: DataFrame, folder: str) -> DataFrame:
-    """Per document of the files: doc_id, start (ids before it in all parts), n_tokens and the crc32 of its ids."""
+    """Per document of the files: doc_id, start (ids before it in all parts), n_tokens and ids_crc32.
+
+    The latter is the crc32 of its ids as little-endian unsigned 32-bit integers, whatever their width in the file.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                name = f"part-{row['part']:05d}"
-                tokens, offsets, docs = (
-                    map_file(folder, f"{name}.{kind}", kind_of) for kind, kind_of in (("tokens", "<u4"), ("offsets", "<u8"), ("docs", "<i8"))
-                )
+                name, width = f"part-{row['part']:05d}", row["width"]
+                kinds = (("tokens", f"<u{width}"), ("offsets", "<u8"), ("docs", "<i8"))
+                tokens, offsets, docs = (map_file(folder, f"{name}.{kind}", values) for kind, values in kinds)
                 offsets = offsets.astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(np.array(docs), mask=np.array(docs) == NO_ID),
                     "start": offsets[:-1] + row["base"],
                     "n_tokens": np.diff(offsets),
-                    "ids_crc32": pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64()),
+                    "ids_crc32": pa.array([zlib.crc32(tokens[a:b].astype("<u4")) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64()),
                 })
 
     dealt = parts.repartition(max(1, parts.count()), "part")
