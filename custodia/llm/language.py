@@ -59,8 +59,13 @@ def gram_shares(column: pa.Array) -> np.ndarray:
 
 
 def codewords(languages: int, bits: int = BITS, draws: int = 2000) -> np.ndarray:
-    """The draw of random codewords whose two nearest are farthest apart, with no bit equal for all."""
+    """The draw of random codewords whose two nearest are farthest apart, with no bit equal for all.
+
+    Two languages get a word and its complement, which hardly any draw would give.
+    """
     rng, best, apart = np.random.default_rng(17), np.ones((languages, bits)), -1
+    if languages == 2:
+        return np.outer([1.0, -1.0], rng.choice([-1.0, 1.0], bits))
     for _ in range(draws if languages > 1 else 0):
         codes = rng.choice([-1.0, 1.0], (languages, bits))
         distance = (bits - codes @ codes.T) / 2 + bits * np.eye(languages)

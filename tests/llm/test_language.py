@@ -47,3 +47,9 @@ def test_one_language_or_none(spark):
     assert {r.lang_pred for r in L.identify(docs, L.fit_documents(docs)).collect()} == {"xx"}
     assert {r.lang_pred for r in L.identify(docs, L.fit_documents(docs.limit(0))).collect()} == {"und"}
     assert L.identify(docs.limit(0), L.fit_documents(docs)).count() == 0
+
+
+def test_two_languages(spark, rows):
+    docs = spark.createDataFrame([r for r in rows if r[2] in ("aa", "bb")], "doc_id long, text string, lang string")
+    found = L.identify(docs, L.fit_documents(docs, limit=100)).collect()
+    assert np.mean([r.lang_pred == r.doc.lang for r in found]) > 0.97
