@@ -64,8 +64,8 @@ def contamination(
 ) -> DataFrame:
     """How much of each document stands in a window of `window` words that it shares with an item.
 
-    Returns per row of `docs`: key (see `row_key`), doc_id, n_words, n_hit (words inside a shared window)
-    and item_ids (the items with such windows, as strings in order). An item with fewer words is one
+    Returns per row of `docs`: key (see `row_key`), doc_id, n_words, n_hit (words inside a shared window),
+    longest (words of the longest such window) and item_ids (the items with such windows, as strings in order). An item with fewer words is one
     window. Documents and items without words, and items without an id, match nothing.
     """
     known = items.select(F.col(item_id).cast("string").alias("item"), words(item_text).alias("words"))
@@ -87,6 +87,7 @@ def contamination(
     hits = hits.join(stored(own, "windows"), ["length", "window"])
     found = hits.groupBy("key").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)"))))).alias("n_hit"),
+        F.max("length").alias("longest"),
         F.sort_array(F.collect_set("item")).alias("item_ids"),
     )
     return (
@@ -95,14 +96,22 @@ def contamination(
         .select(
             "key", "doc_id", "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("longest", F.lit(0)).cast("long").alias("longest"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         )
     )
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that share no window with an item, with all their columns."""
-    found = contamination(docs, items, doc_id, text).where("n_hit > 0").select(F.col("key").alias("_hit")).distinct()
+def without_contaminated(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 10, share: float = 0.5
+) -> DataFrame:
+    """The documents that share no `window` words in a row with an item, with all their columns.
+
+    Items with fewer words also stand in harmless texts; a document goes if shared passages make up `share` of it.
+    """
+    found = contamination(docs, items, doc_id, text, window=window)
+    found = found.where((F.col("longest") >= window) | (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words")))
+    found = found.select(F.col("key").alias("_hit")).distinct()
     found = broadcast_if_small(stored(found, "contaminated"))
     return docs.join(found, row_key(doc_id, text) == found["_hit"], "left_anti")
 

@@ -54,3 +54,9 @@ def test_clean_documents_stay_whole(spark):
     assert sorted(r.key for r in c.without_contaminated(docs, items).collect()) == ["a", "c"]
     assert c.without_contaminated(docs, items.limit(0)).count() == 3
     assert c.contamination(docs.limit(0), items).count() == 0
+
+
+def test_short_items_must_fill_a_document(spark):
+    docs = spark.createDataFrame([(1, "and they said yes to all of it"), (2, "Yes!"), (3, "what is it called then")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "what is it called")], "item_id long, text string")
+    assert [r.doc_id for r in c.without_contaminated(docs, items).collect()] == [1]
