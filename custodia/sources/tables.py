@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,39 @@ def zone(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/{name}"
 
 
+# Folders written by `stored` that still exist, by the tables read from them.
+_STORED: dict[int, str] = {}
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` computed once, written to a new folder of the work area and read back.
 
     Cuts the lineage like a checkpoint, but evaluates the plan only once; the files outlive lost
-    executors.
+    executors. They are deleted when the session's JVM ends, also after a failed job, or earlier
+    by `discard`.
     """
-    path = zone(df.sparkSession, f"stored/{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = zone(spark, f"stored/{name}-{uuid.uuid4().hex}")
+    files, hpath = _hadoop_path(spark, path)
+    try:
+        df.write.parquet(path)
+    finally:
+        files.deleteOnExit(hpath)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STORED[id(table)] = path
+    weakref.finalize(table, _STORED.pop, id(table), None)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned and that no later step reads; others are left alone."""
+    for table in tables:
+        path = _STORED.pop(id(table), None)
+        if path is not None:
+            files, hpath = _hadoop_path(table.sparkSession, path)
+            files.delete(hpath, True)
