@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.llm.linking import broadcast_if_small
 from custodia.sources.tables import discard, stored, zone
 
 # Records of one payload that a task should meet at most when payloads are joined again.
@@ -95,11 +96,12 @@ def write_archive(
         "record", header.alias("header"), F.when(F.col("n").isNotNull(), F.col("digest")).alias("digest"),
         F.pmod(F.xxhash64("place"), shares).cast("int").alias("share"), "place",
     )
-    kept = groups.select(F.col("first.place").alias("place"), shares.alias("shares")).distinct()
-    rows.join(kept, "place").select("digest", "payload", "shares").write.parquet(f"{folder}/payloads")
+    kept = stored(groups.select(F.col("first.place").alias("place"), shares.alias("shares")).distinct(), "first-records")
+    # With this few first records, the payloads are picked where they lie instead of being shuffled.
+    rows.join(broadcast_if_small(kept), "place").select("digest", "payload", "shares").write.parquet(f"{folder}/payloads")
     short = rows.where(F.col("size") < shortest).select("place", F.col("payload").alias("short"))
     found.join(short, "place", "left").drop("place").write.parquet(f"{folder}/records")
-    discard(rows, counted)
+    discard(rows, counted, kept)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
