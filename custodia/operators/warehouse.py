@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.datetime import parse_utc_text
 from custodia.operators.ordering import number_rows
+from custodia.sources.tables import stored
 
 VALIDITY = ["start_date", "end_date", "is_current", "is_inferred"]
 
@@ -226,14 +227,18 @@ def apply_changes(
     type2: current version closed at `load_ts` and a new version with all incoming values;
     type1: type-1 attributes overwritten on the current version; unchanged: nothing. Inserted
     rows take keys after the largest existing key in business-key order. Members absent from
-    the batch stay as they are, so a replayed batch changes nothing.
+    the batch stay as they are, so a replayed batch changes nothing: `dimension` itself is returned then.
     """
     batch = one_per_key(incoming, spec, order_by)
-    classified = scd_classify(batch, dimension, spec)
+    classified = scd_classify(batch, dimension, spec).where("change not in ('unchanged', 'fixed')")
+    # The comparison is made once; what it found is read for updates and for inserts.
+    classified = stored(classified, "changes")
+    if classified.isEmpty():
+        return dimension
     ts = F.lit(load_ts).cast("timestamp")
     history = dimension.where(F.col("end_date").isNotNull()).select(*spec.columns)
     current = dimension.where(F.col("end_date").isNull())
-    changes = classified.where(F.col("change").isin("inferred", "type2", "type1")).select(
+    changes = classified.where(F.col("change") != "new").select(
         F.col("current_key").alias("_k"), F.col("change").alias("_change"),
         *[F.col(a).alias(f"_new_{a}") for a in spec.attributes])
     j = current.join(changes, current[spec.key] == changes["_k"], "left")

@@ -168,14 +168,18 @@ HEALTHCARE_COLUMNS = ["healthcare_key", "doctor_id", "doctor_name", "specialty",
 def load_dimension(rows: DataFrame, root: str, spec: W.DimensionSpec, load_ts: datetime,
                    inferred_keys: DataFrame | None = None, order_by=None) -> DataFrame:
     """Apply one batch to the newest snapshot of a dimension and write the result as a new
-    snapshot, which is read back and returned. The first batch is an initial load."""
+    snapshot, which is read back and returned. The first batch is an initial load. A batch that
+    changes nothing writes nothing."""
     spark = rows.sparkSession
     last = latest_snapshot(spark, root)
     if last is None:
         first = W.one_per_key(rows, spec, order_by) if order_by else rows
         new = W.initial_load(first, spec, load_ts, inferred_keys=inferred_keys)
     else:
-        new = W.apply_changes(spark.read.parquet(last), rows, spec, load_ts, order_by)
+        dimension = spark.read.parquet(last)
+        new = W.apply_changes(dimension, rows, spec, load_ts, order_by)
+        if new is dimension:
+            return dimension
     path = write_snapshot(new.select(*spec.columns), root, int(load_ts.timestamp() * 1000))
     return spark.read.parquet(path)
 
