@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodia.functions import fernet
 from custodia.operators import protect as X
+from custodia.operators.rotation import read_secured, rotate_key
 from custodia.operators.runlog import log_event
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS, REVEAL_ROLES, USER_ROLES
-from custodia.sources.sinks import path_exists
 from custodia.sources.tables import open_parquet, read_parquet_tables, zone
 
 KEY_CONF = "custodia.protection.key"
@@ -18,19 +18,14 @@ HOSPITAL_POLICY = X.Policy(masked=MASKED_COLUMNS, encrypted=ENCRYPTED_COLUMNS)
 
 
 def protection_key(spark: SparkSession) -> str:
-    """The Fernet key: `custodia.protection.key` if set, else the one kept in the work area.
+    """The Fernet key in `custodia.protection.key`, to be set from a secret store.
 
-    The first use without a configured key makes one and stores it there, so that later sessions can still
-    decrypt what this one writes. Set the key from a secret store where the work area is not private.
+    It is never written anywhere: whoever can read the secured data must not find the key beside it.
     """
     key = spark.conf.get(KEY_CONF, None)
-    if key:
-        return key
-    kept = zone(spark, "protection-key")
-    if not path_exists(spark, f"{kept}/_SUCCESS"):
-        new = spark.createDataFrame([(fernet.new_key(),)], "value string")
-        new.coalesce(1).write.mode("errorifexists").text(kept)
-    return spark.read.text(kept).first()["value"]
+    if not key:
+        raise ValueError(f"set {KEY_CONF} to a Fernet key; custodia.functions.fernet.new_key() makes one")
+    return key
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,6 +67,19 @@ def secure_clinical_tables(spark: SparkSession, folder: str, user: str = "system
     return spark.createDataFrame(rows, manifest.schema)
 
 
+def rotate_zone_key(spark: SparkSession, secured: str, tables: Sequence[str], old_key: str, new_key: str,
+                    audit: str | None = None, user: str = "system") -> DataFrame:
+    """Replace the key of the named tables of a secured zone and audit it once (`rotate_key`).
+
+    Returns what became of the values of every encrypted column. Give the job `new_key` only afterwards; if it was
+    stopped, run it again with the same keys.
+    """
+    encrypted = {t: HOSPITAL_POLICY.encrypted_in(read_secured(spark, secured, t)) for t in tables}
+    report = rotate_key(spark, secured, {t: columns for t, columns in encrypted.items() if columns}, old_key, new_key)
+    X.log_action(spark, audit or zone(spark, "audit"), user, "rotate_key")
+    return report
+
+
 def reveal_patients(spark: SparkSession, folder: str, user: str = "doctor") -> DataFrame:
     """Up to ten decrypted secured patients for a doctor; nothing for other roles. Audited."""
     key = protection_key(spark)

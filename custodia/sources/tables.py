@@ -24,11 +24,14 @@ def read_parquet_tables(spark: SparkSession, folder: str, names: Iterable[str])
 def workspace(spark: SparkSession) -> str:
     """Root folder for the zones this library writes (raw, secured, reports, staging, ...).
 
-    `custodia.workspace` if set, else the cluster's `spark.checkpoint.dir`, else a folder in the
-    session's warehouse. All three are storage that every executor and the driver can reach.
+    `custodia.workspace` if set, else the cluster's `spark.checkpoint.dir`: storage that every
+    executor and the driver can reach. Without either, a local session uses its warehouse folder;
+    on a cluster that folder may be the driver's own disk, so an error is raised.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     root = root or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all machines share")
     root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/custodia"
     return root.rstrip("/")
 
@@ -74,3 +77,9 @@ def discard(*tables: DataFrame) -> None:
         if path is not None:
             files, hpath = _hadoop_path(table.sparkSession, path)
             files.delete(hpath, True)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in the same run."""
+    files, hpath = _hadoop_path(spark, path)
+    files.delete(hpath, True)

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from custodia.functions import fernet
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        .config("custodia.protection.key", fernet.new_key())
         .config("custodia.workspace", os.path.join(scratch, "work"))
         .getOrCreate()
     )
