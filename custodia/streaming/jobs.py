@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custodia.functions.datetime import utc_date
-from custodia.functions.numbers import ratio, ratio_half_up
 from custodia.operators import protect as X
-from custodia.operators.quality import CHECK_COLUMNS, FAIL, PASS, Thresholds, null_cells
 from custodia.operators.runlog import EVENT_COLUMNS, read_log, write_log
 from custodia.operators.warehouse import DimensionSpec
 
@@ -96,73 +93,6 @@ def read_daily_status(spark: SparkSession, updates_path: str) -> DataFrame:
         F.when(F.col("s.failed_count") > 0, "failed").otherwise("success").alias("status"))
 
 
-# ---------------------------------------------------------------------------------------------
-# Quality checks over everything received so far
-
-
-def check_partials_stream(stream: DataFrame, table: str, key: str, foreign_keys: Mapping[str, str],
-                          partials_path: str, checkpoint: str):
-    """Per micro-batch partial aggregates for the checks of one streamed table.
-
-    Each batch writes, under its batch id, the row count and null cells, the row count per key
-    value and the row count per foreign-key value. Totals over all batches give the checks for
-    everything received; a replayed batch overwrites its own partials, so nothing counts twice.
-    """
-    width = len(stream.columns)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        base = f"{partials_path}/{table}"
-        batch.agg(F.count(F.lit(1)).alias("rows"), F.sum(null_cells(batch)).alias("nulls")).select(
-            "rows", F.coalesce("nulls", F.lit(0)).alias("nulls"), F.lit(width).alias("width")).write.mode(
-            "overwrite").parquet(f"{base}/cells/batch_id={batch_id}")
-        batch.groupBy(F.col(key).cast("string").alias("k")).agg(F.count(F.lit(1)).alias("n")).write.mode(
-            "overwrite").parquet(f"{base}/keys/batch_id={batch_id}")
-        for column in foreign_keys:
-            batch.groupBy(F.col(column).cast("string").alias("v")).agg(F.count(F.lit(1)).alias("n")).write.mode(
-                "overwrite").parquet(f"{base}/fk_{column}/batch_id={batch_id}")
-
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-
-
-def _rows(df: DataFrame, table: str, metric: str, limit: float) -> DataFrame:
-    errors, total = F.coalesce(F.col("errors"), F.lit(0)), F.coalesce(F.col("total"), F.lit(0))
-    return df.select(
-        F.lit(table).alias("table"), F.lit(metric).alias("metric"), errors.cast("long").alias("error_count"),
-        total.cast("long").alias("total"), ratio_half_up(errors, total, 4).alias("error_rate"),
-        F.when(ratio(errors, total) > F.lit(limit), FAIL).otherwise(PASS).alias("status"))
-
-
-def streamed_checks(spark: SparkSession, partials_path: str, table: str,
-                    foreign_keys: Mapping[str, tuple[str, DataFrame | None]],
-                    thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Completeness, uniqueness and foreign-key rows for a streamed table from its partials.
-
-    `foreign_keys` maps a column to (parent key column, parent DataFrame); a parent of None
-    means the parent is itself streamed and its received keys are used.
-    """
-    base = f"{partials_path}/{table}"
-    cells = spark.read.parquet(f"{base}/cells").agg(
-        F.sum("nulls").alias("errors"), (F.sum("rows") * F.max("width")).alias("total"))
-    keys = spark.read.parquet(f"{base}/keys").groupBy("k").agg(F.sum("n").alias("n"))
-    uniq = keys.agg(F.count_if(F.col("n") > 1).alias("errors"), F.sum("n").alias("total"))
-    out = _rows(cells, table, "completeness", thresholds.max_null_rate).unionByName(
-        _rows(uniq, table, "uniqueness", thresholds.uniqueness))
-    for column, (parent_key, parent) in foreign_keys.items():
-        values = spark.read.parquet(f"{base}/fk_{column}").groupBy("v").agg(F.sum("n").alias("n"))
-        parent_keys = parent.select(F.col(parent_key).cast("string").alias("pk")).where("pk IS NOT NULL").distinct()
-        j = values.join(parent_keys, values["v"] == parent_keys["pk"], "left")
-        agg = j.agg(F.sum(F.when(F.col("pk").isNull(), F.col("n")).otherwise(0)).alias("errors"),
-                    F.sum("n").alias("total"))
-        out = out.unionByName(_rows(agg, table, f"fk_{column}", thresholds.foreign_key))
-    return out.select(*CHECK_COLUMNS)
-
-
-def received_keys(spark: SparkSession, partials_path: str, table: str, key: str) -> DataFrame:
-    """The distinct key values received so far for a streamed table, under the name `key`."""
-    return spark.read.parquet(f"{partials_path}/{table}/keys").select(F.col("k").alias(key)).where(
-        F.col(key).isNotNull()).distinct()
-
-
 # ---------------------------------------------------------------------------------------------
 # Dimension upserts
 
