@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from custodia.sources.tables import stored
 
 
-def _in_ranges(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+def in_ranges(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
     """The rows with `_range`, a number that rises with `order`; evaluated once."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return stored(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranges")
@@ -32,7 +32,7 @@ def number_rows(
 ) -> DataFrame:
     """Add `name` = start + 1, 2, ... in ascending `order`, which must be a total order
     (no two rows equal on all order columns)."""
-    placed = _in_ranges(df, order, partitions)
+    placed = in_ranges(df, order, partitions)
     # One row per range.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
@@ -57,7 +57,7 @@ def cumulative_counts(
     ranges of (group, value), so no task holds a whole large group.
     """
     group = list(group)
-    placed = _in_ranges(counts, [*group, value], partitions)
+    placed = in_ranges(counts, [*group, value], partitions)
     local = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Ranges follow each other, so there are at most as many rows as groups and ranges together.
