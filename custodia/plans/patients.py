@@ -1,10 +1,11 @@
-"""The history of every patient, rebuilt from timed registrations."""
+"""Who the patients are: their history from timed registrations, and people registered twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from custodia.operators.linkage import Attribute, link_records
 from custodia.sources.tables import open_parquet, stored, zone
 
 FIXED = ("first_name", "last_name", "date_of_birth", "gender")
@@ -41,3 +42,32 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
     versions, rejected = patient_versions(open_parquet(spark, f"{folder.rstrip('/')}/registrations.parquet"))
     rejected.write.mode("overwrite").parquet(zone(spark, "quarantine/registrations"))
     return versions
+
+
+def _initial(a, b):
+    """One name is only the first letter of the other, or one letter differs."""
+    return ((F.least(F.length(a), F.length(b)) == 1) & (F.left(a, F.lit(1)) == F.left(b, F.lit(1)))) | (F.levenshtein(a, b) <= 1)
+
+
+PERSON = (
+    Attribute("first_name", _initial), Attribute("last_name", lambda a, b: F.levenshtein(a, b) <= 2), Attribute("date_of_birth"),
+    Attribute("phone"), Attribute("address"), Attribute("gender"),
+)
+# Two records of one person agree in both attributes of at least one of these, unless nearly everything differs.
+PERSON_BLOCKS = (("phone", "date_of_birth"), ("phone", "last_name"), ("phone", "first_name"), ("date_of_birth", "last_name"),
+                 ("date_of_birth", "first_name"), ("address", "first_name"), ("address", "date_of_birth"))
+
+
+def registered_twice(patients: DataFrame) -> DataFrame:
+    """Pairs of patient ids that likely belong to one person: (patient_id, other_id, probability).
+
+    A patient's rows are taken together first, the greatest value of each attribute counting. Names and addresses are
+    compared without case and outer blanks, phones by their digits, genders by their first letter.
+    """
+    plain = lambda c: F.nullif(F.lower(F.trim(c)), F.lit(""))
+    people = patients.where("patient_id is not null").groupBy("patient_id").agg(*(F.max(x.name).alias(x.name) for x in PERSON))
+    people = people.select(
+        "patient_id", *(plain(c).alias(c) for c in ("first_name", "last_name", "address")), "date_of_birth",
+        F.nullif(F.regexp_replace("phone", "[^0-9]", ""), F.lit("")).alias("phone"), F.left(plain("gender"), F.lit(1)).alias("gender"))
+    found = link_records(stored(people, "people"), "patient_id", PERSON, PERSON_BLOCKS)
+    return found.withColumnsRenamed({"a": "patient_id", "b": "other_id"})

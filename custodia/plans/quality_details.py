@@ -14,6 +14,7 @@ from custodia.functions.numbers import ratio, ratio_half_up
 from custodia.functions.text import as_text
 from custodia.operators import quality as Q
 from custodia.operators import report as R
+from custodia.operators.dependencies import foreign_key_candidates
 from custodia.plans.hospital import HOSPITAL_RULES
 from custodia.plans.quality import clinical_tables, hospital_checks
 from custodia.sources.tables import open_parquet, zone
@@ -115,3 +116,32 @@ def six_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     run_id = str(uuid.uuid4())
     stored = R.write_report(found, zone(spark, "reports"), run_id, datetime.now(timezone.utc))
     return stored.join(F.broadcast(found.select("table", "metric", "dimension")), ["table", "metric"]).select(*found.columns)
+
+
+def find_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that could be foreign keys of the clinical tables, and whether a quality rule declares them already."""
+    keys = {t: rule.key[0] for t, rule in HOSPITAL_RULES.items()}
+    found = foreign_key_candidates(clinical_tables(spark, folder), keys)
+    declared = [(t, f.column, f.parent, True) for t, rule in HOSPITAL_RULES.items() for f in rule.foreign_keys]
+    known = spark.createDataFrame(declared, "table_name string, column_name string, parent_table string, declared boolean")
+    return found.join(F.broadcast(known), ["table_name", "column_name", "parent_table"], "left").withColumn("declared", F.coalesce("declared", F.lit(False)))
+
+
+def _find_foreign_keys_sql() -> str:
+    """The same question for DuckDB, which compares every column with every key."""
+    cells = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, c AS column_name, v FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT (v FOR c IN (*))" for t in HOSPITAL_RULES)
+    keys = " UNION ".join(f"SELECT '{t}' AS parent_table, {rule.key[0]}::VARCHAR AS k FROM {t}" for t, rule in HOSPITAL_RULES.items())
+    own = ", ".join(f"('{t}', '{rule.key[0]}')" for t, rule in HOSPITAL_RULES.items())
+    declared = ", ".join(f"('{t}', '{f.column}', '{f.parent}')" for t, rule in HOSPITAL_RULES.items() for f in rule.foreign_keys)
+    return f"""WITH cells AS ({cells}), keys AS ({keys}), sizes AS (SELECT parent_table, count(k) AS n FROM keys GROUP BY ALL),
+columns AS (SELECT table_name, column_name, v, count(*) AS n FROM cells WHERE (table_name, column_name) NOT IN ({own}) GROUP BY ALL),
+pairs AS (SELECT table_name, column_name, s.parent_table, any_value(s.n) AS keys, sum(c.n) AS filled_rows,
+    sum(CASE WHEN k IS NULL THEN c.n ELSE 0 END) AS orphan_rows, count(k) AS covered
+  FROM columns c CROSS JOIN sizes s LEFT JOIN keys ON keys.parent_table = s.parent_table AND k = v GROUP BY ALL)
+SELECT table_name, column_name, parent_table, CAST(filled_rows AS BIGINT) AS filled_rows, CAST(orphan_rows AS BIGINT) AS orphan_rows,
+  covered / keys AS coverage, (table_name, column_name, parent_table) IN ({declared}) AS declared
+FROM pairs WHERE table_name != parent_table AND orphan_rows <= 0.05 * filled_rows"""
+
+
+FIND_FOREIGN_KEYS_SQL = _find_foreign_keys_sql()
