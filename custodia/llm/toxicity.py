@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodia.llm.training import held_out, labelled_sample
-from custodia.llm.words import LETTERS, alphabet, hash_of, text_slices, word_hashes
+from custodia.llm.words import LETTERS, alphabet, hash_of, smaller, text_slices, word_hashes
 from custodia.sources.tables import stored
 
 # Words that address somebody, in several languages.
@@ -32,6 +33,8 @@ DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 # A word's beginnings of these lengths in bytes are lexicon entries of their own.
 PREFIXES = (4, 5, 6)
 NEAR = 5
+# Rows whose features are worked out at once.
+ROWS_AT_ONCE = 1000
 FEATURES = ("hits", "hit_density", "strong_hits", "addressed", "capitals", "marks", "disguised", "disguised_hits", "words")
 
 _DISGUISED = alphabet(bytes(b for b in range(0x80) if not chr(b).isalpha() and chr(b) not in DISGUISES), DISGUISES)
@@ -139,19 +142,21 @@ def text_features(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray]) -> n
     return np.concatenate(out) if out else np.zeros((0, len(FEATURES)))
 
 
-def with_features(rows: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Replace the column `text` by one column per feature."""
-    kept = [f for f in rows.schema if f.name != "text"]
+def with_features(rows: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], text: str, inside: str | None = None) -> DataFrame:
+    """Add one column per feature of `text`, which is a string column or a field of the struct column `inside`.
+
+    Null and empty texts have zeros.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = text_features(batch.column("text"), lexicon)
+        for batch in smaller(batches, ROWS_AT_ONCE):
+            column = batch.column(text) if inside is None else pc.struct_field(batch.column(inside), [text])
+            values = text_features(column.cast(pa.string()), lexicon)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), *(pa.array(v) for v in values.T)],
-                names=[*(f.name for f in kept), *FEATURES],
+                [*batch.columns, *(pa.array(v) for v in values.T)], names=[*batch.schema.names, *FEATURES]
             )
 
-    return rows.mapInArrow(run, T.StructType([*kept, *(T.StructField(name, T.DoubleType()) for name in FEATURES)]))
+    return rows.mapInArrow(run, T.StructType([*rows.schema, *(T.StructField(name, T.DoubleType()) for name in FEATURES)]))
 
 
 def fit(sample: DataFrame, entries: int = 400, trees: int = 20, depth: int = 4) -> Model:
@@ -162,7 +167,7 @@ def fit(sample: DataFrame, entries: int = 400, trees: int = 20, depth: int = 4)
     sample = stored(sample, "labelled")
     part = F.pmod(F.xxhash64(F.lit("part"), "text"), F.lit(4))
     lexicon = learn_lexicon(sample.where(part != 0), entries)
-    rows = stored(with_features(sample.withColumn("part", part), lexicon), "features")
+    rows = stored(with_features(sample.withColumn("part", part), lexicon, "text").drop("text"), "features")
     kinds = rows.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).collect()
     if not any(k.part == 0 for k in kinds) or not any(k.part and k.a < k.b for k in kinds):
         return Model(lexicon, None, rows.agg(F.avg("label")).first()[0] or 0.0)
@@ -175,13 +180,15 @@ def fit(sample: DataFrame, entries: int = 400, trees: int = 20, depth: int = 4)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
-    """Add the column `name`: how likely the text is toxic, from 0 to 1."""
-    # The row travels as one column, so that no name of its columns can clash.
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != name))
-    rows = docs.select(row.alias("row"), F.col(text).cast("string").alias("text"))
+    """Add the column `name`: how likely the text is toxic, from 0 to 1. A null text scores like an empty one.
+
+    A column that already has the name is replaced.
+    """
+    # The row travels as one column, so that no name of its columns can clash and the text is sent only once.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != name)).alias("row"))
     if model.trees is None:
         return rows.select("row.*", F.lit(float(model.calibration)).alias(name))
-    scored = model.trees.transform(with_features(rows, model.lexicon))
+    scored = model.trees.transform(with_features(rows, model.lexicon, text, "row"))
     scored = model.calibration.transform(scored.withColumn("raw_score", vector_to_array("probability")[1]))
     return scored.select("row.*", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias(name))
 
