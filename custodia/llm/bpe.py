@@ -51,6 +51,17 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which:
     return out, ends
 
 
+def starts_piece(span: bytes) -> bool:
+    """Whether a span begins with a blank before a visible character and ends with one that is visible.
+
+    After such a span, another one is split into the same pieces as alone.
+    """
+    if len(span) < 2 or span[0] != 0x20 or not _VISIBLE[span[1]]:
+        return False
+    last, before = span[-1], span[-2]
+    return bool(_VISIBLE[last] if last < 0x80 else before >= 0xC3 and _VISIBLE[before])
+
+
 def encode_spans(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Encode a string column with a byte-level vocabulary: all ids, and where each text's ids begin.
 

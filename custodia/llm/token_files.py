@@ -18,7 +18,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,35 +27,66 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custodia.llm.bpe import encode_spans
+from custodia.llm.bpe import encode_spans, starts_piece
+from custodia.llm.words import smaller
 from custodia.sources.tables import zone
 
 NO_ID = np.iinfo(np.int64).min
-# Distinct spans of text that a worker remembers before it starts afresh.
-_REMEMBERED = 1 << 19
+# What a worker remembers before it starts afresh: bytes of spans and their ids, with this much for each entry.
+_REMEMBERED_BYTES, _ENTRY_BYTES = 64 << 20, 250
+# Longer spans of text rarely repeat and are not remembered.
+_LONGEST = 200
+# Spans that are encoded as one text.
+_TOGETHER = 500
+
+
+class SpanEncoder:
+    """Ids of spans of text, with a vocabulary of the tokenizers library."""
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        # Each character of a byte-level token stands for a byte; added tokens are plain text.
+        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
+        self.bytes_of = np.zeros(max(sizes, default=0) + 1, np.int64)
+        self.bytes_of[list(sizes)] = list(sizes.values())
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def encode_new(self, spans: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each span. Those that may follow each other unchanged are encoded together and then told apart."""
+        free = [s for s in spans if starts_piece(s)]
+        groups = [free[i : i + _TOGETHER] for i in range(0, len(free), _TOGETHER)] + [[s] for s in spans if not starts_piece(s)]
+        out = {}
+        for first in range(0, len(groups), 100):
+            own = groups[first : first + 100]
+            for group, found in zip(own, self.tokenizer.encode_batch_fast([b"".join(g).decode() for g in own], add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s) for s in group]) - 1, side="right") + 1
+                flat = ids.tobytes()
+                out.update((s, flat[4 * a : 4 * b]) for s, a, b in zip(group, [0, *cuts[:-1].tolist()], cuts.tolist()))
+        return out
+
+    def __call__(self, spans: list[bytes]) -> list[bytes]:
+        new = self.encode_new([s for s in spans if s not in self.known])
+        found = [new[s] if s in new else self.known[s] for s in spans]
+        for s, ids in new.items():
+            if len(s) <= _LONGEST:
+                self.size += len(s) + len(ids) + _ENTRY_BYTES
+                if self.size > _REMEMBERED_BYTES:
+                    self.known, self.size = {}, 0
+                self.known[s] = ids
+        return found
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    return Tokenizer.from_str(vocabulary), {}
+def _encoder(vocabulary: str) -> SpanEncoder:
+    return SpanEncoder(vocabulary)
 
 
 def encode_texts(column: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a string column with a byte-level vocabulary of the tokenizers library, and where each text begins."""
-    tokenizer, known = _tokenizer(vocabulary)
-
-    def encode(spans: list[bytes]) -> list[bytes]:
-        new = [s for s in spans if s not in known]
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = spans
-        found = tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        flat, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), np.cumsum([0, *map(len, ids)]) * 4
-        known.update((s, flat[a:b]) for s, a, b in zip(new, ends[:-1].tolist(), ends[1:].tolist()))
-        return [known[s] for s in spans]
-
-    return encode_spans(column, encode)
+    return encode_spans(column, _encoder(vocabulary))
 
 
 def write_tokens(
@@ -80,7 +110,7 @@ def write_tokens(
         files.create_dir(root)
         ids, sizes = [], []
         with files.open_output_stream(f"{name}.tokens.{attempt}") as out:
-            for batch in batches:
+            for batch in smaller(batches, 500):
                 found, offsets = encode_texts(batch.column("text"), shared.value)
                 out.write(np.insert(found, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())

@@ -37,3 +37,17 @@ def test_empty_table(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     parts = t.write_tokens(docs, scratch_dir, open(path, encoding="utf-8").read(), 2, 3)
     assert t.read_documents(parts, scratch_dir).count() == 0
+
+
+def test_spans_encoded_together_are_told_apart(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = open(path, encoding="utf-8").read()
+    library = Tokenizer.from_str(vocabulary)
+    words = ["it's", "x!!", "größe", "<|endoftext|>", "北京", "a ", "ÿ", "12ab", "'s", "don't\n", "re", "　b", "🙂", "tail "]
+    spans = [f" {a}{b}".encode() for a in words for b in ("", "é", ".", " ")] + [b"Start", b" ", b"\n\n"]
+    encoder = t.SpanEncoder(vocabulary)
+    monkeypatch.setattr(t, "_REMEMBERED_BYTES", 3000)
+    for _ in range(3):
+        for span, ids in zip(spans, encoder(spans)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(span.decode(), add_special_tokens=False).ids, span
+    assert encoder.size <= 3000 + 1000
