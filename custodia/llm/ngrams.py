@@ -1,8 +1,8 @@
 """Language-model scores from word and word-pair counts of the training documents.
 
 Counts of single words are exact. Those of word pairs are kept in a log-frequency Bloom filter: a pair seen c
-times is entered once for every power of two up to c, and probing one level after another gives the count back
-to within a factor of two. Pairs and words travel as packed arrays, dealt by ranges of their hashes.
+times is entered once for every power of two up to c, and probing one level after another gives the largest of these
+powers back. Pairs and words travel as packed arrays, dealt by ranges of their hashes.
 
 The filter is broadcast. If it is larger than `MOST_FILTER_BYTES`, it is sent in several parts, each with its own
 ranges; a pair's probability depends on its own range only, so the scores of all parts add up to the same sum.
@@ -25,9 +25,9 @@ from custodia.sources.tables import stored
 # The word that ends every text, and stands before its first word.
 END = np.uint64(0x5555AAAA5555AAAA)
 # Text whose pairs share a range of hashes, text that is scored in one task, and rows worked on at once.
-SPAN_BYTES, BLOCK_BYTES, ROWS_AT_ONCE = 16 << 20, 8 << 20, 4000
+SPAN_BYTES, BLOCK_BYTES, ROWS_AT_ONCE = 8 << 20, 4 << 20, 1000
 NEAR_IDS = 1000
-BITS_PER_ENTRY, PROBES = 8, 5
+BITS_PER_ENTRY, PROBES = 12, 8
 MOST_FILTER_BYTES = 64 << 20
 # A context counts this many times more, spread over all words by their own frequency.
 SMOOTHING = 200.0
@@ -162,7 +162,7 @@ def filter_parts(counted: DataFrame, spans: int) -> Iterator[Filter]:
 
 
 def pair_counts(keys: np.ndarray, span: np.ndarray, known: Filter) -> np.ndarray:
-    """What the filter remembers of each pair's count: the middle of the highest level that it reaches, or 0."""
+    """What the filter remembers of each pair's count: the largest power of two up to it, or 0."""
     starts, bits = known.starts[span - known.first] * 8, known.bits[span - known.first]
     reached, still = np.zeros(len(keys)), np.flatnonzero(bits)
     for level in range(1, 64):
@@ -174,7 +174,16 @@ def pair_counts(keys: np.ndarray, span: np.ndarray, known: Filter) -> np.ndarray
         if not len(still):
             break
         reached[still] = level
-    return np.where(reached > 0, np.sqrt(2 ** (reached - 1) * (2**reached - 1)), 0.0)
+    return np.where(reached > 0, 2.0 ** (reached - 1), 0.0)
+
+
+def smoothed(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """The probability of a word after another: `pair` times seen after it, of `before` times, and `single` on its own.
+
+    As remembered counts never exceed the true ones, the probabilities after a word add up to at most 1, but for the
+    few pairs that the filter takes for others.
+    """
+    return (pair + SMOOTHING * single) / (before + SMOOTHING)
 
 
 def known_words(rows: DataFrame, counted: DataFrame, spans: int) -> DataFrame:
@@ -252,7 +261,7 @@ def score(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str =
             here = np.flatnonzero((span >= part.first) & (span <= part.last))
             pair = np.minimum(pair_counts(both[here], span[here], part), np.minimum(before, seen)[here])
             logs = np.zeros(len(words))
-            logs[here] = np.log10((pair + SMOOTHING * single[here]) / (before[here] + SMOOTHING))
+            logs[here] = np.log10(smoothed(pair, before[here], single[here]))
             once = part.first == 0
             sums = lambda x: np.add.reduceat(x, firsts[:-1]) if len(own) else x
             return pa.table({

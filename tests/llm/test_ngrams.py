@@ -62,3 +62,20 @@ def test_nothing_to_learn_from(spark):
     found = g.score(docs, docs.limit(0)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
     assert g.score(docs.limit(0), docs).count() == 0
+
+
+def test_probabilities_after_a_word_add_up_to_at_most_one(spark):
+    """All words of a made-up vocabulary after its most frequent ones."""
+    rng = np.random.default_rng(2)
+    names, share = [f"w{i}" for i in range(3000)], 1 / np.arange(1, 3001)
+    docs = [(" ".join(rng.choice(names, 400, p=share / share.sum())),) for _ in range(300)]
+    counted = g.count(spark.createDataFrame(docs, "text string"), 1).collect()
+    words = next(r for r in counted if r.kind == 1)
+    keys, counts = g.unpack(words["keys"]), np.frombuffer(words["counts"], "<i8")
+    bits = np.frombuffer(next(r for r in counted if r.kind == 2)["counts"], np.uint8)
+    known = g.Filter(0, 0, bits, np.zeros(1, np.int64), np.array([8 * len(bits)]))
+    single = (counts + 1) / (counts.sum() + len(keys) + 1)
+    for at in np.argsort(-counts)[:40]:
+        both = g.pairs(np.insert(keys, np.arange(len(keys)), keys[at]), np.array([0, 2 * len(keys)]))[1::2]
+        found = np.minimum(g.pair_counts(both, np.zeros(len(both), int), known), np.minimum(counts[at], counts))
+        assert 0.5 < g.smoothed(found, counts[at], single).sum() <= 1
