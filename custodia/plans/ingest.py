@@ -1,4 +1,4 @@
-"""Ingestion: land each CSV of a folder unmodified in the raw zone, read it with inferred types,
+"""Ingestion: land each CSV of a folder unmodified in the raw zone, find out which columns hold numbers,
 and report per-column metadata."""
 
 from __future__ import annotations
@@ -8,40 +8,33 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custodia.operators.runlog import log_event
-from custodia.sources.csv import land_raw, list_csv_files, read_csv
+from custodia.sources.csv import land_raw, list_csv_files
 from custodia.sources.tables import zone
 
 METADATA_SCHEMA = ("table_name string, column_name string, row_count bigint, null_count bigint, mean double, "
                    "min double, max double, error string")
-_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def inspect_table(df: DataFrame, name: str) -> DataFrame:
-    """One row per column: rows, fields that are null or empty text, and mean/min/max of
-    integer and floating columns; computed in one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        empty = (c.isNull() | (c == "")) if isinstance(f.dataType, T.StringType) else c.isNull()
-        aggs.append(F.count_if(empty).alias(f"n{i}"))
-        if isinstance(f.dataType, _NUMBERS):
-            x = c.cast("double")
-            aggs += [F.avg(x).alias(f"a{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    one = df.agg(*aggs)
-    none = F.lit(None).cast("double")
-    return one.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows").alias("row_count"),
-            F.col(f"n{i}").alias("null_count"),
-            (F.col(f"a{i}") if isinstance(f.dataType, _NUMBERS) else none).alias("mean"),
-            (F.col(f"lo{i}") if isinstance(f.dataType, _NUMBERS) else none).alias("min"),
-            (F.col(f"hi{i}") if isinstance(f.dataType, _NUMBERS) else none).alias("max"),
-            F.lit(None).cast("string").alias("error"))
-        for i, f in enumerate(df.schema.fields)
-    ])))
+    """One row per text column: rows, fields that are null or empty, and mean, min and max if all others are numbers.
+
+    Numbers are plain integers or decimals; '12D', 'NaN' or '1e5' make a column text. All is computed in one aggregate.
+    """
+    aggs = [F.count("*").alias("rows")]
+    for i, c in enumerate(df.columns):
+        value = F.nullif(F.col(f"`{c}`"), F.lit(""))
+        x = F.when(value.rlike(_NUMBER), value).cast("double")
+        aggs += [F.count(value).alias(f"filled{i}"), F.count(x).alias(f"numbers{i}"), F.struct(F.avg(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max")).alias(f"x{i}")]
+    rows = []
+    for i, c in enumerate(df.columns):
+        x = F.when(F.col(f"filled{i}") == F.col(f"numbers{i}"), F.col(f"x{i}"))
+        rows.append(F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"filled{i}")).alias("null_count"),
+            *(x[m].alias(m) for m in ("mean", "min", "max")), F.lit(None).cast("string").alias("error")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def ingest_folder(spark: SparkSession, folder: str, raw_root: str | None = None, parallelism: int = 4) -> DataFrame:
@@ -54,8 +47,8 @@ def ingest_folder(spark: SparkSession, folder: str, raw_root: str | None = None,
     def one(item):
         name, path = item
         try:
-            land_raw(spark, path, name, raw_root)
-            return name, [tuple(r) for r in inspect_table(read_csv(spark, path), name).collect()], None
+            landed = land_raw(spark, path, name, raw_root)
+            return name, [tuple(r) for r in inspect_table(landed.select(*(f"`{c}`" for c in landed.columns[:-1])), name).collect()], None
         except Exception as exc:
             return name, [(name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")], exc
 
