@@ -60,3 +60,6 @@ ENCRYPTED_COLUMNS = ("national_id", "insurance_number", "diagnosis", "hypertensi
 # Roles allowed to see decrypted data, and the example user directory.
 REVEAL_ROLES = ("doctor",)
 USER_ROLES = {"admin": "admin", "doctor": "doctor", "analyst": "analyst"}
+
+# Seconds that each stage of the pipeline may take.
+STAGE_LIMITS = {"profiling": 600, "security": 600, "quality": 1800, "dwh": 1800, "powerbi": 60}

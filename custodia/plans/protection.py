@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import protect as X
+from custodia.operators.leaks import readable_values
 from custodia.operators.rotation import read_secured, rotate_key
 from custodia.operators.runlog import log_event
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS, REVEAL_ROLES, USER_ROLES
@@ -88,6 +89,11 @@ def reveal_patients(spark: SparkSession, folder: str, user: str = "doctor") -> D
                              zone(spark, "audit"))
 
 
+def find_unprotected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable columns of the clinical tables that hold names, phones, diagnoses or other values hidden elsewhere."""
+    return readable_values(read_parquet_tables(spark, folder, CLINICAL_TABLES), HOSPITAL_POLICY)
+
+
 # Independent DuckDB statement of the masking rule over patients, used as the expected result in tests.
 MASK_PATIENTS_SQL = """SELECT patient_id,
   CASE WHEN first_name IS NULL THEN NULL WHEN length(first_name) > 2 THEN substr(first_name, 1, 2) || '****' ELSE '****' END AS first_name,

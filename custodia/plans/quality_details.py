@@ -15,6 +15,7 @@ from custodia.functions.text import as_text
 from custodia.operators import quality as Q
 from custodia.operators import report as R
 from custodia.operators.dependencies import foreign_key_candidates
+from custodia.operators.trusted import trusted_zone
 from custodia.plans.hospital import HOSPITAL_RULES
 from custodia.plans.quality import clinical_tables, hospital_checks
 from custodia.sources.tables import open_parquet, zone
@@ -145,3 +146,11 @@ FROM pairs WHERE table_name != parent_table AND orphan_rows <= 0.05 * filled_row
 
 
 FIND_FOREIGN_KEYS_SQL = _find_foreign_keys_sql()
+
+
+def trusted_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the clinical tables into the zone `cleaned`: trusted rows once each, the rest in quarantine.
+
+    Returns the quarantined keys with their reason, so that owners can repair them.
+    """
+    return trusted_zone(clinical_tables(spark, folder), HOSPITAL_RULES, zone(spark, "cleaned"))
