@@ -56,14 +56,26 @@ def _convert(t: Target) -> Column:
     raise ValueError(f"unknown conversion {t.kind!r}")
 
 
-def conform(df: DataFrame, targets: Sequence[Target], on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
-    """Select, rename and convert to the target schema.
+def conform_rows(df: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Every row once: `row`, converted to the target schema, or `rejected`, as source text with `reject_reason`.
 
-    A non-null value that does not convert (or exceeds `max_length`) is an error. With
-    `on_error='reject'` the row goes to the second output with the failing columns named in
-    `reject_reason`; 'null' keeps the row with a null value; 'fail' stops the load when the
-    output is written. Returns (rows, rejected rows).
+    Store this table before both kinds of rows are written, so that each value is converted once; `split_rows` parts them.
     """
+    converted, failed = _conversions(targets)
+    source = [F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]
+    reason = F.concat(F.lit("conversion failed: "), F.array_join("_failed", ", ")).alias("reject_reason")
+    judged = df.select("*", failed.alias("_failed"))
+    good = F.size("_failed") == 0
+    return judged.select(F.when(good, F.struct(*converted)).alias("row"), F.when(~good, F.struct(*source, reason)).alias("rejected"))
+
+
+def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The converted and the rejected rows of `conform_rows`."""
+    return rows.where("row is not null").select("row.*"), rows.where("rejected is not null").select("rejected.*")
+
+
+def _conversions(targets: Sequence[Target]) -> tuple[list[Column], Column]:
+    """The converted columns, and the names of the source columns that do not convert or are too long."""
     converted = []
     problems = []
     for t in targets:
@@ -73,15 +85,22 @@ def conform(df: DataFrame, targets: Sequence[Target], on_error: str = "reject")
             bad = bad | (F.length(value.cast("string")) > t.max_length)
         converted.append(value.alias(t.name))
         problems.append(F.when(bad, F.lit(t.source)))
-    reasons = F.filter(F.array(*problems), lambda x: x.isNotNull())
+    return converted, F.filter(F.array(*problems), lambda x: x.isNotNull())
+
+
+def conform(df: DataFrame, targets: Sequence[Target], on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
+    """Select, rename and convert to the target schema.
+
+    A non-null value that does not convert (or exceeds `max_length`) is an error. With
+    `on_error='reject'` the row goes to the second output with the failing columns named in
+    `reject_reason`; 'null' keeps the row with a null value; 'fail' stops the load when the
+    output is written. Returns (rows, rejected rows).
+    """
+    if on_error == "reject":
+        return split_rows(conform_rows(df, targets))
+    converted, reasons = _conversions(targets)
     staged = df.select(*converted, reasons.alias("_failed"))
     names = [t.name for t in targets]
-    if on_error == "reject":
-        good = staged.where(F.size("_failed") == 0).select(*names)
-        rejected = df.select("*", reasons.alias("_failed")).where(F.size("_failed") > 0).select(
-            *[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns],
-            F.concat(F.lit("conversion failed: "), F.array_join("_failed", ", ")).alias("reject_reason"))
-        return good, rejected
     if on_error == "null":
         return staged.select(*names), staged.limit(0).select(*names)
     if on_error == "fail":

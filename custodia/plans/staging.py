@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators import protect as X
-from custodia.operators.warehouse import Target, conform
+from custodia.operators.warehouse import Target, conform_rows, split_rows
 from custodia.plans.hospital import CLINICAL_TABLES, ENCRYPTED_COLUMNS, MASKED_COLUMNS
 from custodia.plans.protection import HOSPITAL_POLICY, protection_key
-from custodia.sources.tables import open_parquet, read_parquet_tables, stored, zone
+from custodia.sources.tables import discard, open_parquet, read_parquet_tables, stored, zone
 
 MONEY = "decimal(18,2)"
 
@@ -104,7 +104,7 @@ def conform_admissions(spark: SparkSession, folder: str) -> DataFrame:
     The rejected rows are written to the quarantine with their failing columns.
     """
     admissions = open_parquet(spark, f"{folder.rstrip('/')}/admissions.parquet")
-    good, rejected = conform(admissions, staging_targets("admissions", admissions), "reject")
+    good, rejected = split_rows(stored(conform_rows(admissions, staging_targets("admissions", admissions)), "conformed"))
     rejected.withColumn("table_name", F.lit("admissions")).write.mode("overwrite").parquet(
         zone(spark, "quarantine/conform_admissions"))
     return good
@@ -114,7 +114,7 @@ def load_staging(spark: SparkSession, folder: str, staging_root: str | None = No
                  quarantine_root: str | None = None) -> DataFrame:
     """Refresh the eleven staging tables from protected copies of the clinical tables.
 
-    The copies are written once, so that no value is encrypted again for the rejected rows.
+    Each value is encrypted and converted once; good and rejected rows are parted afterwards.
     Returns per table the source, loaded and rejected row counts (counted while writing).
     """
     staging_root = staging_root or zone(spark, "staging")
@@ -123,12 +123,14 @@ def load_staging(spark: SparkSession, folder: str, staging_root: str | None = No
 
     def one(item):
         name, df = item
-        secured = stored(X.apply_policy(df, STAGING_POLICY, key), f"secured-{name}")
-        good, rejected = conform(secured, staging_targets(name, secured), "reject")
+        secured = X.apply_policy(df, STAGING_POLICY, key)
+        rows = stored(conform_rows(secured, staging_targets(name, secured)), f"conformed-{name}")
+        good, rejected = split_rows(rows)
         loaded, bad = Observation(f"loaded_{name}"), Observation(f"rejected_{name}")
         good.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{staging_root}/{name}")
         (rejected.withColumn("table_name", F.lit(name)).observe(bad, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{quarantine_root}/{name}"))
+        discard(rows)
         n_loaded, n_bad = int(loaded.get["n"]), int(bad.get["n"])
         return (name, n_loaded + n_bad, n_loaded, n_bad)
 
