@@ -782,6 +782,23 @@ def profile_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 MISSING_ALERT, ZEROS_ALERT, SKEW_ALERT, CORRELATION_ALERT = 0.01, 0.01, 20, 0.5
 
 
+def column_alerts(text: Column) -> Column:
+    """The alerts (alert, value) that a column raises by itself, from its cardinality, zeros and skewness.
+
+    `text` tells whether it holds text.
+    """
+    distinct, zeros = F.col("distinct_count"), F.col("zeros") / F.col("row_count")
+    alert = lambda name, value, when: F.when(when, F.struct(F.lit(name).alias("alert"), value.cast("double").alias("value")))
+    return F.array_compact(F.array(
+        alert("constant", distinct, distinct == 1),
+        alert("unique", distinct, (distinct > 0) & (distinct == F.col("row_count") - F.col("null_count"))),
+        alert("missing", F.col("missing_share"), F.col("missing_share") > MISSING_ALERT),
+        alert("zeros", zeros, zeros > ZEROS_ALERT),
+        alert("skewed", F.col("skewness"), F.abs("skewness") > SKEW_ALERT),
+        alert("high_cardinality", distinct, text & (distinct > CATEGORICAL_MAX_DISTINCT)),
+    ))
+
+
 def profile_alerts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column and alert that applies, with the figure that raised it.
 
@@ -793,17 +810,7 @@ def profile_alerts(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = _columns_frame(tables)
     numbers = profile_numeric(tables).select(*keys, "zeros", "skewness")
     own = columns.join(profile_cardinality(tables), keys).join(numbers, keys, "left")
-    distinct, text = F.col("distinct_count"), F.col("type") == "string"
-    alert = lambda name, value, when: F.when(when, F.struct(F.lit(name).alias("alert"), value.cast("double").alias("value")))
-    zeros = F.col("zeros") / F.col("row_count")
-    own = own.select(*keys, F.inline(F.array_compact(F.array(
-        alert("constant", distinct, distinct == 1),
-        alert("unique", distinct, (distinct > 0) & (distinct == F.col("row_count") - F.col("null_count"))),
-        alert("missing", F.col("missing_share"), F.col("missing_share") > MISSING_ALERT),
-        alert("zeros", zeros, zeros > ZEROS_ALERT),
-        alert("skewed", F.col("skewness"), F.abs("skewness") > SKEW_ALERT),
-        alert("high_cardinality", distinct, text & (distinct > CATEGORICAL_MAX_DISTINCT)),
-    )))).withColumn("related", F.lit(None).cast("array<string>"))
+    own = own.select(*keys, F.inline(column_alerts(F.col("type") == "string"))).withColumn("related", F.lit(None).cast("array<string>"))
     pairs = profile_correlations(tables).select("table_name", "column_a", "column_b", F.abs("spearman").alias("v")).union(
         profile_cramers_v(tables).select("table_name", "column_a", "column_b", "cramers_v"))
     pairs = pairs.where(F.col("v") >= CORRELATION_ALERT)

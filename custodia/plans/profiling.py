@@ -110,15 +110,12 @@ def profile_duplicate_rows(spark, folder):
     return P.profile_duplicate_rows(all_tables(spark, folder))
 
 
-ALERT_RULES = """constant: one distinct value; unique: every non-null value distinct (more than one);
-missing: over 20 % nulls; empty: no value; zeros: over 10 % zeros; skewed: |skewness| over 2;
-high_cardinality: text or categorical with over 50 distinct values and distinct share over 50 %;
-highly_correlated: |Pearson| over 0.9 with another column of the table."""
-
-
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The full profile, one row per column: kind, cardinality, moments, quantiles, histogram, top values,
-    text and date figures, correlations and alerts (see ALERT_RULES).
+    text and date figures, correlations and alerts.
+
+    Alerts follow the limits of `profile_alerts`, but high_correlation goes by Pearson's coefficient here, which needs
+    no ranks; `empty` marks a column without values.
 
     What concerns a whole table (which columns are null together, how many rows are copies) stands in each
     of its rows.
@@ -138,33 +135,24 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     patterns = listed(P.profile_missing_patterns(tables), "missing_patterns", keys[:1], "null_columns", "row_count")
     copies = P.profile_duplicate_rows(tables).select("table_name", "extra_copies")
     card = card.drop("distinct_count")
-    num = P.profile_numeric(tables).select(*keys, "mean", "stddev", "skewness", "kurtosis", "zeros",
-                                           F.col("n").alias("numeric_n"))
+    num = P.profile_numeric(tables).select(*keys, "mean", "stddev", "skewness", "kurtosis", "zeros")
     quant = P.approx_profile_quantiles(tables).select(*keys, "min", "p25", "p50", "p75", "max")
     text = P.profile_text(tables).select(*keys, "mean_length", "max_length", "words")
     corr = stored(P.profile_correlations(tables, spearman=False), "correlations").where("pearson is not null")
     turned = corr.select("table_name", F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pearson")
     related = corr.select(*turned.columns).union(turned).withColumnsRenamed({"column_a": "column_name", "column_b": "other"})
     related = listed(related, "correlations", keys, "other", "pearson")
-    strong = corr.where(F.abs("pearson") > 0.9)
+    strong = corr.where(F.abs("pearson") >= P.CORRELATION_ALERT)
     correlated = strong.select("table_name", F.col("column_a").alias("column_name")).unionByName(
         strong.select("table_name", F.col("column_b").alias("column_name"))).distinct().withColumn("_corr", F.lit(True))
     j = (kinds.join(card, keys, "left").join(num, keys, "left").join(quant, keys, "left")
          .join(text, keys, "left").join(correlated, keys, "left").join(histogram, keys, "left").join(top, keys, "left")
          .join(dates, keys, "left").join(related, keys, "left").join(patterns, "table_name", "left")
          .join(copies, "table_name", "left"))
-    filled = F.col("row_count") - F.col("null_count")
-    alerts = F.filter(F.array(
-        F.when(F.col("kind") == "empty", F.lit("empty")),
-        F.when(F.col("distinct_count") == 1, F.lit("constant")),
-        F.when((F.col("distinct_count") > 1) & (F.col("distinct_count") == filled), F.lit("unique")),
-        F.when(F.col("missing_share") > 0.2, F.lit("missing")),
-        F.when(F.col("zeros") > 0.1 * F.col("numeric_n"), F.lit("zeros")),
-        F.when(F.abs("skewness") > 2, F.lit("skewed")),
-        F.when(F.col("kind").isin("text", "categorical") & (F.col("distinct_count") > 50)
-               & (F.col("distinct_share") > 0.5), F.lit("high_cardinality")),
-        F.when(F.col("_corr"), F.lit("highly_correlated")),
-    ), lambda a: a.isNotNull())
+    # Only text columns have text figures.
+    own = F.transform(P.column_alerts(F.col("words").isNotNull()), lambda a: a["alert"])
+    table_wide = F.array_compact(F.array(F.when(F.col("kind") == "empty", "empty"), F.when(F.col("_corr"), "high_correlation")))
+    alerts = F.concat(own, table_wide)
     return j.select(*keys, "kind", "row_count", "null_count", "distinct_count", "distinct_share", "unique_count",
                     "missing_share", "mean", "stddev", "skewness", "kurtosis", "zeros", "min", "p25", "p50", "p75",
                     "max", "mean_length", "max_length", "words", "min_ts", "max_ts", "distinct_days", "histogram", "top_values",

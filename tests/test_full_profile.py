@@ -16,4 +16,8 @@ def test_every_part_is_filled(spark, sf001):
     assert day.kind == "datetime" and day.distinct_days == frame.admission_date.str[:10].nunique()
     assert sum(p.row_count for p in day.missing_patterns) == len(frame)
     assert day.extra_copies == frame.duplicated().sum()
+    # Both kinds of alerts share their limits; the full profile judges correlation by another coefficient.
+    single = lambda pairs: {p for p in pairs if p[2] not in ("empty", "high_correlation")}
+    alerts = profiling.profile_alerts(spark, sf001).collect()
+    assert single({(*k, a) for k, r in rows.items() for a in r.alerts}) == single({(r.table_name, r.column_name, r.alert) for r in alerts})
     assert "empty" in rows["departments", "head_doctor_id"].alerts and "unique" in rows["admissions", "admission_id"].alerts
