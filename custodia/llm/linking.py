@@ -8,19 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.sources.tables import stored
-
-
-# Rows of two or three numbers that may be broadcast: at most about 100 MB in each executor.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Narrow `rows`, marked for a broadcast if there are at most `limit`; beyond, they are joined by a shuffle.
-
-    The rows should be stored, as they are counted here.
-    """
-    return F.broadcast(rows) if rows.count() <= limit else rows
+from custodia.sources.tables import broadcast_if_small, stored
 
 
 def crowded(members: DataFrame) -> DataFrame:

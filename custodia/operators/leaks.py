@@ -2,7 +2,8 @@
 
 A value is found in a text if it occurs there, case ignored, with no letter or digit directly before or after it. Its
 words are then whole words of the text, in the same order. So values and texts are joined by runs of words, and only the
-pairs that share one are compared in full: no value is tried on every text, and nothing is broadcast by force.
+pairs that share one are compared in full: no value is tried on every text. Of a text only the runs travel that begin like
+some value, which are few.
 """
 
 from __future__ import annotations
@@ -15,44 +16,66 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodia.operators.protect import Policy, unprotected_text_columns
-from custodia.sources.tables import stored
+from custodia.sources.tables import broadcast_if_small, stored
 
 # Shorter values are ignored: they occur by chance.
 SHORTEST = 4
-# Runs of 1, 2, 4, ... words are compared before the full text; longer values by the longest run.
-_DOUBLINGS = 6
+# Runs of so many words are compared before the full text, each joined from two shorter ones; a value by its longest run.
+_LENGTHS = {2: (1, 1), 3: (2, 1), 4: (2, 2), 8: (4, 4), 16: (8, 8), 32: (16, 16), 64: (32, 32)}
 _WORD = r"[\p{L}\p{Nd}]+"
 _GAP = r"[^\p{L}\p{Nd}]{%d,}" % SHORTEST
 
 
 def _runs(df: DataFrame, text: str) -> DataFrame:
-    """Adds `_h0`, `_h1`, ...: hashes of the runs of 1, 2, 4, ... words that start at each word of the text."""
-    df = df.withColumn("_h0", F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-    for i in range(_DOUBLINGS):
-        step, half = 2 ** i, F.col(f"_h{i}")
-        starts = F.greatest(F.size(half) - step, F.lit(0))
-        df = df.withColumn(f"_h{i + 1}", F.zip_with(F.slice(half, F.lit(1), starts), F.slice(half, F.lit(step + 1), starts), lambda a, b: F.xxhash64(a, b)))
+    """Adds `_r1`, `_r2`, ...: hashes of the runs of 1, 2, ... words that start at each word of the text."""
+    df = df.withColumn("_r1", F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w)))
+    for n, (first, second) in _LENGTHS.items():
+        a, b = F.col(f"_r{first}"), F.col(f"_r{second}")
+        starts = F.greatest(F.size("_r1") - (n - 1), F.lit(0))
+        df = df.withColumn(f"_r{n}", F.zip_with(F.slice(a, F.lit(1), starts), F.slice(b, F.lit(first + 1), starts), lambda x, y: F.xxhash64(x, y)))
     return df
 
 
-def _first_run(text: str) -> Column:
-    """The longest run at the start of a value; for a value without any word its first characters."""
-    longest = F.coalesce(*[F.get(f"_h{i}", F.lit(0)) for i in reversed(range(_DOUBLINGS + 1))])
-    return F.coalesce(longest, F.xxhash64(F.substring(text, 1, SHORTEST), F.lit("gap")))
+def _gap(characters: Column) -> Column:
+    return F.xxhash64(characters, F.lit("gap"))
 
 
-def _all_runs(text: str) -> Column:
-    """Every run of a text, and every few characters in a row between its words."""
-    pieces = lambda gap: F.transform(F.sequence(F.lit(1), F.length(gap) - (SHORTEST - 1)), lambda i: F.xxhash64(F.substr(gap, i, F.lit(SHORTEST)), F.lit("gap")))
-    gaps = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_GAP), F.lit(0)), pieces))
-    return F.array_distinct(F.concat(*[F.col(f"_h{i}") for i in range(_DOUBLINGS + 1)], gaps))
+def _value_keys(values: DataFrame) -> DataFrame:
+    """(value, start, length, run): the first word of each value and the longest run that starts there.
+
+    For a value without any word both are its first characters.
+    """
+    longest = F.coalesce(*(
+        F.when(F.size(f"_r{n}") > 0, F.struct(F.lit(n).alias("length"), F.get(f"_r{n}", F.lit(0)).alias("run"))) for n in reversed((1, *_LENGTHS))
+    ), F.struct(F.lit(1).alias("length"), _gap(F.substring("value", 1, SHORTEST)).alias("run")))
+    found = _runs(values, "value").select("value", F.get("_r1", F.lit(0)).alias("start"), longest.alias("longest"))
+    return found.select("value", F.coalesce("start", "longest.run").alias("start"), "longest.length", "longest.run")
+
+
+def _gaps(text: str) -> Column:
+    """Hashes of every few characters in a row between the words of a text."""
+    pieces = lambda gap: F.transform(F.sequence(F.lit(1), F.length(gap) - (SHORTEST - 1)), lambda i: _gap(F.substr(gap, i, F.lit(SHORTEST))))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_GAP), F.lit(0)), pieces))
+
+
+def _text_runs(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(text_id, run): the runs of the texts that begin with the first word of a value and are as long as its run."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    used = texts.select(F.explode(F.concat(words, _gaps("text"))).alias("start")).distinct()
+    starts = stored(keys.select("start", "length").distinct().join(used, "start", "left_semi"), "starts")
+    runs = _runs(texts, "text")
+    by_word = F.arrays_zip("_r1", *(f"_r{n}" for n in _LENGTHS))
+    by_gap = F.transform(_gaps("text"), lambda g: F.struct(g.alias("_r1"), *(F.lit(None).cast("long").alias(f"_r{n}") for n in _LENGTHS)))
+    runs = runs.select("text_id", F.inline(F.concat(by_word, by_gap))).withColumnRenamed("_r1", "start")
+    run = F.coalesce(F.when(F.col("length") == 1, F.col("start")), *(F.when(F.col("length") == n, F.col(f"_r{n}")) for n in _LENGTHS))
+    return runs.join(broadcast_if_small(starts), "start").select("text_id", run.alias("run")).where("run is not null")
 
 
 def readable_values(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     """Per readable text column and policy column: rows that hold a protected value, and different values found.
 
     Values are pooled over all tables by the name of their column, without outer blanks. Blanks and punctuation inside a
-    value must match exactly. Texts and values that are null hold nothing. Equal texts are searched once.
+    value must match exactly. Texts and values that are null hold nothing. Equal texts of a column are searched once.
     """
     values, texts = [], []
     for name, df in tables.items():
@@ -70,16 +93,15 @@ def readable_values(tables: Mapping[str, DataFrame], policy: Policy) -> DataFram
     values = reduce(DataFrame.unionByName, values).where(F.length("value") >= SHORTEST).distinct()
     texts = reduce(DataFrame.unionByName, texts).where(F.length("value") >= SHORTEST).withColumnRenamed("value", "text")
     places = texts.groupBy("table_name", "column_name", "text").agg(F.count(F.lit(1)).alias("n"))
-    places = stored(places.withColumn("text_id", F.unhex(F.sha2("text", 256))), "searched_texts")
+    # The table is stored, so its numbers stay the same.
+    places = stored(places.withColumn("text_id", F.monotonically_increasing_id()), "searched_texts")
 
     # One row per value, however many columns hold it; the long texts stay behind while runs are joined.
-    keyed = _runs(values.select("value").distinct(), "value").select("value", _first_run("value").alias("run"))
-    once = places.select("text_id", "text").dropDuplicates(["text_id"])
-    runs = _runs(once, "text").select("text_id", F.explode(_all_runs("text")).alias("run"))
-    near = runs.join(keyed, "run").select("text_id", "value")
+    keys = stored(_value_keys(values.select("value").distinct()), "value_keys")
+    near = _text_runs(places.select("text_id", "text"), keys).join(keys.select("run", "value"), "run").select("text_id", "value").distinct()
     # Lower-cased values hold no \E, so they can be quoted as they are.
     whole = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), "value", F.lit(r"\E(?![\p{L}\p{Nd}])"))
-    found = stored(once.join(near, "text_id").where(F.rlike("text", whole)).select("text_id", "value").join(values, "value"), "found_values")
+    found = stored(places.select("text_id", "text").join(near, "text_id").where(F.rlike("text", whole)).select("text_id", "value").join(values, "value"), "found_values")
 
     keys = ["table_name", "column_name", "policy_column"]
     where = places.select("table_name", "column_name", "text_id", "n")

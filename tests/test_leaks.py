@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from custodia.operators.leaks import readable_values
+from custodia.operators.leaks import _text_runs, _value_keys, readable_values
 from custodia.operators.protect import Policy
 from custodia.plans.hospital import CLINICAL_TABLES
 from custodia.plans.protection import HOSPITAL_POLICY
@@ -65,3 +65,11 @@ def test_hospital(spark, data_root, folder):
         tables[t] = table.select([f.name for f in table.schema if str(f.type) in ("string", "large_string")]).to_pylist()
     got = readable_values(read_parquet_tables(spark, path, CLINICAL_TABLES), HOSPITAL_POLICY)
     assert sorted(map(tuple, got.collect())) == search(tables, HOSPITAL_POLICY)
+
+
+def test_only_runs_that_begin_like_a_value_are_joined(spark):
+    # Made-up words; the second value begins like no text.
+    keys = _value_keys(spark.createDataFrame([("w7 w8 x",), ("nobody here",), ("----",)], "value string"))
+    text = " ".join(f"w{i}" for i in range(200))
+    runs = _text_runs(spark.createDataFrame([(1, text), (2, "a ----- b")], "text_id long, text string"), keys).collect()
+    assert sorted(r.text_id for r in runs) == [1, 2, 2]
