@@ -3,6 +3,7 @@
 import os
 
 from custodia.plans.ingest import ingest_folder
+from custodia.sources.csv import land_raw
 
 
 def test_numbers_nulls_and_bad_files(spark, scratch_dir):
@@ -20,3 +21,26 @@ def test_numbers_nulls_and_bad_files(spark, scratch_dir):
         ("empty", "x"): (0, 0, None, None, None, None)}
     raw = spark.read.parquet(f"{scratch_dir}/raw/t")
     assert sorted(r.id for r in raw.collect()) == ["+9", "007", "8"] and raw.select("source_file").distinct().count() == 1
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up fields with quotes, commas and line breaks; one of them is longer than several blocks.
+    notes = ['say "hi", then\nleave', "plain", "", "\n\n", 'a\r\nb ""', " padded ", "é" * 50 + "\n" * 3000, "id,note"]
+    rows = [(str(i), notes[i % len(notes)] if i % 97 == 6 or i % len(notes) != 6 else "short") for i in range(4000)]
+    quoted = lambda v: '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v
+    path = f"{scratch_dir}/t.csv"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("id,note\n" + "".join(f"{i},{quoted(v)}\n" for i, v in rows))
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        whole = land_raw(spark, path, "whole", scratch_dir)
+        split = land_raw(spark, path, "split", scratch_dir, split_bytes=1000)
+        found = sorted(map(tuple, split.collect()), key=lambda r: int(r[0]))
+        assert found == sorted(map(tuple, whole.collect()), key=lambda r: int(r[0]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [r[:2] for r in found] == [(i, v or None) for i, v in rows]
+    assert len(os.listdir(f"{scratch_dir}/split")) > len(os.listdir(f"{scratch_dir}/whole"))
