@@ -131,7 +131,7 @@ def table_dir_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV file of a folder: table name, data rows and header fields (all columns as text)."""
     parts = []
     for name, path in list_csv_files(spark, folder).items():
-        df = spark.read.options(**DIALECT).csv(path)
+        df = read_text_csv(spark, path)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")))
     if not parts:
