@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custodia.functions.datetime import parse_utc_text, utc_date
 from custodia.functions.numbers import ratio, ratio_half_up
@@ -56,6 +57,20 @@ SELECT result_id, "table", metric, run_number, run_id, run_ts, error_rate, statu
   CASE WHEN change > 0 THEN 'worse' WHEN change < 0 THEN 'better' WHEN change = 0 THEN 'same' END AS trend FROM c"""
 
 
+def _values_without_parent(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """(value, row_count) of the child's values that no parent key equals as text; null equals none.
+
+    Both sides are counted in one grouping, so that a task holds one hash table and sorts nothing.
+    """
+    types = child.schema[column].dataType, parent.schema[parent_key].dataType
+    # Whole numbers are equal if their texts are, and take less memory.
+    key = (lambda c, _: c.cast("long")) if all(isinstance(t, T.IntegralType) for t in types) else as_text
+    rows = child.select(key(F.col(f"`{column}`"), types[0]).alias("value"), F.lit(1).alias("n"))
+    rows = rows.union(parent.select(key(F.col(f"`{parent_key}`"), types[1]).alias("value"), F.lit(0).alias("n")))
+    counts = rows.groupBy("value").agg(F.sum("n").alias("row_count"), F.count_if(F.col("n") == 0).alias("parents"))
+    return counts.where("row_count > 0 and (parents = 0 or value is null)").select(F.col("value").cast("string").alias("value"), "row_count")
+
+
 def trace_quality_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The values behind the errors of all checks: repeated keys, references without parent, columns with nulls.
 
@@ -75,9 +90,7 @@ def trace_quality_errors(spark: SparkSession, folder: str) -> DataFrame:
         nulls = nulls.unpivot([], df.columns, "value", "row_count").where("row_count > 0")
         add(nulls, name, "completeness")
         for fk in rule.foreign_keys:
-            parent = tables[fk.parent]
-            keys = parent.select(as_text(F.col(fk.parent_key), parent.schema[fk.parent_key].dataType).alias("value"))
-            add(counted(text(fk.column)).join(keys.distinct(), "value", "left_anti"), name, f"fk_{fk.column}")
+            add(_values_without_parent(df, fk.column, tables[fk.parent], fk.parent_key), name, f"fk_{fk.column}")
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -1,8 +1,11 @@
 """Trends, traced errors, quality dimensions, patient histories and extreme values against independent answers."""
 
+import contextlib
+import io
 from collections import Counter, defaultdict
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from custodia.operators import profile as P
 from custodia.plans import patients, profiling, quality, quality_details as D
@@ -72,3 +75,15 @@ def test_pair_bins_add_up(spark, sf001):
         assert 1 <= r.bin_a <= 10 and 1 <= r.bin_b <= 10
         total[r.column_a, r.column_b] += r["count"]
     assert total == {(r.column_a, r.column_b): r.n for r in P.profile_correlations(tables, spearman=False).collect()}
+
+
+def test_values_without_parent_need_no_join(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,)], "p int")
+    for kind in ("long", "string"):
+        parent = spark.createDataFrame([(2,), (2,), (None,), (4,)], "id int").select(F.col("id").cast(kind))
+        found = D._values_without_parent(child, "p", parent, "id")
+        assert sorted(map(tuple, found.collect()), key=str) == [("1", 2), ("3", 1), (None, 1)]
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            found.explain()
+        assert "Join" not in plan.getvalue()
