@@ -151,3 +151,11 @@ def test_alerts(spark):
     }
     assert found["few", "zeros"].value == 40 / 120 and found["words", "missing"].value == 0.25
     assert found["kind", "high_correlation"].related == ["twin"] and found["twin", "high_correlation"].related == ["kind"]
+
+
+def test_alerts_count_every_value_once(spark, monkeypatch):
+    calls, count = [], P._value_counts_ids
+    monkeypatch.setattr(P, "_value_counts_ids", lambda *a, **k: calls.append(a) or count(*a, **k))
+    df = spark.createDataFrame([(i, "ab"[i % 2], "xy"[i % 2]) for i in range(60)], "id int, a string, b string")
+    found = {(r.column_name, r.alert): r.related for r in P.profile_alerts({"t": df}).collect()}
+    assert found[("a", "high_correlation")] == ["b"] and ("id", "unique") in found and len(calls) == 1
