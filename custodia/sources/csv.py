@@ -26,10 +26,11 @@ _PIECES = "file string, block long, kind int, record string"
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:
-    """Bytes of the largest file at `path`, which is a file or a folder of files."""
+    """Bytes of the largest file at `path`: a file, a folder of files or a pattern of such paths."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max((status.getLen() for status in fs.listStatus(hpath)), default=0)
+    found = fs.globStatus(hpath) or []
+    return max((status.getLen() for place in found for status in fs.listStatus(place.getPath())), default=0)
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

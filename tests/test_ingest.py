@@ -3,7 +3,7 @@
 import os
 
 from custodia.plans.ingest import ingest_folder
-from custodia.sources.csv import land_raw
+from custodia.sources.csv import land_raw, read_csv
 
 
 def test_numbers_nulls_and_bad_files(spark, scratch_dir):
@@ -44,3 +44,4 @@ def test_one_large_file_is_read_by_many_tasks(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [r[:2] for r in found] == [(i, v or None) for i, v in rows]
     assert len(os.listdir(f"{scratch_dir}/split")) > len(os.listdir(f"{scratch_dir}/whole"))
+    assert read_csv(spark, f"{scratch_dir}/t*.csv", schema="id string, note string").count() == len(rows)
