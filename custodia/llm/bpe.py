@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,6 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # First bytes of characters that are surely no white space (ASCII, and most others by first byte).
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xEE)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_SEEN = rb"\x21-\x7E\xC3-\xDF\xE4-\xED"
+_STARTS_PIECE = re.compile(rb"[ \n](?=[%b])(?s:.*)(?:[\x21-\x7E]|[\xC3-\xDF\xE4-\xED][\x80-\xFF])" % _SEEN).fullmatch
 # Bytes of text whose distinct spans are encoded together.
 _SLICE_BYTES = 8 << 20
 # Runs copied at once, which bounds the memory for their positions.
@@ -52,28 +57,35 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which:
 
 
 def starts_piece(span: bytes) -> bool:
-    """Whether a span begins with a blank before a visible character and ends with one that is visible.
+    """Whether a span begins with a blank or line break before a visible character and ends with one that is visible.
 
     After such a span, another one is split into the same pieces as alone.
     """
-    if len(span) < 2 or span[0] != 0x20 or not _VISIBLE[span[1]]:
-        return False
-    last, before = span[-1], span[-2]
-    return bool(_VISIBLE[last] if last < 0x80 else before >= 0xC3 and _VISIBLE[before])
+    return _STARTS_PIECE(span) is not None
 
 
-def encode_spans(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def encode_spans(
+    column: pa.Array, encode: Callable[[list[bytes]], list[bytes]], marks: bytes = b""
+) -> tuple[np.ndarray, np.ndarray]:
     """Encode a string column with a byte-level vocabulary: all ids, and where each text's ids begin.
 
-    A blank between two visible characters always starts a new piece, so texts are cut there and each
-    distinct span is encoded once; `encode` gives ids as little-endian unsigned 32-bit integers.
+    A blank or line break between two visible characters always starts a new piece, and so does a punctuation
+    mark after a letter. Texts are cut there, the latter at the ASCII `marks` given, and each distinct span is
+    encoded once; `encode` gives ids as little-endian unsigned 32-bit integers.
     """
+    is_mark = np.zeros(256, bool)
+    is_mark[list(marks)] = True
     ids, counts = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
     for _, data, offsets in text_slices(column, _SLICE_BYTES):
-        blank = np.flatnonzero(data[1:-1] == 0x20) + 1
+        blank = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
         before, first = data[blank - 1], data[blank - 2]
         seen = (before < 0x80) & _VISIBLE[before] | (before >= 0x80) & (first >= 0xC3) & _VISIBLE[first]
-        cuts = np.union1d(blank[seen & _VISIBLE[data[blank + 1]]], offsets)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[blank[seen & _VISIBLE[data[blank + 1]]]] = True
+        if marks:
+            starts[1:-1] |= is_mark[data[1:]] & _LETTER[data[:-1]]
+        starts[offsets] = True
+        cuts = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         spans = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         encoded = encode(spans.dictionary.to_pylist())

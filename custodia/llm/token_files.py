@@ -14,6 +14,7 @@ before it.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,8 +37,9 @@ NO_ID = np.iinfo(np.int64).min
 _REMEMBERED_BYTES, _ENTRY_BYTES = 64 << 20, 250
 # Longer spans of text rarely repeat and are not remembered.
 _LONGEST = 200
-# Spans that are encoded as one text.
+# Spans that are encoded as one text. One that begins with a mark follows this word there.
 _TOGETHER = 500
+_WORD = b" a"
 
 
 class SpanEncoder:
@@ -50,32 +52,44 @@ class SpanEncoder:
         sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
         self.bytes_of = np.zeros(max(sizes, default=0) + 1, np.int64)
         self.bytes_of[list(sizes)] = list(sizes.values())
+        # Texts may be cut at marks that no added token holds.
+        inside = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content}
+        self.marks = "".join(c for c in string.punctuation if c not in inside).encode()
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
     def encode_new(self, spans: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each span. Those that may follow each other unchanged are encoded together and then told apart."""
-        free = [s for s in spans if starts_piece(s)]
-        groups = [free[i : i + _TOGETHER] for i in range(0, len(free), _TOGETHER)] + [[s] for s in spans if not starts_piece(s)]
+        free, alone = [], []
+        for s in spans:
+            if starts_piece(s):
+                free.append(s)
+            elif s[:1] in self.marks and starts_piece(_WORD + s):
+                free += (_WORD, s)
+            else:
+                alone.append([s])
+        groups = [free[i : i + _TOGETHER] for i in range(0, len(free), _TOGETHER)] + alone
         out = {}
         for first in range(0, len(groups), 100):
             own = groups[first : first + 100]
             for group, found in zip(own, self.tokenizer.encode_batch_fast([b"".join(g).decode() for g in own], add_special_tokens=False)):
                 ids = np.array(found.ids, "<u4")
-                cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s) for s in group]) - 1, side="right") + 1
+                ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)))
+                cuts = (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends - 1, side="right") + 4).tolist()
                 flat = ids.tobytes()
-                out.update((s, flat[4 * a : 4 * b]) for s, a, b in zip(group, [0, *cuts[:-1].tolist()], cuts.tolist()))
+                out.update(zip(group, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
         return out
 
     def __call__(self, spans: list[bytes]) -> list[bytes]:
         new = self.encode_new([s for s in spans if s not in self.known])
-        found = [new[s] if s in new else self.known[s] for s in spans]
-        for s, ids in new.items():
-            if len(s) <= _LONGEST:
-                self.size += len(s) + len(ids) + _ENTRY_BYTES
-                if self.size > _REMEMBERED_BYTES:
-                    self.known, self.size = {}, 0
-                self.known[s] = ids
+        self.known.update(new)
+        found = [self.known[s] for s in spans]
+        for s in [s for s in new if len(s) > _LONGEST]:
+            del self.known[s], new[s]
+        size = sum(map(len, new)) + sum(map(len, new.values())) + _ENTRY_BYTES * len(new)
+        self.size += size
+        if self.size > _REMEMBERED_BYTES:
+            self.known, self.size = (new, size) if size <= _REMEMBERED_BYTES else ({}, 0)
         return found
 
 
@@ -86,7 +100,8 @@ def _encoder(vocabulary: str) -> SpanEncoder:
 
 def encode_texts(column: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a string column with a byte-level vocabulary of the tokenizers library, and where each text begins."""
-    return encode_spans(column, _encoder(vocabulary))
+    own = _encoder(vocabulary)
+    return encode_spans(column, own, own.marks)
 
 
 def write_tokens(

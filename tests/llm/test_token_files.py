@@ -1,12 +1,15 @@
 """Files read back give what the tokenizers library gives for each whole text."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from custodia.llm import token_files as t
+from custodia.llm.bpe import encode_spans
 
 # Made-up texts with odd spacing, marks and a special token's name.
 TEXTS = ["Hello  world, it's 2024!\n\n\tyou'll see ", None, "", " ", "é x 北京   y　 z", "a <|endoftext|> b", "word " * 3000, "ab cd"]
@@ -51,3 +54,19 @@ def test_spans_encoded_together_are_told_apart(monkeypatch):
         for span, ids in zip(spans, encoder(spans)):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(span.decode(), add_special_tokens=False).ids, span
     assert encoder.size <= 3000 + 1000
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = open(path, encoding="utf-8").read()
+    library = Tokenizer.from_str(vocabulary)
+    rng = random.Random(6)
+    # Made up for the test: words, marks, white space and a special token in any order.
+    bits = ["word", "it's", "x", "é", "北", " ", " ", "\n", "\r\n", "\t", ".", "'", "'s", "?!", "%%%", "|", "<|endoftext|>", "7", "　", "🙂"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(3000)]
+    ids, offsets = t.encode_texts(pa.array(texts), vocabulary)
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
+    encoder, asked = t.SpanEncoder(vocabulary), []
+    encode_spans(pa.array(["a word, a word. a word!\na word; a word"]), lambda spans: asked.extend(spans) or encoder(spans), encoder.marks)
+    assert asked.count(b" word") == 1 and not [s for s in asked if b"word" in s and s != b" word"]
