@@ -2,7 +2,8 @@
 
 A bounded sample of the vectors is joined into a neighbour graph, and the graph is cut into parts of even size
 so that near vectors stay together. A small classifier learns the part of a vector and places all others. A
-query goes to its most probable parts, where the inner products are computed exactly.
+query goes to its most probable parts, where the inner products are computed exactly. It visits the first few of
+them before the others, which then pass on only what is at least as near as the neighbours found so far.
 """
 
 from __future__ import annotations
@@ -120,6 +121,25 @@ def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return rows.where(F.size("vector") == (length.n if length else 0))
 
 
+def search(asked: pa.Table, known: pa.Table, k: int) -> pa.Table:
+    """The k nearest entries (vector, ids) of every query (id, vector, least), without those of a score below `least`."""
+    found = {"query_id": [], "vec_id": [], "score": []}
+    if len(asked) and len(known):
+        queries, entries = (_matrix(t["vector"].combine_chunks(), np.float64) for t in (asked, known))
+        ids = known["ids"].to_pylist()
+        for query, x, least in zip(asked["id"].to_pylist(), queries, asked["least"].to_pylist()):
+            rough = entries @ x
+            # Among equal or nearly equal products, the exact sums below decide.
+            lowest = max(np.partition(rough, -min(k + 1, len(rough)))[-min(k + 1, len(rough))], least)
+            near = np.flatnonzero(rough >= lowest - 1e-9 * abs(rough).max())
+            exact = (entries[near] * x).sum(axis=1)
+            best = sorted((-s, i) for s, e in zip(exact.tolist(), near) if s >= least for i in ids[e] if i != query)[:k]
+            found["query_id"] += [query] * len(best)
+            found["vec_id"] += [i for _, i in best]
+            found["score"] += [-s for s, _ in best]
+    return pa.table(found, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding", limit: int = 8000
 ) -> DataFrame:
@@ -155,47 +175,46 @@ def nearest(
     query_blocks = max(1, round(asked.count() / (parts * BLOCK / 10)))
     candidate_blocks = np.maximum(1, -(-sizes // BLOCK))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                chance = _chances(_matrix(batch.column("vector")), model)
-                best = np.argsort(-chance, axis=1)
-                held, seen = np.cumsum(np.take_along_axis(chance, best, 1), axis=1), np.cumsum(sizes[best], axis=1)
-                needed = 1 + ((held < SURE) | (seen < ENOUGH)).sum(axis=1).clip(max=parts - 1)
-                row = np.repeat(np.arange(len(best)), needed)
-                part = np.concatenate([b[:n] for b, n in zip(best, needed)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(part)],
-                    names=["id", "vector", "part"],
-                )
-
-    routed = asked.mapInArrow(route, "id long, vector array<double>, part long")
+    # Of `parts` visits, so many come first that neither they nor the later ones pass on many rows.
+    early = int(np.ceil(parts**0.5))
+
+    def route(first: int, last: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    chance = _chances(_matrix(batch.column("vector")), model)
+                    best = np.argsort(-chance, axis=1)
+                    held, seen = np.cumsum(np.take_along_axis(chance, best, 1), axis=1), np.cumsum(sizes[best], axis=1)
+                    needed = 1 + ((held < SURE) | (seen < ENOUGH)).sum(axis=1).clip(max=parts - 1)
+                    visits = [b[first : min(n, last)] for b, n in zip(best, needed)]
+                    row = pa.array(np.repeat(np.arange(len(best)), [len(v) for v in visits]))
+                    columns = [batch.column(c).take(row) for c in ("id", "vector", "least")]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(visits))], names=["id", "vector", "least", "part"])
+
+        return run
+
     counts = F.array(*(F.lit(int(n)) for n in candidate_blocks))[F.col("part").cast("int")]
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    routed = routed.withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("c", every(counts))
     dealt = placed.withColumn("c", F.pmod(F.xxhash64("vector"), counts).cast("int")).withColumn("q", every(F.lit(query_blocks)))
-
-    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if len(asked) and len(known):
-            queries, entries = (_matrix(t["vector"].combine_chunks(), np.float64) for t in (asked, known))
-            ids = known["ids"].to_pylist()
-            for query, x in zip(asked["id"].to_pylist(), queries):
-                rough = entries @ x
-                # Among equal or nearly equal products, the exact sums below decide.
-                near = np.flatnonzero(rough >= np.partition(rough, -min(k + 1, len(rough)))[-min(k + 1, len(rough))] - 1e-9 * abs(rough).max())
-                exact = (entries[near] * x).sum(axis=1)
-                best = sorted((-s, i) for s, e in zip(exact.tolist(), near) for i in ids[e] if i != query)[:k]
-                found["query_id"] += [query] * len(best)
-                found["vec_id"] += [i for _, i in best]
-                found["score"] += [-s for s, _ in best]
-        return pa.table(found, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-
     keys = ["part", "c", "q"]
-    found = routed.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def visit(asked: DataFrame, first: int, last: int) -> DataFrame:
+        routed = asked.mapInArrow(route(first, last), "id long, vector array<double>, least double, part long")
+        routed = routed.withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("c", every(counts))
+        run = lambda asked, known: search(asked, known, k)
+        return routed.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    found = ranked(visit(asked.withColumn("least", F.lit(float("-inf"))), 0, early))
+    if early < parts:
+        found = stored(found, "found")
+        least = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+        asked = asked.join(least, "id", "left").select("id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+        found = ranked(found.drop("rank").union(visit(asked, early, parts)))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Recall against brute force on made-up clustered vectors; exact results where all parts are visited; odd rows."""
 
 import numpy as np
+import pyarrow as pa
 
 from custodia.llm import neighbours as n
 
@@ -44,3 +45,25 @@ def test_equal_vectors_ties_and_odd_rows(spark):
         *((20, i, 2.5) for i in range(100, 105)), (100, 20, 2.5), *((100, i, 1.25) for i in range(101, 105)),
     ]
     assert n.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_later_parts_pass_on_only_what_is_near_enough():
+    known = pa.table({"vector": [[float(i), 1.0] for i in range(50)], "ids": [[i, 100 + i] for i in range(50)]})
+    asked = pa.table({"id": [149, 7, 8], "vector": [[1.0, 0.0]] * 3, "least": [48.0, float("-inf"), 50.0]})
+    found = n.search(asked, known, 4).to_pylist()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in found] == [
+        (149, 49, 49.0), (149, 48, 48.0), (149, 148, 48.0), (7, 49, 49.0), (7, 149, 49.0), (7, 48, 48.0), (7, 148, 48.0),
+    ]
+
+
+def test_all_parts_give_the_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(n, "PART_SIZE", 100)
+    monkeypatch.setattr(n, "SURE", 2)
+    rng, visited, store = np.random.default_rng(1), [], n.stored
+    monkeypatch.setattr(n, "stored", lambda df, name: visited.append(name) or store(df, name))
+    vectors = dict(enumerate(rng.normal(size=(900, 8)).round(1)))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = n.nearest(frame, frame.where("vec_id % 20 = 0"), 10).orderBy("query_id", "rank").collect()
+    expected = brute(vectors, range(0, 900, 20), 10)
+    assert "found" in visited
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q, best in expected.items() for _, i in best]
