@@ -4,8 +4,8 @@ Counts of single words are exact. Those of word pairs are kept in a log-frequenc
 times is entered once for every power of two up to c, and probing one level after another gives the largest of these
 powers back. Pairs and words travel as packed arrays, dealt by ranges of their hashes.
 
-The filter is broadcast. If it is larger than `MOST_FILTER_BYTES`, it is sent in several parts, each with its own
-ranges; a pair's probability depends on its own range only, so the scores of all parts add up to the same sum.
+No task holds the whole vocabulary or filter. The documents are dealt to blocks, and each block asks every range for
+the counts of its own distinct words and pairs. What is stored and sent thus grows with the text alone.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ END = np.uint64(0x5555AAAA5555AAAA)
 SPAN_BYTES, BLOCK_BYTES, ROWS_AT_ONCE = 8 << 20, 4 << 20, 1000
 NEAR_IDS = 1000
 BITS_PER_ENTRY, PROBES = 12, 8
+# A range's filter stays below this, as it is smaller than the text that it comes from.
 MOST_FILTER_BYTES = 64 << 20
 # A context counts this many times more, spread over all words by their own frequency.
 SMOOTHING = 200.0
@@ -66,10 +67,10 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pairs(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The hash of each word with the one before it."""
+    """The hash of each word with the one before it, of 48 bits: the filter takes far more pairs for others than these do."""
     before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
     before[firsts[:-1]] = END
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words) & np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def spans_of(keys: np.ndarray, spans: int) -> np.ndarray:
@@ -91,21 +92,13 @@ def _batch(rows: list[tuple], *names: str) -> pa.RecordBatch:
 def _sums(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their total counts."""
     keys = np.concatenate([np.zeros(0, np.uint64), *map(unpack, keys)])
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(c, "<i8") for c in counts)])
+    counts = np.concatenate([np.zeros(0, np.uint64), *map(unpack, counts)]).astype(np.int64)
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with their counts, where a key comes with the same count each time."""
-    keys = np.concatenate([np.zeros(0, np.uint64), *map(unpack, rows["keys"].to_pylist())])
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(c, "<i8") for c in rows["counts"].to_pylist())])
-    keys, first = np.unique(keys, return_index=True)
-    return keys, counts[first]
-
-
 def count(texts: DataFrame, spans: int) -> DataFrame:
     """Per range of hashes, the total counts of its words (kind 1), and the filter of its pairs' counts (kind 2).
 
@@ -117,7 +110,7 @@ def count(texts: DataFrame, spans: int) -> DataFrame:
             words, firsts = tokens(batch.column("text"))
             for kind, own in ((1, words), (2, pairs(words, firsts))):
                 keys, counts = np.unique(own, return_counts=True)
-                rows = [(kind, span, pack(keys[at]), counts[at].astype("<i8").tobytes()) for span, at in _cut(keys, spans)]
+                rows = [(kind, span, pack(keys[at]), pack(counts[at])) for span, at in _cut(keys, spans)]
                 yield _batch(rows, "kind", "span", "keys", "counts")
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -146,21 +139,6 @@ def filter_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def filter_parts(counted: DataFrame, spans: int) -> Iterator[Filter]:
-    """The filter of all pairs, in as few parts as the bound allows (a single range may exceed it)."""
-    built = counted.where("kind = 2").select("span", F.col("counts").alias("data"))
-    size, first = np.zeros(spans, np.int64), 0
-    for row in built.select("span", F.length("data").alias("size")).collect():
-        size[row["span"]] = row["size"]
-    while first < spans:
-        last = max(first, int(np.searchsorted(np.cumsum(size[first:]), MOST_FILTER_BYTES, side="right")) + first - 1)
-        data = built.where(F.col("span").between(first, last)).toArrow().sort_by("span")
-        own = size[first : last + 1]
-        whole = np.frombuffer(b"".join(data["data"].to_pylist()), np.uint8)
-        yield Filter(first, last, whole, np.cumsum(own) - own, 8 * own)
-        first = last + 1
-
-
 def pair_counts(keys: np.ndarray, span: np.ndarray, known: Filter) -> np.ndarray:
     """What the filter remembers of each pair's count: the largest power of two up to it, or 0."""
     starts, bits = known.starts[span - known.first] * 8, known.bits[span - known.first]
@@ -186,10 +164,27 @@ def smoothed(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.nda
     return (pair + SMOOTHING * single) / (before + SMOOTHING)
 
 
-def known_words(rows: DataFrame, counted: DataFrame, spans: int) -> DataFrame:
-    """The counts of all words of each block: (block, keys, counts), packed.
+def compressed(rows: DataFrame) -> DataFrame:
+    """The texts of each block with their ids, as small Arrow streams: (block, rows). They take half the room of plain texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in smaller(batches, ROWS_AT_ONCE):
+            block = batch.column("block").to_numpy()
+            for number in np.unique(block):
+                own = batch.select(["doc_id", "text"]).filter(pa.array(block == number))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, own.schema, options=options) as stream:
+                    stream.write_batch(own)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int32()), "rows": [sink.getvalue().to_pybytes()]})
+
+    return rows.select("block", "doc_id", "text").mapInArrow(run, "block int, rows binary")
+
+
+def known_counts(rows: DataFrame, counted: DataFrame, spans: int) -> DataFrame:
+    """What `counted` knows of the distinct words (kind 1) and pairs (kind 2) of each block: (block, kind, span, counts).
 
-    A block only asks for its own distinct words, so that no task needs the whole vocabulary.
+    The packed counts stand in the order of the block's own sorted keys, which therefore need not be sent back.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,22 +192,45 @@ def known_words(rows: DataFrame, counted: DataFrame, spans: int) -> DataFrame:
             words, firsts = tokens(batch.column("text"))
             block = batch.column("block").to_numpy()
             of_word = np.repeat(block, np.diff(firsts))
-            order = np.argsort(of_word, kind="stable")
-            words, ends = words[order], np.cumsum(np.bincount(of_word))
-            for number in np.unique(block):
-                keys = np.unique(words[ends[number - 1] if number else 0 : ends[number]])
-                yield _batch([(span, number, pack(keys[at])) for span, at in _cut(keys, spans)], "span", "block", "keys")
+            for kind, own in ((1, words), (2, pairs(words, firsts))):
+                for number in np.unique(block):
+                    keys = np.unique(own[of_word == number])
+                    yield _batch([(kind, span, number, pack(keys[at])) for span, at in _cut(keys, spans)], "kind", "span", "block", "keys")
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, counts = _sums(known["keys"].to_pylist(), known["counts"].to_pylist())
-        rows = []
-        for block, wanted in zip(asked["block"].to_pylist(), map(unpack, asked["keys"].to_pylist())):
-            found = wanted[np.isin(wanted, keys, assume_unique=True)]
-            rows.append((block, pack(found), counts[np.searchsorted(keys, found)].tobytes()))
-        return pa.Table.from_batches([_batch(rows, "block", "keys", "counts")])
-
-    asked = rows.select("block", "text").mapInArrow(ask, "span int, block int, keys binary").groupBy("span")
-    return asked.cogroup(counted.where("kind = 1").groupBy("span")).applyInArrow(answer, "block int, keys binary, counts binary")
+        questions: dict[int, list[np.ndarray]] = {}
+        for block, keys in zip(asked["block"].to_pylist(), asked["keys"].to_pylist()):
+            questions.setdefault(block, []).append(unpack(keys))
+        wanted = [np.unique(np.concatenate(keys)) for keys in questions.values()]
+        ends = np.cumsum([0, *map(len, wanted)])
+        counts = _look_up(np.concatenate([np.zeros(0, np.uint64), *wanted]), known)
+        kind, span = ((asked if len(asked) else known)[name][0].as_py() for name in ("kind", "span"))
+        rows = [(block, kind, span, pack(counts[a:b])) for block, a, b in zip(questions, ends, ends[1:])]
+        return pa.Table.from_batches([_batch(rows, "block", "kind", "span", "counts")])
+
+    asked = rows.select("block", "text").mapInArrow(ask, "kind int, span int, block int, keys binary")
+    both = asked.groupBy("kind", "span").cogroup(counted.groupBy("kind", "span"))
+    return both.applyInArrow(answer, "block int, kind int, span int, counts binary")
+
+
+def _look_up(wanted: np.ndarray, known: pa.Table) -> np.ndarray:
+    """The count of each key in its range, exact for words and from the filter for pairs; 0 if unknown."""
+    if not len(known):
+        return np.zeros(len(wanted), np.uint64)
+    kind, data = known["kind"][0].as_py(), known["counts"][0].as_py()
+    if kind == 2:
+        own = Filter(0, 0, np.frombuffer(data, np.uint8), np.zeros(1, np.int64), np.array([8 * len(data)]))
+        return pair_counts(wanted, np.zeros(len(wanted), np.int64), own).astype(np.uint64)
+    keys, counts = unpack(known["keys"][0].as_py()), np.frombuffer(data, "<i8")
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0).astype(np.uint64)
+
+
+def _counts_of(own: np.ndarray, known: pa.Table, kind: int) -> np.ndarray:
+    """The counts of all keys of a block, from the answers that it got."""
+    answers = sorted((s, c) for k, s, c in zip(*(known[name].to_pylist() for name in ("kind", "span", "counts"))) if k == kind)
+    counts = np.concatenate([np.zeros(0, np.uint64), *(unpack(c) for _, c in answers)])
+    return counts[np.unique(own, return_inverse=True)[1]].astype(float)
 
 
 def score(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,7 +242,7 @@ def score(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str =
     """
     texts = learn.select(F.col(text).cast("string").alias("text"))
     size = [t.select(F.sum(F.octet_length(text))).first()[0] or 0 for t in (learn, docs)]
-    spans, blocks = 1 + size[0] // SPAN_BYTES, 1 + size[1] // BLOCK_BYTES
+    spans, blocks = 1 + size[0] // min(SPAN_BYTES, MOST_FILTER_BYTES), 1 + size[1] // BLOCK_BYTES
     counted = stored(count(texts, spans), "counts")
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,48 +256,25 @@ def score(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str =
     # Neighbouring ids share a block: they mostly lie in one file, whose tasks then ask for each word once.
     near = F.coalesce(F.floor(F.col("doc_id") / NEAR_IDS), F.xxhash64("text"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64(near), F.lit(blocks)).cast("int"))
-    dictionary = stored(known_words(rows, counted, spans), "known")
-    spark, schema = docs.sparkSession, "block int, row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-
-    def by_part(shared):
-        def run(own: pa.Table, known: pa.Table) -> pa.Table:
-            part = shared.value
-            # The same order in every part, so that the parts' sums can be matched by row.
-            own = own.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            words, firsts = tokens(own["text"].combine_chunks())
-            keys, counts = _distinct(known)
-            seen = np.zeros(len(words))
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-                seen = np.where(keys[at] == words, counts[at], 0).astype(float)
-            single = (seen + 1) / (n + v + 1)
-            before = np.concatenate([[0.0], seen[:-1]])
-            end = np.searchsorted(keys, END)
-            before[firsts[:-1]] = counts[end] if end < len(keys) and keys[end] == END else 0
-            both = pairs(words, firsts)
-            span = spans_of(both, spans)
-            here = np.flatnonzero((span >= part.first) & (span <= part.last))
-            pair = np.minimum(pair_counts(both[here], span[here], part), np.minimum(before, seen)[here])
-            logs = np.zeros(len(words))
-            logs[here] = np.log10(smoothed(pair, before[here], single[here]))
-            once = part.first == 0
-            sums = lambda x: np.add.reduceat(x, firsts[:-1]) if len(own) else x
-            return pa.table({
-                "block": own["block"], "row": np.arange(len(own)), "doc_id": own["doc_id"], "n_tokens": np.diff(firsts) * once,
-                "n_known": sums((seen > 0).astype(np.int64)) * once, "base_score": sums(np.log10(single)) * once, "score": sums(logs),
-            })
-
-        return run
-
-    scores = None
-    for part in filter_parts(counted, spans):
-        run = by_part(spark.sparkContext.broadcast(part))
-        found = stored(rows.groupBy("block").cogroup(dictionary.groupBy("block")).applyInArrow(run, schema), "scores")
-        scores = found if scores is None else scores.union(found)
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return scores.groupBy("block", "row", "doc_id").agg(*sums).select(
-        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+
+    def run(packed: pa.Table, known: pa.Table) -> pa.Table:
+        own = pa.concat_tables(pa.ipc.open_stream(r).read_all() for r in packed["rows"].to_pylist())
+        words, firsts = tokens(own["text"].combine_chunks())
+        seen = _counts_of(words, known, 1)
+        single = (seen + 1) / (n + v + 1)
+        before = np.concatenate([[0.0], seen[:-1]])
+        before[firsts[:-1]] = seen[firsts[1:] - 1]  # every text ends with the word that stands before its first one
+        pair = np.minimum(_counts_of(pairs(words, firsts), known, 2), np.minimum(before, seen))
+        sums = lambda x: np.add.reduceat(x, firsts[:-1]) if len(own) else x
+        return pa.table({
+            "doc_id": own["doc_id"], "n_tokens": np.diff(firsts), "n_known": sums((seen > 0).astype(np.int64)),
+            "train_tokens": np.full(len(own), n), "base_score": sums(np.log10(single)),
+            "score": sums(np.log10(smoothed(pair, before, single))),
+        })
+
+    known = known_counts(rows, counted, spans)
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return compressed(rows).groupBy("block").cogroup(known.groupBy("block")).applyInArrow(run, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

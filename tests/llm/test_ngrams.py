@@ -79,3 +79,12 @@ def test_probabilities_after_a_word_add_up_to_at_most_one(spark):
         both = g.pairs(np.insert(keys, np.arange(len(keys)), keys[at]), np.array([0, 2 * len(keys)]))[1::2]
         found = np.minimum(g.pair_counts(both, np.zeros(len(both), int), known), np.minimum(counts[at], counts))
         assert 0.5 < g.smoothed(found, counts[at], single).sum() <= 1
+
+
+def test_documents_are_read_as_often_whatever_the_size_of_the_filter(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    steps = lambda: g.score(docs, docs)._jdf.queryExecution().optimizedPlan().toString().count("\n")
+    once = steps()
+    for name in ("SPAN_BYTES", "MOST_FILTER_BYTES"):
+        monkeypatch.setattr(g, name, 2000)
+    assert steps() == once
