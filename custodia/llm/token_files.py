@@ -70,14 +70,14 @@ class SpanEncoder:
                 alone.append([s])
         groups = [free[i : i + _TOGETHER] for i in range(0, len(free), _TOGETHER)] + alone
         out = {}
-        for first in range(0, len(groups), 100):
-            own = groups[first : first + 100]
-            for group, found in zip(own, self.tokenizer.encode_batch_fast([b"".join(g).decode() for g in own], add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4")
-                ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)))
-                cuts = (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends - 1, side="right") + 4).tolist()
-                flat = ids.tobytes()
-                out.update(zip(group, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
+        for group in groups:
+            # A batch of one stays in this thread; Spark keeps the other cores busy.
+            (found,) = self.tokenizer.encode_batch_fast([b"".join(group).decode()], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)))
+            cuts = (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends - 1, side="right") + 4).tolist()
+            flat = ids.tobytes()
+            out.update(zip(group, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
         return out
 
     def __call__(self, spans: list[bytes]) -> list[bytes]:
@@ -125,7 +125,7 @@ def write_tokens(
         files.create_dir(root)
         ids, sizes = [], []
         with files.open_output_stream(f"{name}.tokens.{attempt}") as out:
-            for batch in smaller(batches, 500):
+            for batch in smaller(batches):
                 found, offsets = encode_texts(batch.column("text"), shared.value)
                 out.write(np.insert(found, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())

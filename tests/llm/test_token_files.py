@@ -70,3 +70,18 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     encoder, asked = t.SpanEncoder(vocabulary), []
     encode_spans(pa.array(["a word, a word. a word!\na word; a word"]), lambda spans: asked.extend(spans) or encoder(spans), encoder.marks)
     assert asked.count(b" word") == 1 and not [s for s in asked if b"word" in s and s != b" word"]
+
+
+def test_encoding_uses_one_thread():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = t.SpanEncoder(open(path, encoding="utf-8").read())
+    library, sizes = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    encoder([f" word{i}".encode() for i in range(3 * t._TOGETHER)])
+    assert sizes == [1, 1, 1]
